@@ -83,7 +83,11 @@ def sales_by_month(star: Star, k: int = 6) -> DataFrame:
 
 
 def sales_by_channel(star: Star) -> DataFrame:
-    """Fact rows and units through the web store against offline stores."""
+    """Fact rows and units through the web store against offline stores.
+
+    Rows come null first, then ``Web``, then ``offline``: descending without
+    regard to case, as a linguistic collation orders them.
+    """
     stores = star.stores.select("store_code", measures.sales_channel("store_type").alias("location"))
     return (
         star.orders.join(stores, "store_code")
@@ -92,7 +96,8 @@ def sales_by_channel(star: Star) -> DataFrame:
             F.count(F.lit(1)).alias("numbers_of_sales"),
             F.sum("product_quantity").cast("long").alias("product_quantity_count"),
         )
-        .orderBy(F.asc_nulls_first(F.lower("location")))
+        .select("numbers_of_sales", "product_quantity_count", "location")
+        .orderBy(F.desc_nulls_first(F.lower("location")))
     )
 
 
