@@ -82,7 +82,7 @@ def sales_channel(store_type: Column | str) -> Column:
 
 def line_revenue(quantity: Column | str, price: Column | str) -> Column:
     """Exact revenue of one fact line: quantity times the price taken to cents."""
-    return _c(quantity).cast("decimal(10,0)") * _c(price).cast(PRICE_TYPE)
+    return _c(quantity).cast("decimal(20,0)") * _c(price).cast(PRICE_TYPE)
 
 
 def money(total: Column | str) -> Column:

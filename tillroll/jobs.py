@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import conform, load, reports
+from tillroll.plans import analytics, checks, conform, load, lookups, reports
 from tillroll.plans.star import Cleaned, Raw, Star
+from tillroll.session import scratch_dir
 from tillroll.sources.files import read_source
 
 
@@ -18,6 +19,10 @@ def _star(spark: SparkSession, source_dir: str) -> Star:
     return Star.from_sources(spark, source_dir)
 
 
+def _raw(spark: SparkSession, source_dir: str) -> Raw:
+    return Raw.read(spark, source_dir)
+
+
 # ------------------------------------------------------------------ loads
 
 
@@ -142,4 +147,210 @@ def sale_instants(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sale_instants(_star(spark, source_dir))
 
 
+# ------------------------------------------------------- value dictionaries
+
+
+def country_code_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw country name and its two-letter code."""
+    return lookups.country_code_lookup(_raw(spark, source_dir))
+
+
+def normalize_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw date text of the sources as a date."""
+    return lookups.normalize_dates(_raw(spark, source_dir))
+
+
+def normalize_phone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw phone number without separators."""
+    return lookups.normalize_phone(_raw(spark, source_dir))
+
+
+def weight_to_kg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw weight text in kilograms with its class."""
+    return lookups.weight_to_kg(_raw(spark, source_dir))
+
+
+def availability_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw product status and its availability flag."""
+    return lookups.availability_flag(_raw(spark, source_dir))
+
+
+def canonical_uuid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw UUID spelling and its canonical form."""
+    return lookups.canonical_uuid(_raw(spark, source_dir))
+
+
+def expiry_format_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw card expiry and whether it is well formed."""
+    return lookups.expiry_format_check(_raw(spark, source_dir))
+
+
+def coordinate_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw store longitude and whether it is accepted."""
+    return lookups.coordinate_check(_raw(spark, source_dir))
+
+
+def staff_count_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw staff count and its repaired 16-bit value."""
+    return lookups.staff_count_repair(_raw(spark, source_dir))
+
+
+def profile_max_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest text form of every raw column."""
+    return lookups.profile_max_length(_raw(spark, source_dir))
+
+
+# ------------------------------------------------------------------ checks
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Primary-key violations of the typed dimensions."""
+    return checks.check_primary_keys(_star(spark, source_dir))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact foreign-key values with no parent."""
+    return checks.check_foreign_keys(_star(spark, source_dir))
+
+
+def quarantine_rejects(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Writes every dropped raw row with its table and first failed rule, then counts them.
+
+    The quarantine table is written under ``quarantine_dir`` (a new folder in
+    the session's shared checkpoint folder when not given), partitioned by
+    table, and the counts are read back from what was written.
+    """
+    target = quarantine_dir or scratch_dir(spark, "quarantine")
+    checks.rejected_rows(_raw(spark, source_dir)).write.mode("overwrite").partitionBy("table_name").parquet(target)
+    return checks.count_rejects(spark.read.parquet(target))
+
+
+def repeated_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order indexes delivered more than once and whether the copies are identical."""
+    return checks.repeated_order_rows(read_source(spark, source_dir, "orders_table"))
+
+
+# --------------------------------------------------------------- analytics
+
+
+def price_band_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue by product price band (under 5, 5-20, 20-50, 50-100, 100+)."""
+    return analytics.price_band_sales(_star(spark, source_dir))
+
+
+def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and revenue share per product category."""
+    return analytics.revenue_by_category(_star(spark, source_dir))
+
+
+def revenue_by_weight_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and units per weight class; products without a usable weight form the null class."""
+    return analytics.revenue_by_weight_class(_star(spark, source_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` products with the highest revenue; ties by product code."""
+    return analytics.top_products_by_revenue(_star(spark, source_dir))
+
+
+def removed_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of products flagged as no longer available, with the last sale date."""
+    return analytics.removed_product_sales(_star(spark, source_dir))
+
+
+def store_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, units and revenue for every store row; stores without sales show zeros."""
+    return analytics.store_sales_summary(_star(spark, source_dir))
+
+
+def revenue_per_staff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per staff member of every store with a positive staff count."""
+    return analytics.revenue_per_staff(_star(spark, source_dir))
+
+
+def store_rank_in_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores with sales ranked by revenue within their country; ties share a rank."""
+    return analytics.store_rank_in_country(_star(spark, source_dir))
+
+
+def store_opening_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores and their revenue grouped by opening decade; a null opening date is a group."""
+    return analytics.store_opening_cohorts(_star(spark, source_dir))
+
+
+def sales_rollup_country_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per country and store type, with country subtotals and a grand total."""
+    return analytics.sales_rollup_country_type(_star(spark, source_dir))
+
+
+def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per calendar month and its change in percent from the month before."""
+    return analytics.monthly_revenue_growth(_star(spark, source_dir))
+
+
+def daily_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per sale date and the running total within its calendar year."""
+    return analytics.daily_revenue_running_total(_star(spark, source_dir))
+
+
+def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and revenue per ISO day of the week (1 Monday to 7 Sunday)."""
+    return analytics.sales_by_weekday(_star(spark, source_dir))
+
+
+def sales_by_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, units and revenue per time-of-day period label, as stored."""
+    return analytics.sales_by_time_period(_star(spark, source_dir))
+
+
+def sales_by_hour_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and units per hour of the day, all dates pooled."""
+    return analytics.sales_by_hour_of_day(_star(spark, source_dir))
+
+
+def revenue_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and units per store country and calendar month; a null country is a group."""
+    return analytics.revenue_by_country_month(_star(spark, source_dir))
+
+
+def new_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers whose first purchase falls in each calendar month."""
+    return analytics.new_buyers_by_month(_star(spark, source_dir))
+
+
+def repeat_buyers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year: distinct buyers, buyers with two or more fact rows, and their share."""
+    return analytics.repeat_buyers_by_year(_star(spark, source_dir))
+
+
+def join_to_first_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average days from joining to first purchase, per buyer country."""
+    return analytics.join_to_first_purchase(_star(spark, source_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per buyer: purchases, units, revenue and first and last purchase instants."""
+    return analytics.customer_lifetime_value(_star(spark, source_dir))
+
+
+def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and revenue by the buyer's age band on the sale date."""
+    return analytics.sales_by_age_band(_star(spark, source_dir))
+
+
+def users_by_country_join_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of users per country code and year of joining."""
+    return analytics.users_by_country_join_year(_star(spark, source_dir))
+
+
+def card_provider_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, distinct buyers and revenue per card provider."""
+    return analytics.card_provider_mix(_star(spark, source_dir))
+
+
+def expired_card_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales paid with a card whose expiry month had ended before the sale date, per sale year."""
+    return analytics.expired_card_sales(_star(spark, source_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["Cleaned", "Raw"]

@@ -65,14 +65,14 @@ def conform_stores(stores: DataFrame) -> DataFrame:
     """Nullable double coordinates, a 16-bit staff count, an opening date and bounded texts.
 
     ``N/A`` coordinates become null. Empty staff text and an unparseable or
-    empty opening date fail the job.
+    empty opening date fail the job; a null opening date stays null.
     """
     opening = F.col("opening_date")
     cols = {
         "longitude": casts.strict_double(text.sentinel_to_null(F.col("longitude")), "longitude"),
         "latitude": casts.strict_double(text.sentinel_to_null(F.col("latitude")), "latitude"),
         "staff_numbers": casts.strict_smallint(F.col("staff_numbers"), "staff_numbers"),
-        "opening_date": casts.strict_date(F.when(opening != "", opening).otherwise(F.lit("<empty>")), "opening_date"),
+        "opening_date": casts.strict_date(F.when(opening == "", F.lit("<empty>")).otherwise(opening), "opening_date"),
         **_bounded(STORES_LIMITS),
     }
     return stores.withColumns(cols)

@@ -35,7 +35,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a new local folder if none is set."""
+    """The shared folder of the session for checkpoints and staged tables.
+
+    Taken from the context's checkpoint folder or ``spark.checkpoint.dir``. Only
+    a local-mode session with neither set (a laptop run) gets a fresh folder of
+    its own; on a cluster the setting is required, since a folder on one machine
+    is invisible to the executors.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -44,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="tillroll-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
