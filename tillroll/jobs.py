@@ -7,11 +7,15 @@ and returns the DataFrame; jobs that publish tables also write them.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.plans import analytics, checks, conform, load, lookups, reports
+from tillroll.plans import analytics, checks, conform, load, lookups, reports, warehouse
 from tillroll.plans.star import Cleaned, Raw, Star
-from tillroll.session import scratch_dir
+from tillroll.session import checkpoint_root, scratch_dir
 from tillroll.sources.files import read_source
 
 
@@ -353,4 +357,61 @@ def expired_card_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.expired_card_sales(_star(spark, source_dir))
 
 
+# --------------------------------------------------------------- warehouse
+
+
+def warehouse_dir_for(spark: SparkSession, source_dir: str) -> str:
+    """The default warehouse folder for a source folder: fixed per source, in the shared checkpoint folder."""
+    tag = hashlib.sha256(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), f"warehouse-{tag}")
+
+
+def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Reads, cleans, types and checks all six sources; publishes the star only if every key holds."""
+    return warehouse.build_warehouse(spark, source_dir, warehouse_dir or warehouse_dir_for(spark, source_dir))
+
+
+def resume_warehouse_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Finishes a stopped warehouse build of the same inputs, reusing tables it already wrote."""
+    return warehouse.resume_warehouse_load(spark, source_dir, warehouse_dir or warehouse_dir_for(spark, source_dir))
+
+
+def run_all_reports(spark: SparkSession, source_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """Stages the typed star once, runs the nine sales reports and writes each to its own folder."""
+    star = warehouse.stage_star(spark, _star(spark, source_dir), scratch_dir(spark, "staged-star"))
+    target = reports_dir or os.path.join(warehouse_dir_for(spark, source_dir), "reports")
+    return warehouse.run_all_reports(spark, star, target)
+
+
+def delete_where(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The typed fact without bulk lines (more than 100 units); lines with no quantity stay."""
+    return warehouse.delete_where(_star(spark, source_dir).orders, F.col("product_quantity") > 100)
+
+
+def update_where(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The typed stores with continent names repaired where they arrive upper-cased or padded."""
+    continent = F.col("continent")
+    repaired = F.initcap(F.lower(F.trim(continent)))
+    return warehouse.update_where(_star(spark, source_dir).stores, "continent", repaired, continent != repaired)
+
+
+def upsert_users(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merges the typed users into the users dimension by user UUID; the largest index wins."""
+    root = warehouse_dir or warehouse_dir_for(spark, source_dir)
+    return warehouse.upsert_dimension(spark, _star(spark, source_dir).users, "user_uuid", root, "dim_users")
+
+
+def upsert_store_details(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merges the typed stores into the stores dimension by store code; the largest index wins."""
+    root = warehouse_dir or warehouse_dir_for(spark, source_dir)
+    return warehouse.upsert_dimension(spark, _star(spark, source_dir).stores, "store_code", root, "dim_store_details")
+
+
+def upsert_products(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merges the typed products into the products dimension by product code; the largest index wins."""
+    root = warehouse_dir or warehouse_dir_for(spark, source_dir)
+    return warehouse.upsert_dimension(spark, _star(spark, source_dir).products, "product_code", root, "dim_products")
+
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["Cleaned", "Raw"]

@@ -142,7 +142,7 @@ def _gap_report(order_by: str) -> str:
 WITH {STAR_VIEWS},
 joined AS (
     SELECT d.year, d.month, d.day, d."timestamp",
-           CASE WHEN regexp_full_match(d."timestamp", '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+           CASE WHEN regexp_full_match(d."timestamp", '[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
                  AND regexp_full_match(d.year || '-' || d.month || '-' || d.day, '[0-9]+-[0-9]+-[0-9]+')
                 THEN try_strptime(d.year || '-' || d.month || '-' || d.day || ' ' || d."timestamp",
                                   '%Y-%m-%d %H:%M:%S') END AS t

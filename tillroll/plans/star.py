@@ -9,7 +9,7 @@ care which one they got.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,19 +27,34 @@ TYPED_NAMES = {
 }
 
 
-@dataclass(frozen=True)
-class Raw:
-    orders: DataFrame
-    users: DataFrame
-    cards: DataFrame
-    stores: DataFrame
-    products: DataFrame
-    date_times: DataFrame
+class _Lazy:
+    """Six tables, each built by a thunk on first use and then kept.
+
+    Building a cleaned or typed table means analysing a large expression tree,
+    so a report that reads two tables should not pay for the other four.
+    """
+
+    _names = ("orders", "users", "cards", "stores", "products", "date_times")
+
+    def __init__(self, **thunks: Callable[[], DataFrame]):
+        self._thunks = thunks
+        self._built: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._names:
+            raise AttributeError(name)
+        if name not in self._built:
+            self._built[name] = self._thunks[name]()
+        return self._built[name]
+
+
+class Raw(_Lazy):
+    """The six raw sources as read."""
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> Raw:
-        def r(name: str) -> DataFrame:
-            return read_source(spark, source_dir, name)
+        def r(name: str) -> Callable[[], DataFrame]:
+            return lambda: read_source(spark, source_dir, name)
 
         return cls(
             orders=r("orders_table"),
@@ -61,45 +76,33 @@ class Raw:
         }
 
 
-@dataclass(frozen=True)
-class Cleaned:
-    orders: DataFrame
-    users: DataFrame
-    cards: DataFrame
-    stores: DataFrame
-    products: DataFrame
-    date_times: DataFrame
+class Cleaned(_Lazy):
+    """The six sources after the cleaning jobs."""
 
     @classmethod
     def of(cls, raw: Raw) -> Cleaned:
         return cls(
-            orders=load.clean_orders(raw.orders),
-            users=load.clean_users(raw.users),
-            cards=load.clean_cards(raw.cards),
-            stores=load.clean_stores(raw.stores),
-            products=load.clean_products(raw.products),
-            date_times=load.clean_date_times(raw.date_times),
+            orders=lambda: load.clean_orders(raw.orders),
+            users=lambda: load.clean_users(raw.users),
+            cards=lambda: load.clean_cards(raw.cards),
+            stores=lambda: load.clean_stores(raw.stores),
+            products=lambda: load.clean_products(raw.products),
+            date_times=lambda: load.clean_date_times(raw.date_times),
         )
 
 
-@dataclass(frozen=True)
-class Star:
-    orders: DataFrame
-    users: DataFrame
-    cards: DataFrame
-    stores: DataFrame
-    products: DataFrame
-    date_times: DataFrame
+class Star(_Lazy):
+    """The typed star: the fact and five dimensions."""
 
     @classmethod
     def of(cls, cleaned: Cleaned) -> Star:
         return cls(
-            orders=conform.conform_orders(cleaned.orders),
-            users=conform.conform_users(cleaned.users),
-            cards=conform.conform_cards(cleaned.cards),
-            stores=conform.conform_stores(cleaned.stores),
-            products=conform.conform_products(cleaned.products),
-            date_times=conform.conform_date_times(cleaned.date_times),
+            orders=lambda: conform.conform_orders(cleaned.orders),
+            users=lambda: conform.conform_users(cleaned.users),
+            cards=lambda: conform.conform_cards(cleaned.cards),
+            stores=lambda: conform.conform_stores(cleaned.stores),
+            products=lambda: conform.conform_products(cleaned.products),
+            date_times=lambda: conform.conform_date_times(cleaned.date_times),
         )
 
     @classmethod
@@ -110,8 +113,8 @@ class Star:
     @classmethod
     def from_warehouse(cls, spark: SparkSession, warehouse_dir: str) -> Star:
         """Typed tables as published by a warehouse build under ``warehouse_dir``."""
-        def r(name: str) -> DataFrame:
-            return spark.read.parquet(os.path.join(warehouse_dir, name))
+        def r(name: str) -> Callable[[], DataFrame]:
+            return lambda: spark.read.parquet(os.path.join(warehouse_dir, name))
 
         return cls(
             orders=r("orders_table"),
