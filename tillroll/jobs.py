@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from tillroll.plans import analytics, checks, conform, load, lookups, reports, warehouse
 from tillroll.plans.star import Cleaned, Raw, Star
 from tillroll.session import checkpoint_root, scratch_dir
-from tillroll.sources.files import read_source
+from tillroll.sources.files import read_source, table_path
+from tillroll.sources.schemas import RAW_SCHEMAS
+from tillroll.streaming import jobs as streams
+from tillroll.streaming.sources import exact_glob, read_stream, run_to_end
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -414,4 +417,68 @@ def upsert_products(spark: SparkSession, source_dir: str, warehouse_dir: str | N
 
 
 
+# --------------------------------------------------------------- streaming
+
+
+def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
+    return os.path.join(warehouse_dir_for(spark, source_dir), "streams", name)
+
+
+def _source_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return read_stream(spark, exact_glob(table_path(source_dir, name)), RAW_SCHEMAS[name])
+
+
+def stream_orders_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams order lines into the typed fact table, then returns the table."""
+    root = _stream_root(spark, source_dir, "orders_ingest")
+    run_to_end(streams.start_orders_ingest(_source_stream(spark, source_dir, "orders_table"), root))
+    return streams.table_result(spark, root)
+
+
+def stream_date_times_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams valid sale-time records into the typed sale-times table, then returns the table."""
+    root = _stream_root(spark, source_dir, "date_times_ingest")
+    run_to_end(streams.start_date_times_ingest(_source_stream(spark, source_dir, "date_times"), root))
+    return streams.table_result(spark, root)
+
+
+def stream_date_times_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams sale-time records, quarantining invalid ones; returns quarantined rows per reason."""
+    root = _stream_root(spark, source_dir, "date_times_quarantine")
+    for q in streams.start_date_times_quarantine(_source_stream(spark, source_dir, "date_times"), root):
+        run_to_end(q)
+    return streams.quarantine_counts(spark, root)
+
+
+def stream_dedup_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams order lines, keeping the first line of each index; returns the deduplicated table."""
+    root = _stream_root(spark, source_dir, "dedup_orders")
+    run_to_end(streams.start_dedup_orders(_source_stream(spark, source_dir, "orders_table"), root))
+    return streams.table_result(spark, root)
+
+
+def stream_store_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams order lines into running sales and units per raw store code; returns the totals."""
+    root = _stream_root(spark, source_dir, "store_running_totals")
+    run_to_end(streams.start_store_running_totals(_source_stream(spark, source_dir, "orders_table"), root))
+    return streams.store_running_totals_result(spark, root)
+
+
+def stream_sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams order lines into the running web-against-offline report; returns the report."""
+    root = _stream_root(spark, source_dir, "sales_by_channel")
+    stream = _source_stream(spark, source_dir, "orders_table")
+    run_to_end(streams.start_sales_by_channel(stream, _star(spark, source_dir), root))
+    return streams.sales_by_channel_result(spark, root)
+
+
+def stream_hourly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams order lines into running revenue per hour of sale time; returns the hours."""
+    root = _stream_root(spark, source_dir, "hourly_revenue")
+    stream = _source_stream(spark, source_dir, "orders_table")
+    run_to_end(streams.start_hourly_revenue(stream, _star(spark, source_dir), root))
+    return streams.hourly_revenue_result(spark, root)
+
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["Cleaned", "Raw"]
