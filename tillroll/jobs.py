@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import analytics, checks, conform, load, lookups, reports, warehouse
+from tillroll.operators import components
+from tillroll.plans import analytics, approx, checks, conform, load, lookups, models, reports, warehouse
 from tillroll.plans.star import Cleaned, Raw, Star
 from tillroll.session import checkpoint_root, scratch_dir
 from tillroll.sources.files import read_source, table_path
@@ -481,4 +482,53 @@ def stream_hourly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+# ----------------------------------------------- sketches, graphs and models
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct buyers per calendar month (year and month read as numbers)."""
+    return approx.approx_distinct_buyers_by_month(_star(spark, source_dir))
+
+
+def approx_distinct_products_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct products sold per non-null store code."""
+    return approx.approx_distinct_products_by_store(_star(spark, source_dir))
+
+
+def approx_quantity_quantiles_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line quantity per store type."""
+    return approx.approx_quantity_quantiles_by_store_type(_star(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose units are at least ``support`` of all units sold, with their unit counts."""
+    return approx.approx_top_products(_star(spark, source_dir))
+
+
+def sale_gap_quantiles_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 95th percentile of the chronological gap between consecutive sales, per year."""
+    return approx.sale_gap_quantiles_by_year(_star(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters buyers by recency, frequency and spend with k-means on scaled log features."""
+    return models.customer_segments(_star(spark, source_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue forecast for the ``horizon`` calendar months after the last month with sales."""
+    return models.monthly_revenue_forecast(_star(spark, source_dir))
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per product forecast for the month after the last month with sales."""
+    return models.product_demand_forecast(_star(spark, source_dir))
+
+
+def shared_card_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers linked, directly or through others, by paying with the same card."""
+    return components.shared_card_groups(_star(spark, source_dir).orders)
+
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["Cleaned", "Raw"]

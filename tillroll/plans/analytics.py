@@ -110,13 +110,13 @@ def revenue_by_category(star: Star) -> DataFrame:
     agg = _by_product_attribute(star, F.col("category"), "category").withColumn(
         "total", F.round("revenue", 2)
     )
-    grand = agg.agg(F.sum("total").alias("grand"))
-    return agg.crossJoin(F.broadcast(grand)).select(
+    grand = agg.agg(F.sum("total")).scalar()
+    return agg.select(
         "category",
         "sales",
         "units",
         F.col("total").cast("double").alias("total_sales"),
-        measures.percentage("total", "grand").alias("share_pct"),
+        measures.percentage("total", grand).alias("share_pct"),
     )
 
 

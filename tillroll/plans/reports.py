@@ -118,13 +118,12 @@ def sales_share_by_store_type(star: Star) -> DataFrame:
         .groupBy("store_type")
         .agg(F.round(F.sum("revenue"), 2).alias("total"))
     )
-    grand = per_type.agg(F.sum("total").alias("grand"))
+    grand = per_type.agg(F.sum("total")).scalar()
     return (
-        per_type.crossJoin(F.broadcast(grand))
-        .select(
+        per_type.select(
             "store_type",
             F.col("total").cast("double").alias("total_sales"),
-            measures.percentage("total", "grand").alias("percentage_total"),
+            measures.percentage("total", grand).alias("percentage_total"),
         )
         .orderBy(F.desc("total_sales"), F.asc_nulls_last("store_type"))
     )
