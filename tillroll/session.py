@@ -8,6 +8,7 @@ cluster names in ``spark.checkpoint.dir``. Only when no such folder is set
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
@@ -60,3 +61,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+# Top-level packages the executors always have; objects from them travel by reference.
+_INSTALLED_EVERYWHERE = {"builtins", "pyspark", "pandas", "numpy", "pyarrow", "urllib", "csv", "io", "json"}
+
+
+def ship_by_value(*objects: object) -> None:
+    """Lets executors unpickle functions and objects without importing the module that defines them.
+
+    Code handed to ``mapInPandas`` may come from an application module that
+    is on the driver's path only; registering that module with cloudpickle
+    sends its definitions along with the task instead.
+    """
+    from pyspark import cloudpickle
+
+    for obj in objects:
+        name = getattr(obj, "__module__", None) or type(obj).__module__
+        module = sys.modules.get(name or "")
+        if module is None or name == "__main__" or name.split(".")[0] in _INSTALLED_EVERYWHERE:
+            continue
+        cloudpickle.register_pickle_by_value(module)
