@@ -12,25 +12,16 @@ import re
 import pytest
 
 from tillroll import jobs
+from tillroll.plans.analytics_sql import ANALYTICS_SQL
+from tillroll.plans.checks_sql import CHECKS_SQL
+from tillroll.plans.load_sql import LOAD_SQL
 from tillroll.plans.lookups_sql import LOOKUP_SQL
 from tillroll.plans.reports_sql import REPORT_SQL
 
 from conftest import assert_same_rows, duck
 
-ALL_SQL = {**REPORT_SQL, **LOOKUP_SQL}
+ALL_SQL = {**REPORT_SQL, **LOOKUP_SQL, **LOAD_SQL, **ANALYTICS_SQL, **CHECKS_SQL}
 
-try:
-    from tillroll.plans.analytics_sql import ANALYTICS_SQL
-
-    ALL_SQL.update(ANALYTICS_SQL)
-except ImportError:
-    pass
-try:
-    from tillroll.plans.checks_sql import CHECKS_SQL
-
-    ALL_SQL.update(CHECKS_SQL)
-except ImportError:
-    pass
 
 
 def _ordered(sql: str) -> bool:

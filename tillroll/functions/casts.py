@@ -8,7 +8,7 @@ check fires on exactly the rows that reach it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates, text
@@ -40,6 +40,22 @@ def strict_uuid(value: Column | str, name: str) -> Column:
     return _failing(u, v.isNotNull() & u.isNull(), f"{name}: value is not a UUID", "string")
 
 
+def with_strict_uuids(df: DataFrame, names: list[str] | tuple[str, ...]) -> DataFrame:
+    """``df`` with each named column replaced by its canonical UUID; a non-null non-UUID fails.
+
+    The cleaned characters of each value are staged as a column of their own
+    first. The optimizer does not inline an expensive expression that is used
+    more than once, so the cleaning runs once per value instead of once per
+    use in the validity test and the formatting.
+    """
+    staged = df.withColumns({f"__hex_{n}": text.uuid_hex(F.col(n)) for n in names})
+    typed = {}
+    for n in names:
+        v, u = F.col(n), text.canonical_from_hex(F.col(f"__hex_{n}"))
+        typed[n] = _failing(u, v.isNotNull() & u.isNull(), f"{n}: value is not a UUID", "string")
+    return staged.withColumns(typed).drop(*[f"__hex_{n}" for n in names])
+
+
 def strict_smallint(value: Column | str, name: str) -> Column:
     """16-bit integer; empty text, non-numbers and overflow fail."""
     v = _c(value)
@@ -55,21 +71,24 @@ def strict_double(value: Column | str, name: str) -> Column:
     return _failing(d, v.isNotNull() & d.isNull(), f"{name}: not a number", "double")
 
 
-def strict_date(value: Column | str, name: str) -> Column:
-    """Date by the shared layout list; null stays null, anything unparseable fails."""
+def strict_date(value: Column | str, name: str, layouts: tuple[str, ...] = dates.DATE_LAYOUTS) -> Column:
+    """Date by the shared layout list (or ``layouts``); null stays null, anything unparseable fails."""
     v = _c(value)
-    d = dates.parse_date(v)
+    d = dates.parse_date(v, layouts)
     return _failing(d, v.isNotNull() & d.isNull(), f"{name}: not a date", "date")
 
 
-def strict_iso_date_text(value: Column | str, name: str, guard: Column | None = None) -> Column:
+def strict_iso_date_text(
+    value: Column | str, name: str, guard: Column | None = None, parsed: Column | None = None
+) -> Column:
     """``yyyy-MM-dd`` text of a date by the shared layouts.
 
     Empty text becomes null; other text that no layout parses fails, but only on
-    rows where ``guard`` holds (rows an earlier cleaning rule keeps).
+    rows where ``guard`` holds (rows an earlier cleaning rule keeps). ``parsed``
+    is the value already parsed by ``dates.parse_date``, when the caller has it.
     """
     v = _c(value)
-    d = dates.parse_date(v)
+    d = dates.parse_date(v) if parsed is None else parsed
     bad = v.isNotNull() & (v != "") & d.isNull()
     if guard is not None:
         bad = bad & F.coalesce(guard, F.lit(False))

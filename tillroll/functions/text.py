@@ -22,10 +22,8 @@ COUNTRY_CODES = {
 EXPIRY_PATTERN = r"\A(0[1-9]|1[0-2])/[0-9]{2}\z"
 # Store longitude: unsigned ASCII decimal, or the literal N/A.
 COORDINATE_PATTERN = r"\A([0-9]+(\.[0-9]+)?|N/A)\z"
-# Pieces removed from a UUID spelling before it is checked.
+# Prefixes removed from a UUID spelling before it is checked (edge braces and hyphens go too).
 UUID_PREFIXES = r"urn:|uuid:"
-UUID_EDGE_BRACES = r"\A[{}]+|[{}]+\z"
-HEX32_PATTERN = r"\A[0-9a-fA-F]{32}\z"
 # Phone separators: any Unicode whitespace, dots and hyphens.
 PHONE_SEPARATORS = r"(?U)[\s.-]"
 # Leading and trailing Unicode whitespace (plain trim() only removes spaces).
@@ -55,20 +53,28 @@ def is_valid_coordinate(value: Column | str) -> Column:
 
 
 def uuid_hex(value: Column | str) -> Column:
-    """The 32 characters left once prefixes, edge braces and hyphens go."""
-    v = F.regexp_replace(_c(value), UUID_PREFIXES, "")
-    v = F.regexp_replace(v, UUID_EDGE_BRACES, "")
-    return F.regexp_replace(v, "-", "")
+    """The characters left once ``urn:``/``uuid:``, edge braces and every hyphen are removed.
+
+    Only values containing a colon go through the prefix pattern; braces and
+    hyphens are removed with plain string functions, so the common spelling
+    costs no regular expression at all.
+    """
+    v = _c(value)
+    unprefixed = F.when(v.contains(":"), F.regexp_replace(v, UUID_PREFIXES, "")).otherwise(v)
+    return F.replace(F.btrim(unprefixed, F.lit("{}")), F.lit("-"), F.lit(""))
+
+
+def _is_hex32(h: Column) -> Column:
+    return (F.length(h) == 32) & (F.length(F.translate(F.lower(h), "0123456789abcdef", "")) == 0)
 
 
 def is_valid_uuid(value: Column | str) -> Column:
-    """True when the text spells a UUID in any accepted form."""
-    return uuid_hex(value).rlike(HEX32_PATTERN)
+    """True when the text spells a UUID in any accepted form (32 hex digits once cleaned)."""
+    return _is_hex32(uuid_hex(value))
 
 
-def canonical_uuid(value: Column | str) -> Column:
-    """Lower-case 8-4-4-4-12 spelling of a UUID, or null when it is not one."""
-    h = F.lower(uuid_hex(value))
+def canonical_from_hex(h: Column) -> Column:
+    """Lower-case 8-4-4-4-12 spelling from the cleaned characters ``h`` of a UUID; null unless 32 hex digits."""
     formatted = F.concat_ws(
         "-",
         F.substring(h, 1, 8),
@@ -77,7 +83,12 @@ def canonical_uuid(value: Column | str) -> Column:
         F.substring(h, 17, 4),
         F.substring(h, 21, 12),
     )
-    return F.when(h.rlike(HEX32_PATTERN), formatted)
+    return F.when(_is_hex32(h), F.lower(formatted))
+
+
+def canonical_uuid(value: Column | str) -> Column:
+    """Lower-case 8-4-4-4-12 spelling of a UUID, or null when it is not one."""
+    return canonical_from_hex(uuid_hex(value))
 
 
 def normalize_phone(phone: Column | str) -> Column:

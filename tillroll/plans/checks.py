@@ -93,21 +93,25 @@ def fact_rows_with_dangling_keys(star: Star) -> DataFrame:
 def rejected_rows(raw: Raw) -> DataFrame:
     """Every raw row a cleaning job drops, with its table, first failed rule and the row as JSON."""
 
-    def tagged(table: str, df: DataFrame, reason) -> DataFrame:
-        return df.select(
+    def tagged(table: str, with_reason: DataFrame) -> DataFrame:
+        columns = [c for c in with_reason.columns if c != "reason"]
+        return with_reason.filter(F.col("reason").isNotNull()).select(
             F.lit(table).alias("table_name"),
-            reason.alias("reason"),
-            F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row"),
-        ).filter(F.col("reason").isNotNull())
+            "reason",
+            F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns])).alias("row"),
+        )
+
+    def with_reason(df: DataFrame, reason) -> DataFrame:
+        return df.withColumn("reason", reason)
 
     products = load.products_for_cleaning(raw.products)
     return _union(
         [
-            tagged("legacy_users", raw.users, load.users_reject_reason(raw.users)),
-            tagged("card_details", raw.cards, load.cards_reject_reason(raw.cards)),
-            tagged("store_details", raw.stores, load.stores_reject_reason(raw.stores)),
-            tagged("products", products, load.products_reject_reason(products)),
-            tagged("date_times", raw.date_times, load.date_times_reject_reason(raw.date_times)),
+            tagged("legacy_users", load.users_with_reject_reason(raw.users)),
+            tagged("card_details", load.cards_with_reject_reason(raw.cards)),
+            tagged("store_details", with_reason(raw.stores, load.stores_reject_reason(raw.stores))),
+            tagged("products", with_reason(products, load.products_reject_reason(products))),
+            tagged("date_times", with_reason(raw.date_times, load.date_times_reject_reason(raw.date_times))),
         ]
     )
 

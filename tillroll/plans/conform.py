@@ -20,6 +20,9 @@ PRODUCTS_LIMITS = {"EAN": 20, "product_code": 11, "weight_class": 14}
 DATE_TIMES_LIMITS = {"month": 10, "year": 10, "day": 10, "time_period": 10}
 CARDS_LIMITS = {"card_number": 20, "expiry_date": 20}
 
+# Layout of dates the cleaning jobs have already rewritten.
+ISO_DATE = ("yyyy-MM-dd",)
+
 PRODUCT_COLUMNS = (
     "index",
     "product_name",
@@ -42,23 +45,20 @@ def _bounded(limits: dict[str, int]) -> dict[str, object]:
 def conform_orders(orders: DataFrame) -> DataFrame:
     """Canonical date and user UUIDs, bounded codes and a 16-bit quantity."""
     cols = {
-        "date_uuid": casts.strict_uuid(F.col("date_uuid"), "date_uuid"),
-        "user_uuid": casts.strict_uuid(F.col("user_uuid"), "user_uuid"),
         **_bounded(ORDERS_LIMITS),
         "product_quantity": casts.strict_smallint(F.col("product_quantity"), "product_quantity"),
     }
-    return orders.withColumns(cols)
+    return casts.with_strict_uuids(orders, ("date_uuid", "user_uuid")).withColumns(cols)
 
 
 def conform_users(users: DataFrame) -> DataFrame:
     """Bounded names and country code, real dates and a canonical user UUID."""
     cols = {
         **_bounded(USERS_LIMITS),
-        "date_of_birth": casts.strict_date(F.col("date_of_birth"), "date_of_birth"),
-        "join_date": casts.strict_date(F.col("join_date"), "join_date"),
-        "user_uuid": casts.strict_uuid(F.col("user_uuid"), "user_uuid"),
+        "date_of_birth": casts.strict_date(F.col("date_of_birth"), "date_of_birth", ISO_DATE),
+        "join_date": casts.strict_date(F.col("join_date"), "join_date", ISO_DATE),
     }
-    return users.withColumns(cols)
+    return casts.with_strict_uuids(users.withColumns(cols), ("user_uuid",))
 
 
 def conform_stores(stores: DataFrame) -> DataFrame:
@@ -91,9 +91,8 @@ def conform_products(products: DataFrame) -> DataFrame:
         "still_available": measures.availability_flag(F.col("removed")),
         "weight": casts.strict_double(text.strip_literal(F.col("weight"), "kg"), "weight"),
         "date_added": casts.strict_date(F.col("date_added"), "date_added"),
-        "uuid": casts.strict_uuid(F.col("uuid"), "uuid"),
     }
-    typed = products.withColumns(cols)
+    typed = casts.with_strict_uuids(products.withColumns(cols), ("uuid",))
     typed = typed.withColumns(_bounded(PRODUCTS_LIMITS))
     rest = [c for c in typed.columns if c not in PRODUCT_COLUMNS and c != "removed"]
     return typed.select(*PRODUCT_COLUMNS, *rest)
@@ -101,14 +100,13 @@ def conform_products(products: DataFrame) -> DataFrame:
 
 def conform_date_times(date_times: DataFrame) -> DataFrame:
     """Bounded year, month, day and period texts and a canonical date UUID."""
-    cols = {**_bounded(DATE_TIMES_LIMITS), "date_uuid": casts.strict_uuid(F.col("date_uuid"), "date_uuid")}
-    return date_times.withColumns(cols)
+    return casts.with_strict_uuids(date_times.withColumns(_bounded(DATE_TIMES_LIMITS)), ("date_uuid",))
 
 
 def conform_cards(cards: DataFrame) -> DataFrame:
     """Bounded card number and expiry, and a real payment date."""
     cols = {
         **_bounded(CARDS_LIMITS),
-        "date_payment_confirmed": casts.strict_date(F.col("date_payment_confirmed"), "date_payment_confirmed"),
+        "date_payment_confirmed": casts.strict_date(F.col("date_payment_confirmed"), "date_payment_confirmed", ISO_DATE),
     }
     return cards.withColumns(cols)

@@ -67,24 +67,38 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- users
 
 
-def _user_rules(users: DataFrame) -> dict[str, Column]:
-    code = text.country_code(F.col("country"))
+def _staged_users(users: DataFrame) -> DataFrame:
+    """Users with the country code looked up and both dates parsed once, in staging columns."""
+    return users.withColumns(
+        {
+            "__code": text.country_code(F.col("country")),
+            "__dob": dates.parse_date(F.col("date_of_birth")),
+            "__join": dates.parse_date(F.col("join_date")),
+        }
+    )
+
+
+def _user_rules() -> dict[str, Column]:
+    code = F.col("__code")
     country_ok = code.isNotNull()
-    dob = casts.strict_iso_date_text(F.col("date_of_birth"), "date_of_birth", guard=country_ok)
-    join = casts.strict_iso_date_text(F.col("join_date"), "join_date", guard=country_ok & dob.isNotNull())
+    dob = casts.strict_iso_date_text(F.col("date_of_birth"), "date_of_birth", guard=country_ok, parsed=F.col("__dob"))
+    join = casts.strict_iso_date_text(
+        F.col("join_date"), "join_date", guard=country_ok & dob.isNotNull(), parsed=F.col("__join")
+    )
     phone = text.normalize_phone(F.col("phone_number"))
     return {"country_code": code, "date_of_birth": dob, "join_date": join, "phone_number": phone}
 
 
-def users_reject_reason(users: DataFrame) -> Column:
-    """First user rule failed: country, date_of_birth, join_date or phone_number."""
-    r = _user_rules(users)
-    return (
+def users_with_reject_reason(users: DataFrame) -> DataFrame:
+    """Raw users with ``reason``: the first rule failed (country, date_of_birth, join_date, phone_number) or null."""
+    r = _user_rules()
+    reason = (
         F.when(r["country_code"].isNull(), "country")
         .when(r["date_of_birth"].isNull(), "date_of_birth")
         .when(r["join_date"].isNull(), "join_date")
         .when(r["phone_number"].isNull(), "phone_number")
     )
+    return _staged_users(users).withColumn("reason", reason).drop("__code", "__dob", "__join")
 
 
 def clean_users(users: DataFrame) -> DataFrame:
@@ -93,10 +107,10 @@ def clean_users(users: DataFrame) -> DataFrame:
     Rows whose country is not exactly one of the three accepted names go first;
     then ``date_of_birth`` and ``join_date`` become ``yyyy-MM-dd`` text (a value no
     layout fits fails the job) and rows with either null go; then phone numbers
-    lose separators and rows without one go.
+    lose separators and rows without one go. Each date is parsed once, in a
+    staging column.
     """
-    r = _user_rules(users)
-    out = users.withColumns(r)
+    out = _staged_users(users).withColumns(_user_rules()).drop("__code", "__dob", "__join")
     keep = (
         F.col("country_code").isNotNull()
         & F.col("date_of_birth").isNotNull()
@@ -109,18 +123,25 @@ def clean_users(users: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- cards
 
 
+def _staged_cards(cards: DataFrame) -> DataFrame:
+    return cards.withColumn("__paid", dates.parse_date(F.col("date_payment_confirmed")))
+
+
 def _card_rules() -> dict[str, Column]:
     expiry_ok = text.is_valid_expiry(F.col("expiry_date"))
-    paid = casts.strict_iso_date_text(F.col("date_payment_confirmed"), "date_payment_confirmed", guard=expiry_ok)
+    paid = casts.strict_iso_date_text(
+        F.col("date_payment_confirmed"), "date_payment_confirmed", guard=expiry_ok, parsed=F.col("__paid")
+    )
     return {"expiry_ok": expiry_ok, "date_payment_confirmed": paid}
 
 
-def cards_reject_reason(cards: DataFrame) -> Column:
-    """First card rule failed: expiry_date or date_payment_confirmed."""
+def cards_with_reject_reason(cards: DataFrame) -> DataFrame:
+    """Raw cards with ``reason``: the first rule failed (expiry_date, date_payment_confirmed) or null."""
     r = _card_rules()
-    return F.when(~F.coalesce(r["expiry_ok"], F.lit(False)), "expiry_date").when(
+    reason = F.when(~F.coalesce(r["expiry_ok"], F.lit(False)), "expiry_date").when(
         r["date_payment_confirmed"].isNull(), "date_payment_confirmed"
     )
+    return _staged_cards(cards).withColumn("reason", reason).drop("__paid")
 
 
 def clean_cards(cards: DataFrame) -> DataFrame:
@@ -130,13 +151,13 @@ def clean_cards(cards: DataFrame) -> DataFrame:
     layout fits fails the job; a null or empty one drops the row.
     """
     r = _card_rules()
-    kept = cards.filter(F.coalesce(r["expiry_ok"], F.lit(False)))
+    kept = _staged_cards(cards).filter(F.coalesce(r["expiry_ok"], F.lit(False)))
     out = kept.withColumns(
         {
             "card_number": text.strip_literal(F.col("card_number"), "?"),
             "date_payment_confirmed": r["date_payment_confirmed"],
         }
-    )
+    ).drop("__paid")
     return out.filter(F.col("date_payment_confirmed").isNotNull())
 
 
@@ -238,8 +259,8 @@ __all__ = [
     "clean_stores",
     "clean_products",
     "clean_date_times",
-    "users_reject_reason",
-    "cards_reject_reason",
+    "users_with_reject_reason",
+    "cards_with_reject_reason",
     "stores_reject_reason",
     "products_reject_reason",
     "date_times_reject_reason",

@@ -39,9 +39,21 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType, keep_extra:
     return spark.read.schema(full).parquet(path)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over at least ``min_partitions`` tasks when its scan yields fewer.
+
+    A source that arrives as a few large row groups scans in a few tasks, and
+    every narrow step after it (cleaning, typing) would run on that many cores.
+    Large tables already split into many more tasks than there are cores, so
+    for them this adds no shuffle. The default is the session's parallelism.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str, keep_extra: bool = True) -> DataFrame:
-    """Reads one of the six raw retail sources from a folder of Parquet tables."""
-    return read_parquet(spark, table_path(source_dir, name), RAW_SCHEMAS[name], keep_extra)
+    """Reads one of the six raw retail sources from a folder of Parquet tables, spread over the cores."""
+    return spread(read_parquet(spark, table_path(source_dir, name), RAW_SCHEMAS[name], keep_extra))
 
 
 def _tokens_to_null(df: DataFrame, schema: StructType) -> DataFrame:
