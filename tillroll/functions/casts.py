@@ -43,17 +43,17 @@ def strict_uuid(value: Column | str, name: str) -> Column:
 def with_strict_uuids(df: DataFrame, names: list[str] | tuple[str, ...]) -> DataFrame:
     """``df`` with each named column replaced by its canonical UUID; a non-null non-UUID fails.
 
-    The cleaned characters of each value are staged as a column of their own
-    first. The optimizer does not inline an expensive expression that is used
-    more than once, so the cleaning runs once per value instead of once per
-    use in the validity test and the formatting.
+    The canonical value is staged as a column of its own first. The optimizer
+    does not inline an expensive expression that is used more than once, so
+    the value is canonicalised once per row, not once per use in the failure
+    test and the output.
     """
-    staged = df.withColumns({f"__hex_{n}": text.uuid_hex(F.col(n)) for n in names})
+    staged = df.withColumns({f"__uuid_{n}": text.canonical_uuid(F.col(n)) for n in names})
     typed = {}
     for n in names:
-        v, u = F.col(n), text.canonical_from_hex(F.col(f"__hex_{n}"))
+        v, u = F.col(n), F.col(f"__uuid_{n}")
         typed[n] = _failing(u, v.isNotNull() & u.isNull(), f"{n}: value is not a UUID", "string")
-    return staged.withColumns(typed).drop(*[f"__hex_{n}" for n in names])
+    return staged.withColumns(typed).drop(*[f"__uuid_{n}" for n in names])
 
 
 def strict_smallint(value: Column | str, name: str) -> Column:

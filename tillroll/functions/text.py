@@ -24,6 +24,8 @@ EXPIRY_PATTERN = r"\A(0[1-9]|1[0-2])/[0-9]{2}\z"
 COORDINATE_PATTERN = r"\A([0-9]+(\.[0-9]+)?|N/A)\z"
 # Prefixes removed from a UUID spelling before it is checked (edge braces and hyphens go too).
 UUID_PREFIXES = r"urn:|uuid:"
+# A UUID already in canonical form: lower-case hex, hyphenated 8-4-4-4-12.
+CANONICAL_UUID_PATTERN = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 # Phone separators: any Unicode whitespace, dots and hyphens.
 PHONE_SEPARATORS = r"(?U)[\s.-]"
 # Leading and trailing Unicode whitespace (plain trim() only removes spaces).
@@ -87,8 +89,13 @@ def canonical_from_hex(h: Column) -> Column:
 
 
 def canonical_uuid(value: Column | str) -> Column:
-    """Lower-case 8-4-4-4-12 spelling of a UUID, or null when it is not one."""
-    return canonical_from_hex(uuid_hex(value))
+    """Lower-case 8-4-4-4-12 spelling of a UUID, or null when it is not one.
+
+    A value already in canonical form is returned after one anchored match;
+    only other spellings go through the cleaning and reformatting.
+    """
+    v = _c(value)
+    return F.when(v.rlike(CANONICAL_UUID_PATTERN), v).otherwise(canonical_from_hex(uuid_hex(v)))
 
 
 def normalize_phone(phone: Column | str) -> Column:

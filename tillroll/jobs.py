@@ -531,4 +531,14 @@ def shared_card_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+def store_type_mix_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores and staff per country and store type, the web store included."""
+    return analytics.store_type_mix_by_country(_star(spark, source_dir))
+
+
+def date_layout_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per source date column and per date layout that parses them."""
+    return lookups.date_layout_mix(_raw(spark, source_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["Cleaned", "Raw"]

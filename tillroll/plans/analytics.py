@@ -492,6 +492,13 @@ def expired_card_sales(star: Star) -> DataFrame:
     ).select(F.col("year").cast("int"), "sales", measures.money("revenue").alias("total_sales"))
 
 
+def store_type_mix_by_country(star: Star) -> DataFrame:
+    """Stores and staff per country and store type, the web store included; null keys are groups."""
+    return star.stores.groupBy("country_code", "store_type").agg(
+        F.count(F.lit(1)).alias("stores"), F.sum("staff_numbers").cast("long").alias("staff")
+    )
+
+
 # Report name -> function of a Star, for the reports in this module.
 ANALYTICS = {
     "price_band_sales": price_band_sales,
@@ -518,4 +525,5 @@ ANALYTICS = {
     "users_by_country_join_year": users_by_country_join_year,
     "card_provider_mix": card_provider_mix,
     "expired_card_sales": expired_card_sales,
+    "store_type_mix_by_country": store_type_mix_by_country,
 }

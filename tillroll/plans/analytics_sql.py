@@ -300,6 +300,11 @@ SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS sal
 FROM x WHERE sale_date > expires GROUP BY 1
 """)
 
+STORE_TYPE_MIX_BY_COUNTRY = _q("""
+SELECT country_code, store_type, CAST(count(*) AS BIGINT) AS stores, CAST(sum(staff_numbers) AS BIGINT) AS staff
+FROM stores_t GROUP BY country_code, store_type
+""")
+
 # Query name -> reference SQL, for the analytics in this package.
 ANALYTICS_SQL = {
     "price_band_sales": PRICE_BAND_SALES,
@@ -326,4 +331,5 @@ ANALYTICS_SQL = {
     "users_by_country_join_year": USERS_BY_COUNTRY_JOIN_YEAR,
     "card_provider_mix": CARD_PROVIDER_MIX,
     "expired_card_sales": EXPIRED_CARD_SALES,
+    "store_type_mix_by_country": STORE_TYPE_MIX_BY_COUNTRY,
 }

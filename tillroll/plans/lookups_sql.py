@@ -129,6 +129,42 @@ SELECT staff_numbers, TRY_CAST(regexp_replace(staff_numbers, '[^0-9]', '', 'g')
 FROM (SELECT DISTINCT staff_numbers FROM store_details WHERE staff_numbers IS NOT NULL)
 """
 
+# The same layouts in the notation the Spark jobs report them in, paired with DuckDB's.
+_LAYOUT_NAMES = (
+    ("yyyy-M-d", "%Y-%m-%d"),
+    ("yyyy/M/d", "%Y/%m/%d"),
+    ("yyyy MMMM d", "%Y %B %d"),
+    ("MMMM yyyy d", "%B %Y %d"),
+    ("d MMMM yyyy", "%d %B %Y"),
+    ("MMMM d, yyyy", "%B %d, %Y"),
+    ("yyyy MMM d", "%Y %b %d"),
+    ("MMM yyyy d", "%b %Y %d"),
+    ("d MMM yyyy", "%d %b %Y"),
+    ("MMM d, yyyy", "%b %d, %Y"),
+    ("M/d/yyyy", "%m/%d/%Y"),
+    ("d/M/yyyy", "%d/%m/%Y"),
+    ("yyyyMMdd", "%Y%m%d"),
+    ("yyyy-M-d H:m:s", "%Y-%m-%d %H:%M:%S"),
+)
+
+
+def _first_layout(x: str) -> str:
+    whens = " ".join(f"WHEN try_strptime({x}, '{d}') IS NOT NULL THEN '{s}'" for s, d in _LAYOUT_NAMES)
+    return f"CASE WHEN regexp_full_match({x}, '\\S(.*\\S)?') THEN (CASE {whens} END) END"
+
+
+DATE_LAYOUT_MIX = f"""
+WITH v AS (
+    SELECT 'legacy_users' AS table_name, 'date_of_birth' AS column_name, date_of_birth AS v FROM legacy_users
+    UNION ALL SELECT 'legacy_users', 'join_date', join_date FROM legacy_users
+    UNION ALL SELECT 'card_details', 'date_payment_confirmed', date_payment_confirmed FROM card_details
+    UNION ALL SELECT 'store_details', 'opening_date', opening_date FROM store_details
+    UNION ALL SELECT 'products', 'date_added', date_added FROM products
+)
+SELECT table_name, column_name, {_first_layout('v')} AS layout, CAST(count(*) AS BIGINT) AS rows
+FROM v WHERE v IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 # Query name -> reference SQL, for the dictionaries in this package.
 LOOKUP_SQL = {
     "country_code_lookup": COUNTRY_CODE_LOOKUP,
@@ -140,4 +176,5 @@ LOOKUP_SQL = {
     "expiry_format_check": EXPIRY_FORMAT_CHECK,
     "coordinate_check": COORDINATE_CHECK,
     "staff_count_repair": STAFF_COUNT_REPAIR,
+    "date_layout_mix": DATE_LAYOUT_MIX,
 }

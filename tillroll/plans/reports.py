@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import dates, measures
 from tillroll.operators.window import with_next_in_order
 from tillroll.plans.star import Star
+from tillroll.session import cut_lineage
 
 
 def priced_lines(star: Star) -> DataFrame:
@@ -173,9 +174,10 @@ def _gap_summary(keys: DataFrame, order_by: list[str], levels: tuple[int, ...])
 
     ``keys`` has one row per distinct order key with ``c`` tied fact rows, the
     instant ``t`` and the ``year`` text. Tied rows add ``c - 1`` zero gaps; the
-    last of them gaps to the next key's instant.
+    last of them gaps to the next key's instant. The keys are checkpointed
+    first: the ordering step reads them twice.
     """
-    nxt = with_next_in_order(keys, order_by, "t", "nxt", levels)
+    nxt = with_next_in_order(cut_lineage(keys), order_by, "t", "nxt", levels)
     t, tn = F.col("t"), F.col("nxt.v")
     to_next = F.when(t.isNotNull() & tn.isNotNull(), F.timestamp_diff("SECOND", t, tn))
     return nxt.groupBy("year").agg(

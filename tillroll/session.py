@@ -12,7 +12,7 @@ import sys
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on; applied by ``build_session`` and checked by jobs.
 RECOMMENDED_CONF = {
@@ -58,6 +58,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the shared checkpoint folder; the result reads it back.
+
+    For an expensive intermediate that a plan uses more than once in forms the
+    optimizer cannot share. A reliable checkpoint survives the loss of the
+    executors that computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
