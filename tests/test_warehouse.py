@@ -70,29 +70,47 @@ class Stop(Exception):
 
 def test_resume_after_stop_equals_uninterrupted_build(spark, clean_source, tmp_path):
     root = str(tmp_path / "wh")
+    seen = []
 
-    def stop_after_two(name, seen=[]):
+    def stop_after_two(name):
         seen.append(name)
         if len(seen) == 2:
             raise Stop()
 
     with pytest.raises(Stop):
-        warehouse.build_warehouse(spark, clean_source, root, after_table=stop_after_two)
+        warehouse.build_warehouse(spark, clean_source, root, after_table=stop_after_two, parallel_tables=1)
     assert tables.current_versions(spark, root) == {}
     run_id = warehouse.run_id_for(Raw.read(spark, clean_source))
     finished = tables.finished_tables(spark, root, run_id)
-    assert set(finished) == {"orders_table", "dim_users"}
+    assert set(seen) <= set(finished) and len(finished) < 6
 
     resumed = _rows(warehouse.resume_warehouse_load(spark, clean_source, root))
     fresh = _rows(warehouse.build_warehouse(spark, clean_source, str(tmp_path / "fresh")))
     assert resumed == fresh
     current = tables.current_versions(spark, root)
-    assert current["orders_table"] == finished["orders_table"][0]
-    assert current["dim_users"] == finished["dim_users"][0]
+    for name, (version, _, _) in finished.items():
+        assert current[name] == version
     typed = Star.from_sources(spark, clean_source)
     assert _rows(tables.read_current(spark, root, "orders_table")) == _rows(typed.orders)
 
 
+def test_stop_during_parallel_writes_loses_nothing(spark, clean_source, tmp_path):
+    root = str(tmp_path / "wh")
+
+    def stop_at_first(name):
+        raise Stop()
+
+    with pytest.raises(Stop):
+        warehouse.build_warehouse(spark, clean_source, root, after_table=stop_at_first, parallel_tables=3)
+    run_id = warehouse.run_id_for(Raw.read(spark, clean_source))
+    finished = tables.finished_tables(spark, root, run_id)
+    assert 1 <= len(finished) < 6
+    resumed = _rows(warehouse.resume_warehouse_load(spark, clean_source, root))
+    assert resumed == _rows(warehouse.build_warehouse(spark, clean_source, str(tmp_path / "fresh")))
+    current = tables.current_versions(spark, root)
+    assert all(current[name] == version for name, (version, _, _) in finished.items())
+
+
 def test_run_all_reports_writes_each_report_in_order(spark, small_dir, tmp_path):
     root = str(tmp_path / "reports")
     counts = {r["report_name"]: r["rows"] for r in jobs.run_all_reports(spark, small_dir, root).collect()}

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 from functools import reduce
 
@@ -67,14 +68,17 @@ def build_warehouse(
     warehouse_dir: str,
     run_id: str | None = None,
     after_table: Callable[[str], None] | None = None,
+    parallel_tables: int = 3,
 ) -> DataFrame:
     """Builds and checks the star; publishes it only when every key holds. Returns per-table counts.
 
-    Finished tables are recorded under ``run_id`` (by default fixed by the
-    input files); a run started again with the same id skips them.
-    ``after_table`` is called with each table name once it is recorded.
+    Up to ``parallel_tables`` tables are written at once (Spark runs the jobs
+    side by side). Each finished table is recorded under ``run_id`` (by
+    default fixed by the input files); a run started again with the same id
+    skips them. ``after_table`` is called with each table name once it is
+    recorded; if it raises, tables not yet started are abandoned.
     """
-    result = _build(spark, source_dir, warehouse_dir, run_id, after_table)
+    result = _build(spark, source_dir, warehouse_dir, run_id, after_table, parallel_tables)
     return spark.createDataFrame(result.counts, BUILD_SCHEMA)
 
 
@@ -83,25 +87,36 @@ def resume_warehouse_load(spark: SparkSession, source_dir: str, warehouse_dir: s
     return build_warehouse(spark, source_dir, warehouse_dir, run_id)
 
 
-def _build(spark, source_dir, warehouse_dir, run_id, after_table) -> BuildResult:
+def _build(spark, source_dir, warehouse_dir, run_id, after_table, parallel_tables=3) -> BuildResult:
     raw = Raw.read(spark, source_dir)
     run_id = run_id or run_id_for(raw)
     star = Star.of(Cleaned.of(raw))
-    done = tables.finished_tables(spark, warehouse_dir, run_id)
-    versions: dict[str, str] = {}
-    sizes: dict[str, tuple[int, int]] = {}
-    for attr, source in SOURCES:
-        name = TYPED_NAMES[source]
-        if name in done:
-            version, raw_rows, loaded_rows = done[name]
-        else:
-            version = tables.write_version(getattr(star, attr), warehouse_dir, name)
-            raw_rows = getattr(raw, attr).count()
-            loaded_rows = spark.read.parquet(tables.version_path(warehouse_dir, name, version)).count()
-            tables.record_progress(spark, warehouse_dir, run_id, name, version, raw_rows, loaded_rows)
-        versions[name], sizes[name] = version, (raw_rows, loaded_rows)
+    done = dict(tables.finished_tables(spark, warehouse_dir, run_id))
+
+    def write_one(attr: str, name: str) -> tuple[str, int, int]:
+        version = tables.write_version(getattr(star, attr), warehouse_dir, name)
+        raw_rows = getattr(raw, attr).count()
+        loaded_rows = spark.read.parquet(tables.version_path(warehouse_dir, name, version)).count()
+        tables.record_progress(spark, warehouse_dir, run_id, name, version, raw_rows, loaded_rows)
+        return version, raw_rows, loaded_rows
+
+    todo = [(attr, TYPED_NAMES[source]) for attr, source in SOURCES if TYPED_NAMES[source] not in done]
+    for _, name in [(a, TYPED_NAMES[s]) for a, s in SOURCES if TYPED_NAMES[s] in done]:
         if after_table is not None:
             after_table(name)
+    if todo:
+        pool = ThreadPoolExecutor(max_workers=max(1, min(parallel_tables, len(todo))))
+        try:
+            futures = {pool.submit(write_one, attr, name): name for attr, name in todo}
+            for future in as_completed(futures):
+                done[futures[future]] = future.result()
+                if after_table is not None:
+                    after_table(futures[future])
+        finally:
+            pool.shutdown(wait=True, cancel_futures=True)
+
+    versions = {name: done[name][0] for name in TYPED_NAMES.values()}
+    sizes = {name: (done[name][1], done[name][2]) for name in TYPED_NAMES.values()}
     written = Star(**{attr: _reader(spark, warehouse_dir, TYPED_NAMES[s], versions) for attr, s in SOURCES})
     violations = _violations(written)
     ok = all(v == 0 for v in violations.values())
