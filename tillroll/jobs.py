@@ -469,7 +469,8 @@ def stream_sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams order lines into the running web-against-offline report; returns the report."""
     root = _stream_root(spark, source_dir, "sales_by_channel")
     stream = _source_stream(spark, source_dir, "orders_table")
-    run_to_end(streams.start_sales_by_channel(stream, _star(spark, source_dir), root))
+    star = warehouse.stage_star(spark, _star(spark, source_dir), scratch_dir(spark, "static-dims"), only=("stores",))
+    run_to_end(streams.start_sales_by_channel(stream, star, root))
     return streams.sales_by_channel_result(spark, root)
 
 
@@ -477,7 +478,10 @@ def stream_hourly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams order lines into running revenue per hour of sale time; returns the hours."""
     root = _stream_root(spark, source_dir, "hourly_revenue")
     stream = _source_stream(spark, source_dir, "orders_table")
-    run_to_end(streams.start_hourly_revenue(stream, _star(spark, source_dir), root))
+    star = warehouse.stage_star(
+        spark, _star(spark, source_dir), scratch_dir(spark, "static-dims"), only=("products", "date_times")
+    )
+    run_to_end(streams.start_hourly_revenue(stream, star, root))
     return streams.hourly_revenue_result(spark, root)
 
 

@@ -163,14 +163,19 @@ def run_all_reports(spark: SparkSession, star: Star, reports_dir: str) -> DataFr
     return reduce(DataFrame.unionByName, counts)
 
 
-def stage_star(spark: SparkSession, star: Star, staging_dir: str) -> Star:
-    """Writes the six typed tables once and returns a star that reads them back.
+def stage_star(spark: SparkSession, star: Star, staging_dir: str, only: tuple[str, ...] | None = None) -> Star:
+    """Writes typed tables once and returns a star that reads them back.
 
-    Cuts the lineage of the cleaning plans, so several reports over the same
-    star do not each redo the cleaning.
+    Cuts the lineage of the cleaning plans, so several reports (or every
+    micro-batch of a stream joined to these tables) do not each redo the
+    cleaning. ``only`` names the star attributes to stage; the others stay as
+    they were.
     """
-    versions = {TYPED_NAMES[s]: tables.write_version(getattr(star, a), staging_dir, TYPED_NAMES[s]) for a, s in SOURCES}
-    return Star(**{a: _reader(spark, staging_dir, TYPED_NAMES[s], versions) for a, s in SOURCES})
+    chosen = [(a, s) for a, s in SOURCES if only is None or a in only]
+    versions = {TYPED_NAMES[s]: tables.write_version(getattr(star, a), staging_dir, TYPED_NAMES[s]) for a, s in chosen}
+    staged = {a: _reader(spark, staging_dir, TYPED_NAMES[s], versions) for a, s in chosen}
+    kept = {a: (lambda a=a: getattr(star, a)) for a, _ in SOURCES if a not in staged}
+    return Star(**staged, **kept)
 
 
 # ------------------------------------------------------------------ row edits

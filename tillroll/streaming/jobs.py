@@ -6,7 +6,9 @@ caller names; all of them keep a checkpoint there and resume from it. Each
 ``*_result`` function reads what the sinks hold.
 
 Joins are stream-static: order lines meet the typed products, stores and sale
-times as they stand when each micro-batch runs. Running totals keep their
+times as they stand when each micro-batch runs. Callers should pass those
+dimensions staged as files (``plans.warehouse.stage_star``), so a micro-batch
+reads them rather than re-cleaning the raw sources. Running totals keep their
 state in the checkpoint; none of them sets a watermark, because every row
 must count however late it arrives, so state grows with the number of keys
 (store codes, locations, hours of history), not with the number of rows.
