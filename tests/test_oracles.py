@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as that SQL run by DuckDB.
+"""Each query with SQL stating its result returns the same rows as that SQL run by DuckDB.
 
 Run on the sf0.01 tables and on the small tables with nulls, repeated rows
 and repeated keys. Queries whose SQL ends in an ORDER BY are compared in order.

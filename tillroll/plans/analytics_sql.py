@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales analytics, used to test the Spark plans.
+"""SQL (DuckDB dialect) stating the results of the sales analytics, used to test the Spark plans.
 
 Each constant types the tables it needs the plain way (the same rules as the
 cleaning and typing jobs, written as CTEs over the raw views), joins the fact
@@ -305,7 +305,7 @@ SELECT country_code, store_type, CAST(count(*) AS BIGINT) AS stores, CAST(sum(st
 FROM stores_t GROUP BY country_code, store_type
 """)
 
-# Query name -> reference SQL, for the analytics in this package.
+# Query name -> SQL stating its result, for the analytics in this package.
 ANALYTICS_SQL = {
     "price_band_sales": PRICE_BAND_SALES,
     "revenue_by_category": REVENUE_BY_CATEGORY,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the key checks, reject counts, repeated rows and profiling."""
+"""SQL (DuckDB dialect) stating the results of the key checks, reject counts, repeated rows and profiling."""
 
 from __future__ import annotations
 
@@ -102,7 +102,7 @@ def _profile_sql() -> str:
 
 PROFILE_MAX_LENGTH = _profile_sql()
 
-# Query name -> reference SQL, for the checks in this package.
+# Query name -> SQL stating its result, for the checks in this package.
 CHECKS_SQL = {
     "check_primary_keys": CHECK_PRIMARY_KEYS,
     "check_foreign_keys": CHECK_FOREIGN_KEYS,

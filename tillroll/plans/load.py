@@ -226,8 +226,8 @@ def clean_products(products: DataFrame) -> DataFrame:
     w = F.lower(F.col("weight"))
     kg = measures.weight_kg(w)
     bad = measures.weight_factor(w).isNotNull() & kg.isNull()
-    converted = F.when(bad, F.raise_error(F.lit("weight: unit without a number")).cast("string")).otherwise(
-        F.when(kg.isNotNull(), measures.kg_text(kg))
+    converted = casts.fail_or_null(
+        F.when(kg.isNotNull(), measures.kg_text(kg)), bad, "weight: unit without a number", "string"
     )
     return trimmed.withColumn("weight", converted)
 

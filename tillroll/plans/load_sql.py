@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning and typing jobs, used to test the Spark plans.
+"""SQL (DuckDB dialect) stating the results of the cleaning and typing jobs, used to test the Spark plans.
 
 The SQL states each rule directly over the raw tables registered as views
 under their own names. Where a Spark job fails on a value no rule can type,
@@ -177,7 +177,7 @@ SELECT "timestamp", {_bounded('month', 10)} AS month, {_bounded('year', 10)} AS
 FROM date_times_clean
 """
 
-# Query name -> reference SQL, for the cleaning and typing jobs.
+# Query name -> SQL stating its result, for the cleaning and typing jobs.
 LOAD_SQL = {
     "load_orders": LOAD_ORDERS,
     "load_users": LOAD_USERS,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the value dictionaries, used to test the Spark plans.
+"""SQL (DuckDB dialect) stating the results of the value dictionaries, used to test the Spark plans.
 
 Each constant reads the raw tables registered as views under their own names
 and states the rule directly, one distinct value at a time.
@@ -165,7 +165,7 @@ SELECT table_name, column_name, {_first_layout('v')} AS layout, CAST(count(*) AS
 FROM v WHERE v IS NOT NULL GROUP BY 1, 2, 3
 """
 
-# Query name -> reference SQL, for the dictionaries in this package.
+# Query name -> SQL stating its result, for the dictionaries in this package.
 LOOKUP_SQL = {
     "country_code_lookup": COUNTRY_CODE_LOOKUP,
     "normalize_dates": NORMALIZE_DATES,

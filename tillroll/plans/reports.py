@@ -247,7 +247,7 @@ def sale_instants(star: Star) -> DataFrame:
     )
 
 
-# Reference reports in their published order: name -> function of a Star.
+# The nine standard reports in their published order: name -> function of a Star.
 REPORTS = {
     "stores_by_country": stores_by_country,
     "stores_by_locality": stores_by_locality,

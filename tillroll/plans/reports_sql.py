@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales reports, used to test the Spark plans.
+"""SQL (DuckDB dialect) stating the results of the sales reports, used to test the Spark plans.
 
 Each constant reads the six raw tables registered as views under their own
 names, repeats the cleaning and typing rules the reports depend on, and
@@ -169,7 +169,7 @@ FROM means ORDER BY micro DESC NULLS FIRST, year ASC
 SALE_GAP_BY_YEAR = _gap_report('year, month, day, "timestamp"')
 SALE_GAP_BY_YEAR_CHRONOLOGICAL = _gap_report("t, year")
 
-# Report name -> reference SQL.
+# Report name -> SQL stating its result.
 REPORT_SQL = {
     "stores_by_country": STORES_BY_COUNTRY,
     "stores_by_locality": STORES_BY_LOCALITY,

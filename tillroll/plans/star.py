@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.casts import on_bad_value
 from tillroll.plans import conform, load
 from tillroll.sources.files import read_source
 
@@ -76,18 +77,32 @@ class Raw(_Lazy):
         }
 
 
+def _under(mode: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """A thunk that builds its table with bad values handled as ``mode`` says."""
+
+    def thunk() -> DataFrame:
+        with on_bad_value(mode):
+            return build()
+
+    return thunk
+
+
 class Cleaned(_Lazy):
-    """The six sources after the cleaning jobs."""
+    """The six sources after the cleaning jobs.
+
+    ``bad_values`` is ``fail`` (a value no rule can read fails the job) or
+    ``null`` (it becomes null, and the row goes if a rule needs the value).
+    """
 
     @classmethod
-    def of(cls, raw: Raw) -> Cleaned:
+    def of(cls, raw: Raw, bad_values: str = "fail") -> Cleaned:
         return cls(
-            orders=lambda: load.clean_orders(raw.orders),
-            users=lambda: load.clean_users(raw.users),
-            cards=lambda: load.clean_cards(raw.cards),
-            stores=lambda: load.clean_stores(raw.stores),
-            products=lambda: load.clean_products(raw.products),
-            date_times=lambda: load.clean_date_times(raw.date_times),
+            orders=_under(bad_values, lambda: load.clean_orders(raw.orders)),
+            users=_under(bad_values, lambda: load.clean_users(raw.users)),
+            cards=_under(bad_values, lambda: load.clean_cards(raw.cards)),
+            stores=_under(bad_values, lambda: load.clean_stores(raw.stores)),
+            products=_under(bad_values, lambda: load.clean_products(raw.products)),
+            date_times=_under(bad_values, lambda: load.clean_date_times(raw.date_times)),
         )
 
 
@@ -95,20 +110,24 @@ class Star(_Lazy):
     """The typed star: the fact and five dimensions."""
 
     @classmethod
-    def of(cls, cleaned: Cleaned) -> Star:
+    def of(cls, cleaned: Cleaned, bad_values: str = "fail") -> Star:
         return cls(
-            orders=lambda: conform.conform_orders(cleaned.orders),
-            users=lambda: conform.conform_users(cleaned.users),
-            cards=lambda: conform.conform_cards(cleaned.cards),
-            stores=lambda: conform.conform_stores(cleaned.stores),
-            products=lambda: conform.conform_products(cleaned.products),
-            date_times=lambda: conform.conform_date_times(cleaned.date_times),
+            orders=_under(bad_values, lambda: conform.conform_orders(cleaned.orders)),
+            users=_under(bad_values, lambda: conform.conform_users(cleaned.users)),
+            cards=_under(bad_values, lambda: conform.conform_cards(cleaned.cards)),
+            stores=_under(bad_values, lambda: conform.conform_stores(cleaned.stores)),
+            products=_under(bad_values, lambda: conform.conform_products(cleaned.products)),
+            date_times=_under(bad_values, lambda: conform.conform_date_times(cleaned.date_times)),
         )
 
     @classmethod
-    def from_sources(cls, spark: SparkSession, source_dir: str) -> Star:
-        """Typed tables computed straight from the raw sources in ``source_dir``."""
-        return cls.of(Cleaned.of(Raw.read(spark, source_dir)))
+    def from_sources(cls, spark: SparkSession, source_dir: str, bad_values: str = "fail") -> Star:
+        """Typed tables computed straight from the raw sources in ``source_dir``.
+
+        ``bad_values`` is ``fail`` (the default: a value that cannot take its
+        type fails the job) or ``null`` (it becomes null instead).
+        """
+        return cls.of(Cleaned.of(Raw.read(spark, source_dir), bad_values), bad_values)
 
     @classmethod
     def from_warehouse(cls, spark: SparkSession, warehouse_dir: str) -> Star:

@@ -69,6 +69,7 @@ def build_warehouse(
     run_id: str | None = None,
     after_table: Callable[[str], None] | None = None,
     parallel_tables: int = 3,
+    bad_values: str = "fail",
 ) -> DataFrame:
     """Builds and checks the star; publishes it only when every key holds. Returns per-table counts.
 
@@ -77,8 +78,10 @@ def build_warehouse(
     default fixed by the input files); a run started again with the same id
     skips them. ``after_table`` is called with each table name once it is
     recorded; if it raises, tables not yet started are abandoned.
+    ``bad_values="null"`` types a value that does not fit as null instead of
+    failing the build.
     """
-    result = _build(spark, source_dir, warehouse_dir, run_id, after_table, parallel_tables)
+    result = _build(spark, source_dir, warehouse_dir, run_id, after_table, parallel_tables, bad_values)
     return spark.createDataFrame(result.counts, BUILD_SCHEMA)
 
 
@@ -87,10 +90,10 @@ def resume_warehouse_load(spark: SparkSession, source_dir: str, warehouse_dir: s
     return build_warehouse(spark, source_dir, warehouse_dir, run_id)
 
 
-def _build(spark, source_dir, warehouse_dir, run_id, after_table, parallel_tables=3) -> BuildResult:
+def _build(spark, source_dir, warehouse_dir, run_id, after_table, parallel_tables=3, bad_values="fail") -> BuildResult:
     raw = Raw.read(spark, source_dir)
     run_id = run_id or run_id_for(raw)
-    star = Star.of(Cleaned.of(raw))
+    star = Star.of(Cleaned.of(raw, bad_values), bad_values)
     done = dict(tables.finished_tables(spark, warehouse_dir, run_id))
 
     def write_one(attr: str, name: str) -> tuple[str, int, int]:
