@@ -18,7 +18,7 @@ from tillroll.plans.load_sql import LOAD_SQL
 from tillroll.plans.lookups_sql import LOOKUP_SQL
 from tillroll.plans.reports_sql import REPORT_SQL
 
-from conftest import assert_same_rows, duck
+from rowcompare import assert_same_rows, duck
 
 ALL_SQL = {**REPORT_SQL, **LOOKUP_SQL, **LOAD_SQL, **ANALYTICS_SQL, **CHECKS_SQL}
 

@@ -17,6 +17,7 @@ from tillroll.operators import components
 from tillroll.plans import analytics, approx, checks, conform, load, lookups, models, reports, warehouse
 from tillroll.plans.star import Cleaned, Raw, Star
 from tillroll.session import checkpoint_root, scratch_dir
+from tillroll.sources import tables
 from tillroll.sources.files import read_source, table_path
 from tillroll.sources.schemas import RAW_SCHEMAS
 from tillroll.streaming import jobs as streams
@@ -224,13 +225,13 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Writes every dropped raw row with its table and first failed rule, then counts them.
 
-    The quarantine table is written under ``quarantine_dir`` (a new folder in
-    the session's shared checkpoint folder when not given), partitioned by
-    table, and the counts are read back from what was written.
+    The quarantine table is written as a new published version under
+    ``quarantine_dir`` (a new folder in the session's shared checkpoint folder
+    when not given), and the counts are read back from what was written.
     """
     target = quarantine_dir or scratch_dir(spark, "quarantine")
-    checks.rejected_rows(_raw(spark, source_dir)).write.mode("overwrite").partitionBy("table_name").parquet(target)
-    return checks.count_rejects(spark.read.parquet(target))
+    written = tables.replace_table(spark, checks.rejected_rows(_raw(spark, source_dir)), target, "quarantine")
+    return checks.count_rejects(written)
 
 
 def repeated_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
