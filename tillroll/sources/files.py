@@ -7,6 +7,7 @@ upstream addition never breaks a load.
 
 from __future__ import annotations
 
+import functools
 import os
 from urllib.parse import urlparse
 
@@ -23,17 +24,24 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
+@functools.lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema stored in the Parquet footers at ``path``, read once per session and path."""
+    return spark.read.parquet(path).schema
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType, keep_extra: bool = True) -> DataFrame:
     """Reads Parquet with ``schema`` for the declared columns.
 
-    With ``keep_extra`` the file footer is consulted (metadata only) and any
-    columns the schema does not name are appended with their stored types.
+    With ``keep_extra`` any columns the files carry beyond ``schema`` are
+    appended with their stored types. The stored schema is read from the
+    footers once per session and path; a column added to the source later is
+    picked up by a new session.
     """
     full = schema
     if keep_extra:
-        stored = spark.read.parquet(path).schema
         known = {f.name for f in schema.fields}
-        extra = [f for f in stored.fields if f.name not in known]
+        extra = [f for f in _stored_schema(spark, path).fields if f.name not in known]
         if extra:
             full = StructType(list(schema.fields) + extra)
     return spark.read.schema(full).parquet(path)
