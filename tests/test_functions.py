@@ -109,6 +109,11 @@ def test_weight_kg(spark, raw, kg):
     assert got == (None if kg is None else decimal.Decimal(kg))
 
 
+def test_weight_kg_reads_multipacks_when_asked(spark):
+    got = apply(spark, lambda c: measures.weight_kg(c, multipacks=True), ["12 x 100g", "3 x 0.5kg", "590g", "400ml"])
+    assert got == {"12 x 100g": decimal.Decimal("1.200"), "3 x 0.5kg": decimal.Decimal("1.500"), "590g": decimal.Decimal("0.590"), "400ml": None}
+
+
 def test_kg_text(spark):
     got = apply(spark, lambda c: measures.kg_text(c.cast("decimal(12,3)")), ["1.600", "2.000", "0.077", "12.100"])
     assert got == {"1.600": "1.6 kg", "2.000": "2.0 kg", "0.077": "0.077 kg", "12.100": "12.1 kg"}

@@ -41,14 +41,25 @@ def weight_number(weight: Column | str) -> Column:
     )
 
 
-def weight_kg(weight: Column | str) -> Column:
+# A multipack weight: a count, an "x", and the weight of one item.
+MULTIPACK_PATTERN = r"\A\s*([0-9]+)\s*x\s*([0-9]+(?:\.[0-9]+)?)\s*(?:kg|g)\b.*\z"
+
+
+def weight_kg(weight: Column | str, multipacks: bool = False) -> Column:
     """Kilograms rounded half up to three places, as ``decimal(12,3)``.
 
-    ``12 x 100g`` reads as 12.1 kg and ``500mg`` as 0.5 kg, since every digit and dot
-    is joined; ``ml`` and ``oz`` give null. Callers decide what an unreadable number means.
+    By default ``12 x 100g`` reads as 12.1 kg and ``500mg`` as 0.5 kg, since every
+    digit and dot is joined; ``ml`` and ``oz`` give null. With ``multipacks`` a
+    ``<count> x <weight>`` text is read as count times weight (``12 x 100g`` is
+    1.2 kg). Callers decide what an unreadable number means.
     """
     w = F.lower(_c(weight))
-    return F.round(weight_number(w) * weight_factor(w), 3).cast("decimal(12,3)")
+    number = weight_number(w)
+    if multipacks:
+        count = F.regexp_extract(w, MULTIPACK_PATTERN, 1)
+        each = F.regexp_extract(w, MULTIPACK_PATTERN, 2)
+        number = F.when(w.rlike(MULTIPACK_PATTERN), count.try_cast("decimal(12,0)") * each.try_cast("decimal(20,6)")).otherwise(number)
+    return F.round(number * weight_factor(w), 3).cast("decimal(12,3)")
 
 
 def kg_text(kg: Column | str) -> Column:

@@ -207,13 +207,14 @@ def products_reject_reason(products: DataFrame) -> Column:
     return F.when(_any_null(products), "null_column").when(~F.col("removed").isin(*PRODUCT_STATUSES), "removed")
 
 
-def clean_products(products: DataFrame) -> DataFrame:
+def clean_products(products: DataFrame, multipacks: bool = False) -> DataFrame:
     """Drops incomplete rows, keeps known statuses, trims text, converts weights to kg.
 
     Missing-value tokens count as null; a row with any null goes. The status
     must equal one of the two catalogue spellings exactly, before trimming.
     Weights become ``'<n> kg'``; ``ml`` and ``oz`` give null, and a unit with no
-    readable number fails the job.
+    readable number fails the job. ``multipacks`` reads ``12 x 100g`` as 1.2 kg
+    instead of joining its digits (12.1 kg).
     """
     nulled = _products_nulled(products)
     kept = nulled.filter(~_any_null(nulled) & F.col("removed").isin(*PRODUCT_STATUSES))
@@ -224,7 +225,7 @@ def clean_products(products: DataFrame) -> DataFrame:
         ]
     )
     w = F.lower(F.col("weight"))
-    kg = measures.weight_kg(w)
+    kg = measures.weight_kg(w, multipacks)
     bad = measures.weight_factor(w).isNotNull() & kg.isNull()
     converted = casts.fail_or_null(
         F.when(kg.isNotNull(), measures.kg_text(kg)), bad, "weight: unit without a number", "string"
