@@ -59,10 +59,12 @@ def _run_in_steps(spark, small_dir, name, landing, tmp_path, start):
     return root
 
 
-def test_orders_ingest_survives_restarts(spark, small_dir, landing, tmp_path):
-    root = _run_in_steps(spark, small_dir, "orders_table", landing, tmp_path, streams.start_orders_ingest)
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_orders_ingest_survives_restarts(spark, small_dir, odd_dir, landing, tmp_path, tables):
+    source = small_dir if tables == "small" else odd_dir
+    root = _run_in_steps(spark, source, "orders_table", landing, tmp_path, streams.start_orders_ingest)
     got = streams.table_result(spark, root)
-    assert _bag(got) == _bag(Star.from_sources(spark, small_dir).orders)
+    assert _bag(got) == _bag(Star.from_sources(spark, source).orders)
 
 
 def test_orders_ingest_replays_nothing_without_new_files(spark, small_dir, landing, tmp_path):
@@ -72,7 +74,9 @@ def test_orders_ingest_replays_nothing_without_new_files(spark, small_dir, landi
     assert streams.table_result(spark, root).count() == before
 
 
-def test_date_times_ingest_and_quarantine(spark, small_dir, landing, tmp_path):
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_date_times_ingest_and_quarantine(spark, small_dir, odd_dir, landing, tmp_path, tables):
+    small_dir = small_dir if tables == "small" else odd_dir
     root = _run_in_steps(spark, small_dir, "date_times", landing, tmp_path, streams.start_date_times_quarantine)
     raw = read_source(spark, small_dir, "date_times")
     want = raw.select(load.date_times_reject_reason(raw).alias("reason")).filter("reason is not null").groupBy("reason").count()
@@ -81,7 +85,9 @@ def test_date_times_ingest_and_quarantine(spark, small_dir, landing, tmp_path):
     assert _bag(valid) == _bag(Star.from_sources(spark, small_dir).date_times)
 
 
-def test_dedup_keeps_one_row_per_index_across_batches(spark, small_dir, landing, tmp_path):
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_dedup_keeps_one_row_per_index_across_batches(spark, small_dir, odd_dir, landing, tmp_path, tables):
+    small_dir = small_dir if tables == "small" else odd_dir
     paths = _split(spark, small_dir, "orders_table", str(tmp_path / "parts"))
     root = str(tmp_path / "stream")
     for p, path in enumerate(paths + paths[:1]):
