@@ -25,9 +25,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "tillroll") -> SparkSession:
-    """A session with the settings the jobs are tuned for."""
-    b = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = None, app: str = "tillroll") -> SparkSession:
+    """A session with the settings the jobs are tuned for.
+
+    ``master=None`` leaves the master to the launcher (``spark-submit`` or the
+    cluster's defaults).
+    """
+    b = SparkSession.builder.appName(app)
+    if master:
+        b = b.master(master)
     for k, v in RECOMMENDED_CONF.items():
         b = b.config(k, v)
     if shuffle_partitions:
