@@ -22,7 +22,7 @@ PURE_JOBS = [
     "customer_lifetime_value", "sales_by_age_band", "users_by_country_join_year", "card_provider_mix",
     "expired_card_sales", "approx_distinct_buyers_by_month", "approx_distinct_products_by_store",
     "approx_quantity_quantiles_by_store_type", "approx_top_products", "monthly_revenue_forecast",
-    "product_demand_forecast", "store_type_mix_by_country", "date_layout_mix", "delete_where", "update_where",
+    "product_demand_forecast", "store_type_mix_by_country", "date_layout_mix", "basket_size_by_channel", "delete_where", "update_where",
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")

@@ -546,4 +546,9 @@ def date_layout_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return lookups.date_layout_mix(_raw(spark, source_dir))
 
 
+def basket_size_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Baskets per sales channel, with lines and units per basket."""
+    return analytics.basket_size_by_channel(_star(spark, source_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["Cleaned", "Raw"]

@@ -499,6 +499,35 @@ def store_type_mix_by_country(star: Star) -> DataFrame:
     )
 
 
+def basket_size_by_channel(star: Star) -> DataFrame:
+    """Baskets (fact rows sharing a sale id) per sales channel, with lines and units per basket.
+
+    The fact is first reduced to one row per (channel, sale id), so the final
+    grouping sees baskets, not lines.
+    """
+    stores = star.stores.select("store_code", measures.sales_channel("store_type").alias("location"))
+    baskets = (
+        star.orders.join(stores, "store_code")
+        .groupBy("location", "date_uuid")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("product_quantity").alias("units"))
+    )
+    per_channel = baskets.groupBy("location").agg(
+        F.count(F.lit(1)).alias("baskets"), F.sum("lines").alias("lines"), F.sum("units").alias("units")
+    )
+
+    def per_basket(total: str):
+        return F.round(F.col(total).cast("decimal(38,6)") / F.col("baskets").cast("decimal(20,0)"), 2).cast("double")
+
+    return per_channel.select(
+        "location",
+        "baskets",
+        F.col("lines").cast("long").alias("lines"),
+        F.col("units").cast("long").alias("units"),
+        per_basket("lines").alias("lines_per_basket"),
+        per_basket("units").alias("units_per_basket"),
+    )
+
+
 # Report name -> function of a Star, for the reports in this module.
 ANALYTICS = {
     "price_band_sales": price_band_sales,
@@ -526,4 +555,5 @@ ANALYTICS = {
     "card_provider_mix": card_provider_mix,
     "expired_card_sales": expired_card_sales,
     "store_type_mix_by_country": store_type_mix_by_country,
+    "basket_size_by_channel": basket_size_by_channel,
 }

@@ -305,6 +305,20 @@ SELECT country_code, store_type, CAST(count(*) AS BIGINT) AS stores, CAST(sum(st
 FROM stores_t GROUP BY country_code, store_type
 """)
 
+BASKET_SIZE_BY_CHANNEL = _q("""
+, baskets AS (
+    SELECT CASE WHEN s.store_type = 'Web Portal' THEN 'Web'
+                WHEN s.store_type IN ('Mall Kiosk', 'Super Store', 'Local', 'Outlet') THEN 'offline' END AS location,
+           f.date_uuid, count(*) AS lines, sum(f.product_quantity) AS units
+    FROM fact f JOIN stores_t s ON f.store_code = s.store_code
+    GROUP BY 1, 2
+)
+SELECT location, CAST(count(*) AS BIGINT) AS baskets, CAST(sum(lines) AS BIGINT) AS lines, CAST(sum(units) AS BIGINT) AS units,
+       CAST(round(CAST(sum(lines) AS DECIMAL(38, 6)) / count(*), 2) AS DOUBLE) AS lines_per_basket,
+       CAST(round(CAST(sum(units) AS DECIMAL(38, 6)) / count(*), 2) AS DOUBLE) AS units_per_basket
+FROM baskets GROUP BY location
+""")
+
 # Query name -> SQL stating its result, for the analytics in this package.
 ANALYTICS_SQL = {
     "price_band_sales": PRICE_BAND_SALES,
@@ -332,4 +346,5 @@ ANALYTICS_SQL = {
     "card_provider_mix": CARD_PROVIDER_MIX,
     "expired_card_sales": EXPIRED_CARD_SALES,
     "store_type_mix_by_country": STORE_TYPE_MIX_BY_COUNTRY,
+    "basket_size_by_channel": BASKET_SIZE_BY_CHANNEL,
 }
