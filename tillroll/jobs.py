@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import components
 from tillroll.plans import analytics, approx, checks, conform, load, lookups, models, reports, warehouse
-from tillroll.plans.star import Cleaned, Raw, Star
+from tillroll.plans.star import Raw, Star
 from tillroll.session import checkpoint_root, scratch_dir
 from tillroll.sources import tables
 from tillroll.sources.files import read_source, table_path
@@ -535,6 +535,8 @@ def shared_card_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return components.shared_card_groups(_star(spark, source_dir).orders)
 
 
+# ------------------------------------------------------- mix and basket views
+
 
 def store_type_mix_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores and staff per country and store type, the web store included."""
@@ -551,4 +553,8 @@ def basket_size_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.basket_size_by_channel(_star(spark, source_dir))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["Cleaned", "Raw"]
+__all__ = sorted(
+    name
+    for name, value in list(globals().items())
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
+)
