@@ -46,6 +46,22 @@ def test_build_publishes_clean_star(spark, clean_source, tmp_path):
     assert _rows(published) == _rows(Star.from_sources(spark, clean_source).stores)
 
 
+def test_reports_over_the_published_star_match_the_sources(spark, clean_source, tmp_path):
+    root = str(tmp_path / "wh")
+    warehouse.build_warehouse(spark, clean_source, root).collect()
+    warehouse.build_warehouse(spark, clean_source, root).collect()
+    published = Star.from_warehouse(spark, root)
+    from_sources = Star.from_sources(spark, clean_source)
+    assert published.orders.count() == from_sources.orders.count()
+    for fn in reports.REPORTS.values():
+        assert [tuple(r) for r in fn(published).collect()] == [tuple(r) for r in fn(from_sources).collect()]
+
+
+def test_unpublished_warehouse_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="not been published"):
+        Star.from_warehouse(spark, str(tmp_path / "empty")).orders
+
+
 def test_failed_checks_leave_published_star_alone(spark, clean_source, small_dir, tmp_path):
     root = str(tmp_path / "wh")
     warehouse.build_warehouse(spark, clean_source, root)

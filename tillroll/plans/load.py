@@ -5,8 +5,10 @@ expressions only), so a cleaner never shuffles and runs at scan speed. Steps
 run in the order the cleaning rules state, because order changes the result:
 the product status filter, for instance, runs before trimming.
 
-Each table also has ``*_reject_reason``: the first rule a raw row fails, or
-null when the row is kept. The quarantine job uses it so that the rules live
+Each table also names the first rule a raw row fails (null when the row is
+kept): ``*_reject_reason`` columns for stores, products and sale times, and
+``*_with_reject_reason`` tables for users and cards, whose date rules parse
+once in staging columns. The quarantine job uses them so that the rules live
 in one place.
 """
 

@@ -8,13 +8,13 @@ care which one they got.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.casts import on_bad_value
 from tillroll.plans import conform, load
+from tillroll.sources import tables
 from tillroll.sources.files import read_source
 
 # Warehouse table name of each source once typed.
@@ -131,9 +131,16 @@ class Star(_Lazy):
 
     @classmethod
     def from_warehouse(cls, spark: SparkSession, warehouse_dir: str) -> Star:
-        """Typed tables as published by a warehouse build under ``warehouse_dir``."""
+        """Typed tables as last published by a warehouse build under ``warehouse_dir``."""
+
         def r(name: str) -> Callable[[], DataFrame]:
-            return lambda: spark.read.parquet(os.path.join(warehouse_dir, name))
+            def read() -> DataFrame:
+                table = tables.read_current(spark, warehouse_dir, name)
+                if table is None:
+                    raise ValueError(f"{name} has not been published under {warehouse_dir}")
+                return table
+
+            return read
 
         return cls(
             orders=r("orders_table"),
