@@ -57,6 +57,14 @@ def test_reports_over_the_published_star_match_the_sources(spark, clean_source,
         assert [tuple(r) for r in fn(published).collect()] == [tuple(r) for r in fn(from_sources).collect()]
 
 
+def test_run_all_reports_over_the_published_star(spark, clean_source, tmp_path):
+    root = str(tmp_path / "wh")
+    warehouse.build_warehouse(spark, clean_source, root).collect()
+    from_warehouse = {r["report_name"]: r["rows"] for r in jobs.run_all_reports(spark, clean_source, str(tmp_path / "r1"), root).collect()}
+    from_sources = {r["report_name"]: r["rows"] for r in jobs.run_all_reports(spark, clean_source, str(tmp_path / "r2")).collect()}
+    assert from_warehouse == from_sources
+
+
 def test_unpublished_warehouse_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="not been published"):
         Star.from_warehouse(spark, str(tmp_path / "empty")).orders

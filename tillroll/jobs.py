@@ -381,9 +381,19 @@ def resume_warehouse_load(spark: SparkSession, source_dir: str, warehouse_dir: s
     return warehouse.resume_warehouse_load(spark, source_dir, warehouse_dir or warehouse_dir_for(spark, source_dir))
 
 
-def run_all_reports(spark: SparkSession, source_dir: str, reports_dir: str | None = None) -> DataFrame:
-    """Stages the typed star once, runs the nine sales reports and writes each to its own folder."""
-    star = warehouse.stage_star(spark, _star(spark, source_dir), scratch_dir(spark, "staged-star"))
+def run_all_reports(
+    spark: SparkSession, source_dir: str, reports_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Runs the nine sales reports and writes each to its own folder.
+
+    With ``warehouse_dir`` the reports read the star that a warehouse build
+    last published there; otherwise the typed star is built from the sources
+    and staged once, so the nine reports do not each redo the cleaning.
+    """
+    if warehouse_dir:
+        star = Star.from_warehouse(spark, warehouse_dir)
+    else:
+        star = warehouse.stage_star(spark, _star(spark, source_dir), scratch_dir(spark, "staged-star"))
     target = reports_dir or os.path.join(warehouse_dir_for(spark, source_dir), "reports")
     return warehouse.run_all_reports(spark, star, target)
 
