@@ -1,7 +1,7 @@
 """Command line: build the warehouse, publish the reports, or run one job.
 
     python -m tillroll build   SOURCE_DIR WAREHOUSE_DIR
-    python -m tillroll reports SOURCE_DIR REPORTS_DIR
+    python -m tillroll reports SOURCE_DIR REPORTS_DIR [--warehouse WAREHOUSE_DIR]
     python -m tillroll run     JOB SOURCE_DIR [--rows N]
 
 The session takes its master and settings from the launcher (``spark-submit``
@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     reports = sub.add_parser("reports", help="run the nine standard reports, one folder each")
     reports.add_argument("source_dir")
     reports.add_argument("reports_dir")
+    reports.add_argument("--warehouse", help="read the star last published in this warehouse folder")
     run = sub.add_parser("run", help="run one job and print its first rows")
     run.add_argument("job", choices=_job_names())
     run.add_argument("source_dir")
@@ -45,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "build":
         jobs.build_warehouse(spark, args.source_dir, args.warehouse_dir).show(truncate=False)
     elif args.command == "reports":
-        jobs.run_all_reports(spark, args.source_dir, args.reports_dir).show(truncate=False)
+        jobs.run_all_reports(spark, args.source_dir, args.reports_dir, args.warehouse).show(truncate=False)
     else:
         getattr(jobs, args.job)(spark, args.source_dir).show(args.rows, truncate=False)
     return 0
