@@ -49,7 +49,11 @@ SOURCES = (
 
 
 def run_id_for(raw: Raw) -> str:
-    """A run id fixed by the input files, so a restart on the same inputs resumes the same run."""
+    """A run id fixed by the input file paths, so a restart on the same inputs resumes the same run.
+
+    Files are taken as immutable, as landed files usually are; a caller that
+    rewrites a file in place under the same name passes its own ``run_id``.
+    """
     files = sorted(f for attr, _ in SOURCES for f in getattr(raw, attr).inputFiles())
     return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
 
