@@ -110,7 +110,9 @@ def revenue_by_category(star: Star) -> DataFrame:
     agg = _by_product_attribute(star, F.col("category"), "category").withColumn(
         "total", F.round("revenue", 2)
     )
-    grand = agg.agg(F.sum("total")).scalar()
+    # One row per category: the grand total is a window over these few rows,
+    # so the fact is aggregated once.
+    grand = F.sum("total").over(Window.partitionBy())
     return agg.select(
         "category",
         "sales",

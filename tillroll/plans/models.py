@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.analytics import _buyer_dates, lines_per_date_uuid, sale_calendar
 from tillroll.plans.star import Star
+from tillroll.session import cut_lineage
 
 # Number of buyer segments and the seed that makes them repeatable.
 SEGMENTS = 4
@@ -31,6 +32,7 @@ def rfm_features(star: Star) -> DataFrame:
         F.sum("sales").cast("long").alias("frequency"),
         F.sum("revenue").alias("revenue"),
     )
+    per_buyer = cut_lineage(per_buyer)
     as_of = per_buyer.agg(F.max("last_date")).scalar()
     return per_buyer.select(
         "user_uuid",
@@ -91,7 +93,7 @@ def monthly_revenue_forecast(star: Star, horizon: int = 12) -> DataFrame:
     A straight trend through monthly revenue, times a seasonal factor per
     calendar month: the mean ratio of actual revenue to trend in that month.
     """
-    months = monthly_revenue(star).withColumn("y", F.col("revenue").cast("double"))
+    months = cut_lineage(monthly_revenue(star).withColumn("y", F.col("revenue").cast("double")))
     slope = months.agg(F.regr_slope("y", "t")).scalar()
     intercept = months.agg(F.regr_intercept("y", "t")).scalar()
     trend = intercept + slope * F.col("t")
@@ -134,6 +136,7 @@ def product_demand_forecast(star: Star, window_months: int = 12) -> DataFrame:
         .groupBy("product_code", (F.col("year_num") * 12 + F.col("month_num") - 1).alias("t"))
         .agg(F.sum("units").alias("units"))
     )
+    monthly = cut_lineage(monthly)
     last_t = monthly.agg(F.max("t")).scalar()
     n = float(window_months)
     sx, sxx = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6

@@ -19,7 +19,7 @@ by the sort-merge join with the sale-time table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates, measures
@@ -119,7 +119,9 @@ def sales_share_by_store_type(star: Star) -> DataFrame:
         .groupBy("store_type")
         .agg(F.round(F.sum("revenue"), 2).alias("total"))
     )
-    grand = per_type.agg(F.sum("total")).scalar()
+    # One row per store type: the grand total is a window over these few rows,
+    # so the fact is aggregated once.
+    grand = F.sum("total").over(Window.partitionBy())
     return (
         per_type.select(
             "store_type",
