@@ -258,15 +258,16 @@ def _by_calendar(star: Star, keys: list[Column], priced: bool = True) -> DataFra
 def monthly_revenue_growth(star: Star) -> DataFrame:
     """Revenue per calendar month and its change in percent from the month before.
 
-    The previous month is found by an equi-join on a month number, not by a
-    window, so no task has to hold the whole calendar in order.
+    The month table has one row per calendar month with sales, so the previous
+    row comes from a window over it; it counts as the previous month only when
+    it is exactly one month earlier. The fact is aggregated once.
     """
     months = _by_calendar(star, [F.col("year_num").alias("year"), F.col("month_num").alias("month")]).select(
-        "year", "month", F.round("revenue", 2).alias("total")
+        "year", "month", F.round("revenue", 2).alias("total"), (F.col("year") * 12 + F.col("month") - 1).alias("_idx")
     )
-    index = F.col("year") * 12 + F.col("month") - 1
-    prev = months.select((index + 1).alias("_idx"), F.col("total").alias("prev"))
-    joined = months.withColumn("_idx", index).join(prev, "_idx", "left")
+    before = F.lag(F.struct("_idx", "total")).over(Window.orderBy(F.asc_nulls_last("_idx")))
+    prev = F.when(before.getField("_idx") == F.col("_idx") - 1, before.getField("total"))
+    joined = months.withColumn("prev", prev)
     growth = F.when(
         F.col("prev").isNotNull() & (F.col("prev") != 0),
         F.round((F.col("total") - F.col("prev")).cast("decimal(38,6)") * 100 / F.col("prev").cast("decimal(38,6)"), 2),
