@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_root
+from tillroll.session import checkpoint_root, cut_lineage
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
@@ -55,14 +55,15 @@ def shared_card_groups(orders: DataFrame) -> DataFrame:
     One row per buyer in a group of two or more: the group's smallest
     ``user_uuid`` as ``group_id``, its number of buyers and of distinct cards.
     """
-    edges = orders.select("user_uuid", "card_number").filter(
-        F.col("user_uuid").isNotNull() & F.col("card_number").isNotNull()
+    edges = cut_lineage(
+        orders.select("user_uuid", "card_number")
+        .filter(F.col("user_uuid").isNotNull() & F.col("card_number").isNotNull())
+        .distinct()
     )
     labels = bipartite_components(edges, "user_uuid", "card_number")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") >= 2)
     cards = (
-        edges.distinct()
-        .join(labels, "user_uuid")
+        edges.join(labels, "user_uuid")
         .join(sizes.select("label"), "label", "left_semi")
         .groupBy("label")
         .agg(F.count_distinct("card_number").alias("cards"))
