@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.components import bipartite_components, shared_card_groups
+from tillroll.operators.components import connected_components, link_through, shared_card_groups
 from tillroll.operators.window import with_next_in_order
 from tillroll.plans.star import Star
 
@@ -66,11 +66,20 @@ def test_components_match_union_find(spark):
     edges += [(f"u{i:03d}", "c_hot") for i in range(0, 60, 3)]
     edges += [(None, "c000"), ("u999", None)]
     df = spark.createDataFrame(edges, "user_uuid string, card_number string")
-    got = {r["user_uuid"]: r["label"] for r in bipartite_components(df, "user_uuid", "card_number").collect()}
+    links = link_through(df, "user_uuid", "card_number")
+    got = {r["id"]: r["component"] for r in connected_components(links).collect()}
     want = _union_find([e for e in edges if e[0] is not None and e[1] is not None])
     assert got == want
 
 
+def test_a_long_chain_is_one_component(spark):
+    ids = list(range(300))
+    random.Random(5).shuffle(ids)
+    links = spark.createDataFrame(list(zip(ids, ids[1:])) + [(1000, 1001), (2000, 2000), (None, 7)], "a long, b long")
+    got = {r["id"]: r["component"] for r in connected_components(links).collect()}
+    assert got == dict.fromkeys(ids, 0) | {1000: 1000, 1001: 1000, 2000: 2000}
+
+
 def test_shared_card_groups_on_tables(spark, small_dir):
     orders = Star.from_sources(spark, small_dir).orders
     edges = [(r[0], r[1]) for r in orders.select("user_uuid", "card_number").dropna().distinct().collect()]

@@ -1,18 +1,16 @@
-"""Connected components of a bipartite graph by min-label propagation.
-
-Vertices on the left (buyers) are linked through vertices on the right
-(cards). Every left vertex starts with its own id as label; each round, a
-right vertex takes the smallest label among its left neighbours and each left
-vertex takes the smallest label among its right neighbours. Labels only
-decrease, so when a round changes nothing every vertex carries the smallest
-id of its component.
-
-Each round is two joins and two grouped minimums over the distinct edges;
-minimums aggregate partially on each task, so a card shared by a third of
-all buyers costs one row per task before the shuffle. No pairs of buyers are
-ever formed. Labels are checkpointed to the shared checkpoint folder every
-round, which keeps the plan from growing with the number of rounds and lets
-a lost executor cost one round at most.
+"""Connected components of a graph held as a table of links.
+
+Alternating star contraction: a round first hangs every vertex's larger
+neighbours under its smallest neighbour, then does the same with its smaller
+ones. Every link moves towards the smallest id of its component, and long
+chains shorten geometrically, so the number of rounds grows with the logarithm
+of the graph and needs no limit. The rounds end when the links no longer
+change; each component is then a star around its smallest id.
+
+A round is two grouped minimums, each joined back to the links. Minimums
+combine on each task first, and the joins carry two ids a row, so a vertex
+linked to a third of all others stays splittable. The links are checkpointed
+every round, which keeps plans short and lets a lost executor cost one round.
 """
 
 from __future__ import annotations
@@ -20,33 +18,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_root, cut_lineage
+from tillroll.session import cut_lineage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(``id``, ``component``) for every vertex of ``links``, a table of two id columns of one type.
+
+    ``component`` is the smallest id that the vertex reaches. Links with a null
+    end are ignored; a link of a vertex to itself puts it in the result.
+    """
+    given = cut_lineage(_downward(links.toDF("u", "v").where("u is not null and v is not null")).distinct())
+    links = given.where("u <> v")
+    before = _fingerprint(links)
+    while True:
+        links = cut_lineage(_small_star(_large_star(links)).distinct())
+        after = _fingerprint(links)
+        if after == before:
+            break
+        before = after
+    # A star's centre, and a vertex linked to itself alone, belong to themselves.
+    own = links.select(F.col("v").alias("u"), "v").unionByName(given.where("u = v"))
+    return links.unionByName(own).groupBy("u").agg(F.min("v").alias("v")).toDF("id", "component")
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
-    """(``left``, ``label``) for every left vertex of ``edges``, ``label`` being its component's smallest id.
+def link_through(pairs: DataFrame, member: str, group: str) -> DataFrame:
+    """Links that join all ``member`` values sharing a ``group``: each one to the group's smallest.
 
-    Raises if the labels have not settled after ``max_rounds`` rounds (the
-    round count is bounded by the component diameter).
+    As many links as there are pairs, however large a group is.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    links = edges.select(left, right).filter(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    links = links.checkpoint()
-    labels = links.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
-    for _ in range(max_rounds):
-        right_labels = links.join(labels, left).groupBy(right).agg(F.min("label").alias("rlabel"))
-        proposed = links.join(right_labels, right).groupBy(left).agg(F.min("rlabel").alias("proposed"))
-        nxt = (
-            labels.join(proposed, left)
-            .select(left, F.least("label", "proposed").alias("label"), (F.col("proposed") < F.col("label")).alias("moved"))
-            .checkpoint()
-        )
-        moved = nxt.filter("moved").limit(1).count()
-        labels = nxt.drop("moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    known = pairs.select(member, group).where(F.col(member).isNotNull() & F.col(group).isNotNull())
+    first = known.groupBy(group).agg(F.min(member).alias("_first"))
+    return known.join(first, group).select(member, "_first").distinct()
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    return links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hangs each vertex's larger neighbours under the smallest of its neighbourhood."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hangs each vertex and its smaller neighbours under the smallest of them."""
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    moved = links.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v")))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    hashed = F.xxhash64("u", "v").cast("decimal(38,0)")
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(hashed)).first())
 
 
 def shared_card_groups(orders: DataFrame) -> DataFrame:
@@ -55,21 +80,19 @@ def shared_card_groups(orders: DataFrame) -> DataFrame:
     One row per buyer in a group of two or more: the group's smallest
     ``user_uuid`` as ``group_id``, its number of buyers and of distinct cards.
     """
-    edges = cut_lineage(
-        orders.select("user_uuid", "card_number")
-        .filter(F.col("user_uuid").isNotNull() & F.col("card_number").isNotNull())
-        .distinct()
-    )
-    labels = bipartite_components(edges, "user_uuid", "card_number")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") >= 2)
+    pairs = cut_lineage(orders.select("user_uuid", "card_number").dropna().distinct())
+    labels = cut_lineage(connected_components(link_through(pairs, "user_uuid", "card_number")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") >= 2)
+    # Every card belongs to one group, that of any of its buyers.
     cards = (
-        edges.join(labels, "user_uuid")
-        .join(sizes.select("label"), "label", "left_semi")
-        .groupBy("label")
-        .agg(F.count_distinct("card_number").alias("cards"))
+        pairs.groupBy("card_number")
+        .agg(F.min("user_uuid").alias("id"))
+        .join(labels, "id")
+        .groupBy("component")
+        .agg(F.count(F.lit(1)).alias("cards"))
     )
     return (
-        labels.join(sizes, "label")
-        .join(cards, "label")
-        .select("user_uuid", F.col("label").alias("group_id"), "group_size", "cards")
+        labels.join(sizes, "component")
+        .join(cards, "component")
+        .select(F.col("id").alias("user_uuid"), F.col("component").alias("group_id"), "group_size", "cards")
     )

@@ -80,6 +80,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint root, and read back.
+
+    Like ``cut_lineage``, for wide or large intermediates: the files are
+    compressed, and later steps read only the columns they need.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Top-level packages the executors always have; objects from them travel by reference.
 _INSTALLED_EVERYWHERE = {"builtins", "pyspark", "pandas", "numpy", "pyarrow", "urllib", "csv", "io", "json"}
 
