@@ -110,15 +110,33 @@ def _word_break(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, end:
     return end
 
 
+def slices(batch: pa.RecordBatch, text: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in parts with about ``most`` bytes of text each, and one row at least."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(sizes):
+        before = sizes[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(sizes, before + most, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def word_table(column: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, Words]:
+    """The bytes of a column's texts end to end, and all their words."""
+    data, offsets = text_bytes(column)
+    pieces = list(words(data, offsets, in_word))
+    none = Words(*(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64)))
+    return data, Words(*map(np.concatenate, zip(none, *pieces)))
+
+
 def all_words(column: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of a column end to end, and where each text's words start."""
     data, offsets = text_bytes(column)
-    pieces = list(words(data, offsets, in_word))
-    counts = np.zeros(len(offsets) - 1, np.int64)
-    for p in pieces:
-        counts += np.bincount(p.text, minlength=len(counts))
-    hashes = np.concatenate([p.hash for p in pieces]) if pieces else np.zeros(0, np.uint64)
-    return hashes, np.concatenate([[0], np.cumsum(counts)])
+    hashes, counts = [np.zeros(0, np.uint64)], np.zeros(len(offsets) - 1, np.int64)
+    for piece in words(data, offsets, in_word):
+        hashes.append(piece.hash)
+        counts += np.bincount(piece.text, minlength=len(counts))
+    return np.concatenate(hashes), np.concatenate([[0], np.cumsum(counts)])
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
