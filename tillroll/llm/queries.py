@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import contamination
 from tillroll.llm.near_duplicates import NearDuplicates, near_duplicate_groups
+from tillroll.llm.nearest_vectors import nearest_vectors
+from tillroll.llm.repeated_lines import SENTENCES, without_repeated_lines
+from tillroll.llm.sharding import with_shards
 from tillroll.sources.files import table_path
 
 
@@ -34,3 +37,21 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.sort_array("items"), ","), 256).alias("items_sha256"),
         contamination.is_contaminated().alias("contaminated"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every row whose id is divisible by 20."""
+    found = nearest_vectors(_table(spark, source_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier document, or an earlier part of the same, has already."""
+    return without_repeated_lines(_table(spark, source_dir, "documents").select("doc_id", "text"), "doc_id", "text", SENTENCES)
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in one of 40 shards of near-equal bytes."""
+    docs = _table(spark, source_dir, "documents")
+    placed = with_shards(docs, "doc_id", "text", ["n_chars", "lang", "source"], shards=40)
+    return placed.withColumnRenamed("id", "doc_id").withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
