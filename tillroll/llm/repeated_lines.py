@@ -37,17 +37,23 @@ def without_repeated_lines(docs: DataFrame, id_column: str, text_column: str, li
     later = runs.join(firsts, "run").where(F.struct("id", "at") > F.col("first")).groupBy("id").agg(F.array_distinct(covered).alias("covered"))
 
     joined = docs.join(later.withColumnRenamed("id", "_repeats_of"), F.col(id_column) == F.col("_repeats_of"), "left")
-    places = F.sequence(F.lit(0), F.size(lines) - 1)
-    kept = F.array_join(F.transform(F.array_except(places, "covered"), lambda i: F.get(F.col("_lines"), i)), "")
-    removed = F.size(F.array_intersect(places, "covered"))
+    # Held in a one-element array, so that the text is cut into lines once.
+    held = F.array(F.struct(lines.alias("lines"), F.col("covered")))
+    rest = F.when(F.col("covered").isNotNull(), F.transform(held, _without_covered)[0])
     return (
-        joined.withColumn("_lines", F.when(F.col("covered").isNotNull(), lines))
-        .withColumn("lines_removed", F.when(F.col("covered").isNotNull(), removed).otherwise(0))
-        .withColumn(text_column, F.when(F.col("covered").isNotNull(), kept).otherwise(F.col(text_column)))
-        .drop("_repeats_of", "covered", "_lines")
+        joined.withColumn("_rest", rest)
+        .withColumn("lines_removed", F.coalesce("_rest.removed", F.lit(0)))
+        .withColumn(text_column, F.when(F.col("covered").isNotNull(), F.col("_rest.text")).otherwise(F.col(text_column)))
+        .drop("_repeats_of", "covered", "_rest")
     )
 
 
+def _without_covered(held: Column) -> Column:
+    places = F.sequence(F.lit(0), F.size(held["lines"]) - 1)
+    kept = F.transform(F.array_except(places, held["covered"]), lambda i: F.get(held["lines"], i))
+    return F.struct(F.array_join(kept, "").alias("text"), (F.size(held["lines"]) - F.size(kept)).alias("removed"))
+
+
 def _runs(lines: Column, least_chars: int) -> Column:
     """A hash for each run of lines, null where its text is too short."""
     hashed = F.transform(lines, lambda x: F.struct(F.xxhash64(F.trim(F.regexp_replace(x, r"\n$", ""))).alias("code"), F.length(x).alias("size")))
