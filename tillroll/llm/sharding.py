@@ -16,6 +16,8 @@ Null metadata counts as the smallest value, a null text as no bytes.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,6 @@ PLACE, TEXT, ID = 16, 26, 20
 #: Bits by which one histogram narrows a median down; it is near enough once the rest weighs this part of its node.
 STEP, NEAR_ENOUGH = 12, 0.0005
 
-_NODES = "node long, leaves long, first_leaf long"
-
 
 def document_size(text: str) -> Column:
     """UTF-8 bytes of the text and 16 more for its record."""
@@ -57,6 +57,7 @@ def with_shards(docs: DataFrame, id_column: str, text_column: str, dimensions: l
         document_size(text_column).alias("size"),
         text_crc32(text_column).alias("text_crc32"),
         F.array(*[_number(docs, d) for d in dimensions]).alias("place"),
+        F.lit(1).cast("long").alias("node"),
     )
     points = stored(points, "points")
     finite = [F.when(F.col("place")[i] > float("-inf"), F.col("place")[i]) for i in range(len(dimensions))]
@@ -68,7 +69,7 @@ def with_shards(docs: DataFrame, id_column: str, text_column: str, dimensions: l
         share = (finite[i] - low) / (high - low) if low is not None and high > low else F.lit(0.0)
         scaled.append(F.coalesce(F.floor(share * ((1 << PLACE) - 1)), F.lit(0)).cast("long"))
     order = F.shiftleft(F.shiftright("text_crc32", 32 - TEXT), ID) + F.pmod(F.xxhash64("id"), F.lit(1 << ID))
-    placed = points.select("id", "size", "text_crc32", F.array(*scaled).alias("place"), order.alias("tie"), F.lit(1).cast("long").alias("node"))
+    placed = points.select("id", "size", "text_crc32", F.array(*scaled).alias("place"), order.alias("tie"), "node")
 
     nodes = [(1, shards, 0)]
     leaves = []
@@ -77,29 +78,43 @@ def with_shards(docs: DataFrame, id_column: str, text_column: str, dimensions: l
         nodes = [n for n in nodes if n[1] > 1]
         if nodes:
             placed, nodes = _split(placed, nodes)
-    table = placed.sparkSession.createDataFrame(leaves, _NODES)
-    sharded = placed.join(table, "node").select("id", "size", "text_crc32", F.col("first_leaf").cast("int").alias("shard"))
+    shard = _looked_up("node", {n: first for n, _, first in leaves}, "long").cast("int")
+    sharded = placed.select("id", "size", "text_crc32", shard.alias("shard"))
     return _with_slots(sharded, 1 + rows // 500_000)
 
 
+def _looked_up(node: str, values: dict[int, float], kind: str) -> Column:
+    """The value of each row's node, null for a node without one. There are as many as nodes in a level."""
+    keys = np.array(sorted(values), np.int64)
+    found = np.array([values[k] for k in keys.tolist()], np.int64 if kind == "long" else float)
+
+    @F.arrow_udf(kind)
+    def look_up(nodes: pa.Array) -> pa.Array:
+        own = nodes.to_numpy(zero_copy_only=False)
+        place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+        return pa.array(found[place], mask=keys[place] != own)
+
+    return look_up(F.col(node))
+
+
 def _split(placed: DataFrame, nodes: list[tuple[int, int, int]]) -> tuple[DataFrame, list[tuple[int, int, int]]]:
     """Every document moved to a child of its node, and the children."""
-    spark = placed.sparkSession
-    table = spark.createDataFrame(nodes, _NODES)
     axes = placed.select("node", F.posexplode("place").alias("axis", "x")).groupBy("node", "axis").agg((F.max("x") - F.min("x")).alias("width"))
     widest = axes.groupBy("node").agg(F.max(F.struct("width", (-F.col("axis")).alias("axis")))["axis"].alias("axis"))
     axis = dict(widest.select("node", -F.col("axis")).collect())
-    inner = spark.createDataFrame([(n, int(axis.get(n, 0)), (leaves // 2) / leaves) for n, leaves, _ in nodes], "node long, axis int, part double")
-    keys = placed.join(inner, "node", "left").withColumn("key", F.shiftleft(F.get("place", "axis"), TEXT + ID) + F.col("tie"))
+    chosen = _looked_up("node", {n: axis.get(n, 0) for n, _, _ in nodes}, "long")
+    part = _looked_up("node", {n: (leaves // 2) / leaves for n, leaves, _ in nodes}, "double")
+    keys = placed.withColumns({"axis": chosen.cast("int"), "part": part})
+    keys = stored(keys.withColumn("key", F.shiftleft(F.get("place", "axis"), TEXT + ID) + F.col("tie")), "kd-keys")
     cuts = _weighted_medians(keys.where("axis is not null").select("node", "key", "size", "part"))
-    cut_table = spark.createDataFrame([(n, cuts.get(n, 0)) for n, _, _ in nodes], "node long, cut long")
+    cut = _looked_up("node", {n: cuts.get(n, 0) for n, _, _ in nodes}, "long")
     side = F.when(F.col("cut").isNull(), F.col("node")).otherwise(2 * F.col("node") + (F.col("key") >= F.col("cut")).cast("long"))
-    moved = keys.join(cut_table, "node", "left").select("id", "size", "text_crc32", "place", "tie", side.alias("node"))
+    moved = keys.withColumn("cut", cut).select("id", "size", "text_crc32", "place", "tie", side.alias("node"))
     children = []
     for n, leaves, first in nodes:
         left = leaves // 2
         children += [(2 * n, left, first), (2 * n + 1, leaves - left, first + left)]
-    return stored(moved, "kd-level"), children
+    return moved, children
 
 
 def _weighted_medians(keys: DataFrame) -> dict[int, int]:
