@@ -78,9 +78,11 @@ def format_duration(seconds: Column | str) -> Column:
     A null input prints the labels with no numbers, as SQL ``CONCAT`` skips nulls.
     """
     m = _c(seconds)
-    hours = F.floor(m / 3600)
-    minutes = F.floor((m % 3600) / 60)
-    secs = F.floor(m % 60)
+    # In whole microseconds, as dividing a decimal rounds its quotient up to the next hour at times.
+    micros = F.round(m * 1_000_000).cast("long")
+    hours = F.floor(micros / 3_600_000_000)
+    minutes = F.floor((micros % 3_600_000_000) / 60_000_000)
+    secs = F.floor((micros % 60_000_000) / 1_000_000)
     millis = F.round((m - F.floor(m)) * 1000).cast("long")
     return F.concat_ws(
         "",

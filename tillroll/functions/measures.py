@@ -103,6 +103,8 @@ def money(total: Column | str) -> Column:
 
 def percentage(part: Column | str, whole: Column | str) -> Column:
     """``part * 100 / whole`` rounded half up to two places; null when whole is 0 or null."""
-    p = _c(part).cast("decimal(38,6)")
-    w = _c(whole).cast("decimal(38,6)")
-    return F.when(w != 0, F.round(p * 100 / w, 2)).cast("double")
+    p = _c(part).cast("decimal(28,6)")
+    w = _c(whole).cast("decimal(28,6)")
+    # Whole hundredths by integer division: a decimal quotient would be rounded once before this.
+    hundredths = F.call_function("div", F.abs(p) * 20000 + F.abs(w), F.abs(w) * 2)
+    return F.when(w != 0, F.signum(p) * F.signum(w) * hundredths / 100)

@@ -268,16 +268,13 @@ def monthly_revenue_growth(star: Star) -> DataFrame:
     before = F.lag(F.struct("_idx", "total")).over(Window.orderBy(F.asc_nulls_last("_idx")))
     prev = F.when(before.getField("_idx") == F.col("_idx") - 1, before.getField("total"))
     joined = months.withColumn("prev", prev)
-    growth = F.when(
-        F.col("prev").isNotNull() & (F.col("prev") != 0),
-        F.round((F.col("total") - F.col("prev")).cast("decimal(38,6)") * 100 / F.col("prev").cast("decimal(38,6)"), 2),
-    )
+    growth = measures.percentage(F.col("total") - F.col("prev"), "prev")
     return joined.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
         F.col("total").cast("double").alias("total_sales"),
         F.col("prev").cast("double").alias("prev_sales"),
-        growth.cast("double").alias("growth_pct"),
+        growth.alias("growth_pct"),
     )
 
 

@@ -49,13 +49,16 @@ SOURCES = (
 
 
 def run_id_for(raw: Raw) -> str:
-    """A run id fixed by the input file paths, so a restart on the same inputs resumes the same run.
+    """A run id fixed by the input files: their paths, sizes and modification times.
 
-    Files are taken as immutable, as landed files usually are; a caller that
-    rewrites a file in place under the same name passes its own ``run_id``.
+    Executors hash the files' metadata; the driver gets one row for each source.
     """
-    files = sorted(f for attr, _ in SOURCES for f in getattr(raw, attr).inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    prints = []
+    for attr, _ in SOURCES:
+        files = getattr(raw, attr).select(file.alias("file")).distinct()
+        prints.append(tuple(files.agg(F.count(F.lit(1)), F.sum(F.col("file").cast("decimal(38,0)"))).first()))
+    return hashlib.sha256(repr(prints).encode()).hexdigest()[:16]
 
 
 @dataclass
@@ -78,9 +81,9 @@ def build_warehouse(
     """Builds and checks the star; publishes it only when every key holds. Returns per-table counts.
 
     Up to ``parallel_tables`` tables are written at once (Spark runs the jobs
-    side by side). Each finished table is recorded under ``run_id`` (by
-    default fixed by the input files); a run started again with the same id
-    skips them. ``after_table`` is called with each table name once it is
+    side by side). Each finished table is recorded under a run id fixed by the
+    input files, for ``resume_warehouse_load``; a build itself starts afresh,
+    unless it is given the ``run_id`` of a run to go on with. ``after_table`` is called with each table name once it is
     recorded; if it raises, tables not yet started are abandoned.
     ``bad_values="null"`` types a value that does not fit as null instead of
     failing the build.
@@ -90,15 +93,15 @@ def build_warehouse(
 
 
 def resume_warehouse_load(spark: SparkSession, source_dir: str, warehouse_dir: str, run_id: str | None = None) -> DataFrame:
-    """Finishes a stopped build of the same inputs (or runs a fresh one); same output as ``build_warehouse``."""
-    return build_warehouse(spark, source_dir, warehouse_dir, run_id)
+    """Finishes a stopped build of the same, unchanged files (or runs a fresh one); same output as ``build_warehouse``."""
+    return build_warehouse(spark, source_dir, warehouse_dir, run_id or run_id_for(Raw.read(spark, source_dir)))
 
 
 def _build(spark, source_dir, warehouse_dir, run_id, after_table, parallel_tables=3, bad_values="fail") -> BuildResult:
     raw = Raw.read(spark, source_dir)
-    run_id = run_id or run_id_for(raw)
     star = Star.of(Cleaned.of(raw, bad_values), bad_values)
-    done = dict(tables.finished_tables(spark, warehouse_dir, run_id))
+    done = dict(tables.finished_tables(spark, warehouse_dir, run_id)) if run_id else {}
+    run_id = run_id or run_id_for(raw)
 
     def write_one(attr: str, name: str) -> tuple[str, int, int]:
         version = tables.write_version(getattr(star, attr), warehouse_dir, name)
@@ -224,17 +227,11 @@ def latest_per_key(df: DataFrame, key: str, order: str = "index") -> DataFrame:
 
 
 def merge_by_key(existing: DataFrame | None, incoming: DataFrame, key: str, order: str = "index") -> DataFrame:
-    """Upsert: the newest incoming row per key replaces the existing row; new keys are added.
+    """Upsert: of all existing and incoming rows of a key, the one with the largest ``order`` stays.
 
-    Merging the same input again gives the same table.
+    So neither merging an input again nor merging an older one later changes the table.
     """
-    fresh = latest_per_key(incoming, key, order)
-    columns = [key] + [c for c in fresh.columns if c != key]
-    fresh = fresh.select(*columns)
-    if existing is None:
-        return fresh
-    kept = existing.select(*columns).join(fresh.select(key), key, "left_anti")
-    return kept.unionByName(fresh)
+    return latest_per_key(incoming if existing is None else existing.unionByName(incoming), key, order)
 
 
 def upsert_dimension(spark: SparkSession, incoming: DataFrame, key: str, warehouse_dir: str, table: str) -> DataFrame:

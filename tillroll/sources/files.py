@@ -7,7 +7,6 @@ upstream addition never breaks a load.
 
 from __future__ import annotations
 
-import functools
 import os
 from urllib.parse import urlparse
 
@@ -24,24 +23,16 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-@functools.lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema stored in the Parquet footers at ``path``, read once per session and path."""
-    return spark.read.parquet(path).schema
-
-
 def read_parquet(spark: SparkSession, path: str, schema: StructType, keep_extra: bool = True) -> DataFrame:
     """Reads Parquet with ``schema`` for the declared columns.
 
     With ``keep_extra`` any columns the files carry beyond ``schema`` are
-    appended with their stored types. The stored schema is read from the
-    footers once per session and path; a column added to the source later is
-    picked up by a new session.
+    appended with their stored types.
     """
     full = schema
     if keep_extra:
         known = {f.name for f in schema.fields}
-        extra = [f for f in _stored_schema(spark, path).fields if f.name not in known]
+        extra = [f for f in spark.read.parquet(path).schema.fields if f.name not in known]
         if extra:
             full = StructType(list(schema.fields) + extra)
     return spark.read.schema(full).parquet(path)
@@ -69,20 +60,19 @@ def read_csv(
     multi_line: bool = False,
     missing_tokens_to_null: bool = True,
 ) -> DataFrame:
-    """CSV with a header line, every declared column typed by ``schema``.
+    """CSV with a header line: columns are found by name, in any order.
+
+    Declared columns are typed by ``schema``, null where a cell doesn't fit or
+    the file lacks the column; columns beyond it follow as text.
 
     Cells holding a missing-value token (``NA``, ``N/A``, ``NULL``, ``NaN`` ...)
     become null, as a pandas-style reader would treat them. ``multi_line`` allows
     quoted newlines, at the price of one task per file.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(path)
-    )
+    text = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line).csv(path)
+    extra = [c for c in text.columns if c not in schema.names]
+    typed = [(F.col(f"`{f.name}`") if f.name in text.columns else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    df = text.select(*typed, *[F.col(f"`{c}`") for c in extra])
     return _tokens_to_null(df, schema) if missing_tokens_to_null else df
 
 
