@@ -135,7 +135,7 @@ def test_product_forecast_matches_least_squares(spark, star):
             series.setdefault(code, np.zeros(12))[t - (last - 11)] += q
         else:
             series.setdefault(code, np.zeros(12))
-    got = {r["product_code"]: r for r in models.product_demand_forecast(star).collect()}
+    got = {r["product_code"]: r for r in models.product_demand_forecast(star, window_months=12).collect()}
     assert set(got) == set(series)
     x = np.arange(12, dtype=float)
     for code, y in series.items():

@@ -32,37 +32,42 @@ def _raw(spark: SparkSession, source_dir: str) -> Raw:
     return Raw.read(spark, source_dir)
 
 
+def _written(spark: SparkSession, source_dir: str, df: DataFrame, table: str) -> DataFrame:
+    """Replaces a table of the source's warehouse folder with ``df``; returns what was written."""
+    return tables.replace_table(spark, df, warehouse_dir_for(spark, source_dir), table)
+
+
 # ------------------------------------------------------------------ loads
 
 
 def load_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw order lines as the fact table: name columns dropped, every row kept."""
-    return load.clean_orders(read_source(spark, source_dir, "orders_table"))
+    return _written(spark, source_dir, load.clean_orders(read_source(spark, source_dir, "orders_table")), "clean_orders")
 
 
 def load_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned legacy users."""
-    return load.clean_users(read_source(spark, source_dir, "legacy_users"))
+    return _written(spark, source_dir, load.clean_users(read_source(spark, source_dir, "legacy_users")), "clean_users")
 
 
 def load_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned card records."""
-    return load.clean_cards(read_source(spark, source_dir, "card_details"))
+    return _written(spark, source_dir, load.clean_cards(read_source(spark, source_dir, "card_details")), "clean_cards")
 
 
 def load_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned store records."""
-    return load.clean_stores(read_source(spark, source_dir, "store_details"))
+    return _written(spark, source_dir, load.clean_stores(read_source(spark, source_dir, "store_details")), "clean_stores")
 
 
 def load_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned products with weights in kilograms."""
-    return load.clean_products(read_source(spark, source_dir, "products"))
+    return _written(spark, source_dir, load.clean_products(read_source(spark, source_dir, "products")), "clean_products")
 
 
 def load_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned sale-time records."""
-    return load.clean_date_times(read_source(spark, source_dir, "date_times"))
+    return _written(spark, source_dir, load.clean_date_times(read_source(spark, source_dir, "date_times")), "clean_date_times")
 
 
 # ---------------------------------------------------------------- conform
@@ -70,32 +75,32 @@ def load_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conform_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed fact table."""
-    return conform.conform_orders(load_orders(spark, source_dir))
+    return _written(spark, source_dir, conform.conform_orders(load_orders(spark, source_dir)), "typed_orders")
 
 
 def conform_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed users dimension."""
-    return conform.conform_users(load_users(spark, source_dir))
+    return _written(spark, source_dir, conform.conform_users(load_users(spark, source_dir)), "typed_users")
 
 
 def conform_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed cards dimension."""
-    return conform.conform_cards(load_cards(spark, source_dir))
+    return _written(spark, source_dir, conform.conform_cards(load_cards(spark, source_dir)), "typed_cards")
 
 
 def conform_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed stores dimension."""
-    return conform.conform_stores(load_stores(spark, source_dir))
+    return _written(spark, source_dir, conform.conform_stores(load_stores(spark, source_dir)), "typed_stores")
 
 
 def conform_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed products dimension."""
-    return conform.conform_products(load_products(spark, source_dir))
+    return _written(spark, source_dir, conform.conform_products(load_products(spark, source_dir)), "typed_products")
 
 
 def conform_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed sale-times dimension."""
-    return conform.conform_date_times(load_date_times(spark, source_dir))
+    return _written(spark, source_dir, conform.conform_date_times(load_date_times(spark, source_dir)), "typed_date_times")
 
 
 # ---------------------------------------------------------------- reports
@@ -267,6 +272,16 @@ def removed_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.removed_product_sales(_star(spark, source_dir))
 
 
+def store_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per store and sale year with its change."""
+    return analytics.store_revenue_trend(_star(spark, source_dir))
+
+
+def card_reuse_by_buyer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers with several cards and cards with several buyers, per country."""
+    return analytics.card_reuse_by_buyer(_star(spark, source_dir))
+
+
 def store_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, units and revenue for every store row; stores without sales show zeros."""
     return analytics.store_sales_summary(_star(spark, source_dir))
@@ -400,14 +415,16 @@ def run_all_reports(
 
 def delete_where(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed fact without bulk lines (more than 100 units); lines with no quantity stay."""
-    return warehouse.delete_where(_star(spark, source_dir).orders, F.col("product_quantity") > 100)
+    rest = warehouse.delete_where(_star(spark, source_dir).orders, F.col("product_quantity") > 100)
+    return _written(spark, source_dir, rest, "typed_orders")
 
 
 def update_where(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed stores with continent names repaired where they arrive upper-cased or padded."""
     continent = F.col("continent")
     repaired = F.initcap(F.lower(F.trim(continent)))
-    return warehouse.update_where(_star(spark, source_dir).stores, "continent", repaired, continent != repaired)
+    stores = warehouse.update_where(_star(spark, source_dir).stores, "continent", repaired, continent != repaired)
+    return _written(spark, source_dir, stores, "typed_stores")
 
 
 def upsert_users(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -557,3 +557,42 @@ ANALYTICS = {
     "store_type_mix_by_country": store_type_mix_by_country,
     "basket_size_by_channel": basket_size_by_channel,
 }
+
+
+def store_revenue_trend(star: Star) -> DataFrame:
+    """Revenue per store and sale year, and its change from the store's previous year with sales."""
+    years = sale_calendar(star).select("date_uuid", F.col("year_num").cast("int").alias("year")).filter(F.col("year").isNotNull())
+    per_year = (
+        star.orders.join(star.products.select("product_code", "product_price"), "product_code")
+        .join(star.stores.select("store_code"), "store_code")
+        .join(years, "date_uuid")
+        .groupBy("store_code", "year")
+        .agg(F.round(F.sum(measures.line_revenue("product_quantity", "product_price")), 2).alias("total"))
+    )
+    before = Window.partitionBy("store_code").orderBy("year")
+    return (
+        per_year.withColumn("prev_year", F.lag("year").over(before))
+        .withColumn("prev", F.lag("total").over(before))
+        .select(
+            "store_code",
+            "year",
+            F.col("total").cast("double").alias("total_sales"),
+            "prev_year",
+            F.col("prev").cast("double").alias("prev_sales"),
+            (F.col("total") - F.col("prev")).cast("double").alias("change"),
+        )
+    )
+
+
+def card_reuse_by_buyer(star: Star) -> DataFrame:
+    """Per buyer country: buyers who paid with several cards, and cards that several buyers used."""
+    users = star.users.select("user_uuid", "country_code").filter(F.col("user_uuid").isNotNull()).distinct()
+    pairs = star.orders.select("user_uuid", "card_number").dropna().distinct().join(users, "user_uuid", "left_semi")
+    buyers = pairs.groupBy("user_uuid").agg((F.count(F.lit(1)) > 1).alias("several"))
+    shared = pairs.groupBy("card_number").agg(F.count(F.lit(1)).alias("buyers")).filter("buyers > 1").select("card_number")
+    multi = buyers.join(users, "user_uuid").groupBy("country_code").agg(F.count_if("several").alias("multi_card_buyers"))
+    used = pairs.join(shared, "card_number").join(users, "user_uuid").select("country_code", "card_number").distinct()
+    cards = used.groupBy("country_code").agg(F.count(F.lit(1)).alias("shared_cards")).withColumnRenamed("country_code", "_country")
+    return multi.join(cards, F.col("country_code").eqNullSafe(F.col("_country")), "left").select(
+        "country_code", "multi_card_buyers", F.coalesce("shared_cards", F.lit(0)).alias("shared_cards")
+    )

@@ -120,13 +120,13 @@ def monthly_revenue_forecast(star: Star, horizon: int = 12) -> DataFrame:
     )
 
 
-def product_demand_forecast(star: Star, window_months: int = 12) -> DataFrame:
+def product_demand_forecast(star: Star, window_months: int | None = None) -> DataFrame:
     """Units per product forecast for the month after the last month with sales.
 
-    A least-squares line through each product's monthly units over the last
-    ``window_months`` months (months without sales count as zero), extended
-    one month and floored at zero. The zero months enter the sums in closed
-    form, so no product-by-month grid is ever built.
+    A least-squares line through each product's monthly units since its first
+    sale (months without sales count as zero), extended one month and floored at
+    zero; ``window_months`` looks at that many last months instead. The zero
+    months enter the sums in closed form, so no product-by-month grid is built.
     """
     per_date = lines_per_date_uuid(star, "product_code", priced=False).select("date_uuid", "product_code", "units")
     cal = sale_calendar(star).select("date_uuid", "year_num", "month_num")
@@ -138,24 +138,30 @@ def product_demand_forecast(star: Star, window_months: int = 12) -> DataFrame:
     )
     monthly = cut_lineage(monthly)
     last_t = monthly.agg(F.max("t")).scalar()
-    n = float(window_months)
-    sx, sxx = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
-    x = F.col("t") - (last_t - window_months + 1)
+    start = F.lit(None).cast("long") if window_months is None else last_t - window_months + 1
+    inside = F.coalesce(F.col("t") >= F.col("start"), F.lit(True))
     sums = (
-        monthly.withColumn("last_t", last_t)
-        .groupBy("product_code", "last_t")
+        monthly.withColumns({"last_t": last_t, "start": start})
+        .groupBy("product_code", "last_t", "start")
         .agg(
-            F.sum(F.when(x >= 0, F.col("units")).otherwise(0)).alias("sy"),
-            F.sum(F.when(x >= 0, x * F.col("units")).otherwise(0)).alias("sxy"),
+            F.min("t").alias("first_t"),
+            F.sum(F.when(inside, F.col("units")).otherwise(0)).alias("sy"),
+            F.sum(F.when(inside, F.col("t") * F.col("units")).otherwise(0)).alias("sty"),
         )
+        .withColumn("first_t", F.coalesce("start", "first_t"))
+        .withColumn("n", (F.col("last_t") - F.col("first_t") + 1).cast("double"))
+        .withColumn("sxy", F.col("sty") - F.col("first_t") * F.col("sy"))
     )
-    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
-    intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
+    n = F.col("n")
+    sx, sxx = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
+    # One month alone has no trend.
+    slope = F.when(n > 1, (n * F.col("sxy") - sx * F.col("sy")) / (n * sxx - sx * sx)).otherwise(0.0)
+    intercept = (F.col("sy") - slope * sx) / n
     target = F.col("last_t") + 1
     return sums.select(
         "product_code",
         F.floor(target / 12).cast("int").alias("year"),
         (target % 12 + 1).cast("int").alias("month"),
         F.col("sy").cast("long").alias("window_units"),
-        F.round(F.greatest(intercept + slope * F.lit(n), F.lit(0.0)), 2).alias("forecast_units"),
+        F.round(F.greatest(intercept + slope * n, F.lit(0.0)), 2).alias("forecast_units"),
     )
