@@ -77,7 +77,7 @@ def with_shards(docs: DataFrame, id_column: str, text_column: str, dimensions: l
         leaves += [n for n in nodes if n[1] == 1]
         nodes = [n for n in nodes if n[1] > 1]
         if nodes:
-            placed, nodes = _split(placed, nodes)
+            placed, nodes = _split(placed, nodes, len(dimensions))
     shard = _looked_up("node", {n: first for n, _, first in leaves}, "long").cast("int")
     sharded = placed.select("id", "size", "text_crc32", shard.alias("shard"))
     return _with_slots(sharded, 1 + rows // 500_000)
@@ -97,11 +97,11 @@ def _looked_up(node: str, values: dict[int, float], kind: str) -> Column:
     return look_up(F.col(node))
 
 
-def _split(placed: DataFrame, nodes: list[tuple[int, int, int]]) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+def _split(placed: DataFrame, nodes: list[tuple[int, int, int]], dimensions: int) -> tuple[DataFrame, list[tuple[int, int, int]]]:
     """Every document moved to a child of its node, and the children."""
-    axes = placed.select("node", F.posexplode("place").alias("axis", "x")).groupBy("node", "axis").agg((F.max("x") - F.min("x")).alias("width"))
-    widest = axes.groupBy("node").agg(F.max(F.struct("width", (-F.col("axis")).alias("axis")))["axis"].alias("axis"))
-    axis = dict(widest.select("node", -F.col("axis")).collect())
+    place = [F.get("place", F.lit(i)) for i in range(dimensions)]
+    widths = placed.groupBy("node").agg(*[F.max(x) - F.min(x) for x in place]).collect()
+    axis = {r["node"]: int(np.argmax(r[1:])) for r in widths}
     chosen = _looked_up("node", {n: axis.get(n, 0) for n, _, _ in nodes}, "long")
     part = _looked_up("node", {n: (leaves // 2) / leaves for n, leaves, _ in nodes}, "double")
     keys = placed.withColumns({"axis": chosen.cast("int"), "part": part})
