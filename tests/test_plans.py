@@ -53,6 +53,14 @@ def test_catalogue_joins_broadcast_and_aggregates_are_partial(spark, small_dir):
     assert "partial_sum" in text
 
 
+@pytest.mark.parametrize("name", [
+    "customer_lifetime_value", "new_buyers_by_month", "repeat_buyers_by_year", "join_to_first_purchase", "sales_by_age_band",
+    "revenue_by_country_month", "expired_card_sales", "removed_product_sales",
+])
+def test_sale_times_join_before_the_first_grouping(spark, small_dir, name):
+    assert "keys=[date_uuid" not in plan_text(getattr(jobs, name)(spark, small_dir))
+
+
 def test_top_k_is_a_bounded_sort(spark, small_dir):
     assert "TakeOrderedAndProject" in plan_text(jobs.sales_by_month(spark, small_dir))
 

@@ -18,8 +18,8 @@ from tillroll.plans import analytics, approx, checks, conform, load, lookups, mo
 from tillroll.plans.star import Raw, Star
 from tillroll.session import checkpoint_root, scratch_dir
 from tillroll.sources import tables
-from tillroll.sources.files import read_source, table_path
-from tillroll.sources.schemas import RAW_SCHEMAS
+from tillroll.sources.files import read_csv_files, read_json_files, read_source, table_path
+from tillroll.sources.schemas import DATE_TIMES, PRODUCTS, RAW_SCHEMAS
 from tillroll.streaming import jobs as streams
 from tillroll.streaming.sources import exact_glob, read_stream, run_to_end
 
@@ -70,6 +70,16 @@ def load_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return _written(spark, source_dir, load.clean_date_times(read_source(spark, source_dir, "date_times")), "clean_date_times")
 
 
+def load_product_files(spark: SparkSession, files: str) -> DataFrame:
+    """Cleaned products from a folder of CSV files, which may order their columns differently."""
+    return _written(spark, files, load.clean_products(read_csv_files(spark, files, PRODUCTS, multi_line=True)), "clean_products")
+
+
+def load_date_time_files(spark: SparkSession, files: str) -> DataFrame:
+    """Cleaned sale-time records from a folder of JSON files, of records or of columns."""
+    return _written(spark, files, load.clean_date_times(read_json_files(spark, files, DATE_TIMES)), "clean_date_times")
+
+
 # ---------------------------------------------------------------- conform
 
 
@@ -413,6 +423,16 @@ def run_all_reports(
     return warehouse.run_all_reports(spark, star, target)
 
 
+def build_sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes every order line with its buyer, card, store, product and sale time as one wide table."""
+    return _written(spark, source_dir, analytics.sales_mart(_star(spark, source_dir)), "sales_mart")
+
+
+def repair_and_publish_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Sets aside the rows that break a key and publishes the rest of the star; returns row counts per table."""
+    return warehouse.publish_repaired(spark, _star(spark, source_dir), warehouse_dir or warehouse_dir_for(spark, source_dir))
+
+
 def delete_where(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed fact without bulk lines (more than 100 units); lines with no quantity stay."""
     rest = warehouse.delete_where(_star(spark, source_dir).orders, F.col("product_quantity") > 100)

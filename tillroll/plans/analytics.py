@@ -7,10 +7,12 @@ revenue summed exactly in decimals and rounded half up to cents at the end.
 Plan shape. Products and stores are catalogues whose size is bounded by the
 business, not by sales, so Spark's size estimate broadcasts them
 (``spark.sql.autoBroadcastJoinThreshold`` is the check; past it the join falls
-back to sort-merge). Sale times, users and cards grow with the fact, so the
-fact is first aggregated down to the grain those joins need (one row per
-``date_uuid``, per buyer or per card and buyer) with partial aggregation, and
-the aggregate's hash partitioning on the join key is reused by the join.
+back to sort-merge). Sale times, users and cards grow with the fact. Where a
+report needs nothing finer, the fact is first aggregated to one row per
+``date_uuid`` or per card and buyer, and the join reuses the aggregate's hash
+partitioning. Nearly every line has a sale time of its own, so reports by
+buyer, product or country join the lines to their sale times as they are and
+group once, by the key they report.
 """
 
 from __future__ import annotations
@@ -62,6 +64,20 @@ def lines_per_date_uuid(star: Star, *keys: str, priced: bool = True) -> DataFram
     )
 
 
+def timed_lines(star: Star, *keys: str, priced: bool = True, lines: DataFrame | None = None) -> DataFrame:
+    """Fact rows with their ``keys`` and sale calendar; ``sales`` is 1, and they have units and revenue.
+
+    ``lines`` are fact rows, with ``revenue`` where ``priced``; by default all.
+    """
+    if lines is None:
+        lines = priced_lines(star) if priced else star.orders
+    revenue = F.col("revenue") if priced else F.lit(None).cast(SUM_TYPE)
+    rows = lines.select(
+        "date_uuid", *keys, F.lit(1).cast("long").alias("sales"), F.col("product_quantity").alias("units"), revenue.alias("revenue")
+    )
+    return rows.join(sale_calendar(star), "date_uuid")
+
+
 def _totals(sales: str = "sales", units: str = "units", revenue: str = "revenue") -> list[Column]:
     return [
         F.sum(sales).cast("long").alias("sales"),
@@ -70,6 +86,25 @@ def _totals(sales: str = "sales", units: str = "units", revenue: str = "revenue"
     ]
 
 
+def sales_mart(star: Star) -> DataFrame:
+    """Every fact row with its buyer, card, store, product and sale time; what finds no match is null.
+
+    A key that several rows of a dimension hold gives one row for each.
+    """
+    users = star.users.select("user_uuid", F.col("country_code").alias("user_country"))
+    cards = star.cards.select("card_number", "card_provider")
+    stores = star.stores.select("store_code", "store_type", F.col("country_code").alias("store_country"))
+    products = star.products.select("product_code", "category", "product_price")
+    rows = star.orders.join(stores, "store_code", "left").join(products, "product_code", "left")
+    rows = rows.join(sale_calendar(star).select("date_uuid", "sale_at"), "date_uuid", "left")
+    rows = rows.join(users, "user_uuid", "left").join(cards, "card_number", "left")
+    return rows.select(
+        "index", "sale_at", "user_uuid", "user_country", "card_number", "card_provider", "store_code", "store_type",
+        "store_country", "product_code", "category", "product_quantity", "product_price",
+        measures.money(measures.line_revenue(F.col("product_quantity"), F.col("product_price"))).alias("revenue"),
+    )
+
+
 # ------------------------------------------------------------ by product
 
 
@@ -149,15 +184,11 @@ def top_products_by_revenue(star: Star, k: int = 10) -> DataFrame:
 def removed_product_sales(star: Star) -> DataFrame:
     """Sales of products flagged as no longer available, with the last sale date."""
     removed = star.products.filter(F.col("still_available") == F.lit(False)).select("product_code", "product_price")
-    lines = (
-        star.orders.join(removed, "product_code")
-        .withColumn("revenue", measures.line_revenue(F.col("product_quantity"), F.col("product_price")))
-        .groupBy("date_uuid", "product_code")
-        .agg(F.count(F.lit(1)).alias("sales"), F.sum("product_quantity").alias("units"), F.sum("revenue").alias("revenue"))
+    lines = star.orders.join(removed, "product_code").withColumn(
+        "revenue", measures.line_revenue(F.col("product_quantity"), F.col("product_price"))
     )
-    cal = sale_calendar(star).select("date_uuid", "sale_date")
     return (
-        lines.join(cal, "date_uuid")
+        timed_lines(star, "product_code", lines=lines)
         .groupBy("product_code")
         .agg(*_totals(), F.max("sale_date").alias("last_sale_date"))
         .select("product_code", "sales", "units", measures.money("revenue").alias("total_sales"), "last_sale_date")
@@ -314,15 +345,8 @@ def sales_by_hour_of_day(star: Star) -> DataFrame:
 def revenue_by_country_month(star: Star) -> DataFrame:
     """Revenue and units per store country and calendar month; a null country is a group."""
     stores = star.stores.select("store_code", "country_code")
-    per_date = (
-        priced_lines(star)
-        .join(stores, "store_code")
-        .groupBy("date_uuid", "country_code")
-        .agg(F.count(F.lit(1)).alias("sales"), F.sum("product_quantity").alias("units"), F.sum("revenue").alias("revenue"))
-    )
-    cal = sale_calendar(star).select("date_uuid", "year_num", "month_num")
     return (
-        per_date.join(cal, "date_uuid")
+        timed_lines(star, "country_code", lines=priced_lines(star).join(stores, "store_code"))
         .groupBy("country_code", F.col("year_num").alias("year"), F.col("month_num").alias("month"))
         .agg(*_totals())
         .select(
@@ -339,15 +363,9 @@ def revenue_by_country_month(star: Star) -> DataFrame:
 # ------------------------------------------------------------ by buyer
 
 
-def _buyer_dates(star: Star, priced: bool) -> DataFrame:
-    """Per (buyer, sale id): sales, units, revenue joined to the sale calendar."""
-    per = lines_per_date_uuid(star, "user_uuid", priced=priced)
-    return per.join(sale_calendar(star), "date_uuid")
-
-
 def new_buyers_by_month(star: Star) -> DataFrame:
     """Buyers whose first purchase falls in each calendar month."""
-    rows = _buyer_dates(star, priced=False).filter(
+    rows = timed_lines(star, "user_uuid", priced=False).filter(
         F.col("user_uuid").isNotNull() & F.col("year_num").isNotNull() & F.col("month_num").isNotNull()
     )
     first = rows.groupBy("user_uuid").agg(F.min(F.struct("year_num", "month_num")).alias("first"))
@@ -360,7 +378,7 @@ def new_buyers_by_month(star: Star) -> DataFrame:
 
 def repeat_buyers_by_year(star: Star) -> DataFrame:
     """Per year: distinct buyers, buyers with two or more fact rows, and their share."""
-    rows = _buyer_dates(star, priced=False).filter(F.col("user_uuid").isNotNull())
+    rows = timed_lines(star, "user_uuid", priced=False).filter(F.col("user_uuid").isNotNull())
     per_buyer = rows.groupBy("year_num", "user_uuid").agg(F.sum("sales").alias("n"))
     per_year = per_buyer.groupBy(F.col("year_num").alias("year")).agg(
         F.count(F.lit(1)).alias("buyers"), F.count(F.when(F.col("n") >= 2, 1)).alias("repeat_buyers")
@@ -375,7 +393,7 @@ def repeat_buyers_by_year(star: Star) -> DataFrame:
 
 def join_to_first_purchase(star: Star) -> DataFrame:
     """Average days from joining to first purchase, per buyer country."""
-    rows = _buyer_dates(star, priced=False).filter(F.col("user_uuid").isNotNull())
+    rows = timed_lines(star, "user_uuid", priced=False).filter(F.col("user_uuid").isNotNull())
     first = rows.groupBy("user_uuid").agg(F.min("sale_date").alias("first_date"))
     users = star.users.select("user_uuid", "country_code", "join_date")
     days = F.datediff("first_date", "join_date")
@@ -389,7 +407,7 @@ def join_to_first_purchase(star: Star) -> DataFrame:
 
 def customer_lifetime_value(star: Star) -> DataFrame:
     """Per buyer: purchases, units, revenue and first and last purchase instants."""
-    rows = _buyer_dates(star, priced=True).filter(F.col("user_uuid").isNotNull())
+    rows = timed_lines(star, "user_uuid").filter(F.col("user_uuid").isNotNull())
     per_buyer = rows.groupBy("user_uuid").agg(
         *_totals(), F.min("sale_at").alias("first_sale"), F.max("sale_at").alias("last_sale")
     )
@@ -427,7 +445,7 @@ def whole_years(start: Column, end: Column) -> Column:
 
 def sales_by_age_band(star: Star) -> DataFrame:
     """Sales and revenue by the buyer's age band on the sale date."""
-    rows = _buyer_dates(star, priced=True)
+    rows = timed_lines(star, "user_uuid")
     users = star.users.select("user_uuid", "date_of_birth")
     joined = rows.join(users, "user_uuid")
     band = age_band(whole_years(F.col("date_of_birth"), F.col("sale_date")))
@@ -479,14 +497,8 @@ def expiry_end(expiry: Column | str) -> Column:
 
 def expired_card_sales(star: Star) -> DataFrame:
     """Sales paid with a card whose expiry month had ended before the sale date, per sale year."""
-    per = (
-        priced_lines(star)
-        .groupBy("date_uuid", "card_number")
-        .agg(F.count(F.lit(1)).alias("sales"), F.sum("revenue").alias("revenue"))
-    )
     cards = star.cards.select("card_number", expiry_end("expiry_date").alias("expires"))
-    cal = sale_calendar(star).select("date_uuid", "sale_date")
-    joined = per.join(cards, "card_number").join(cal, "date_uuid").filter(F.col("sale_date") > F.col("expires"))
+    joined = timed_lines(star, "card_number").join(cards, "card_number").filter(F.col("sale_date") > F.col("expires"))
     return joined.groupBy(F.year("sale_date").alias("year")).agg(
         F.sum("sales").cast("long").alias("sales"), _money_sum().alias("revenue")
     ).select(F.col("year").cast("int"), "sales", measures.money("revenue").alias("total_sales"))

@@ -320,7 +320,39 @@ FROM baskets GROUP BY location
 """)
 
 # Query name -> SQL stating its result, for the analytics in this package.
+SALES_MART = _q(f"""
+SELECT f."index", d.sale_at, f.user_uuid, u.country_code AS user_country, f.card_number, c.card_provider, f.store_code,
+       s.store_type, s.country_code AS store_country, f.product_code, p.category, f.product_quantity, p.product_price,
+       {_money('f.product_quantity * CAST(p.product_price AS DECIMAL(12, 2))')} AS revenue
+FROM fact f
+LEFT JOIN dates_t d ON f.date_uuid = d.date_uuid
+LEFT JOIN users_t u ON f.user_uuid = u.user_uuid
+LEFT JOIN cards_t c ON f.card_number = c.card_number
+LEFT JOIN stores_t s ON f.store_code = s.store_code
+LEFT JOIN products_t p ON f.product_code = p.product_code
+""")
+
+REPAIRED_TABLES = _q("""
+, counts AS (
+    SELECT 'orders_table' AS table_name, count(*) AS loaded_rows, count(*) FILTER (
+        (date_uuid IS NULL OR date_uuid IN (SELECT date_uuid FROM dates_t WHERE date_uuid IS NOT NULL))
+        AND (user_uuid IS NULL OR user_uuid IN (SELECT user_uuid FROM users_t WHERE user_uuid IS NOT NULL))
+        AND (card_number IS NULL OR card_number IN (SELECT card_number FROM cards_t WHERE card_number IS NOT NULL))
+        AND (store_code IS NULL OR store_code IN (SELECT store_code FROM stores_t WHERE store_code IS NOT NULL))
+        AND (product_code IS NULL OR product_code IN (SELECT product_code FROM products_t WHERE product_code IS NOT NULL))
+    ) AS published_rows FROM fact
+    UNION ALL SELECT 'dim_users', count(*), count(DISTINCT user_uuid) FROM users_t
+    UNION ALL SELECT 'dim_card_details', count(*), count(DISTINCT card_number) FROM cards_t
+    UNION ALL SELECT 'dim_store_details', count(*), count(DISTINCT store_code) FROM stores_t
+    UNION ALL SELECT 'dim_products', count(*), count(DISTINCT product_code) FROM products_t
+    UNION ALL SELECT 'dim_date_times', count(*), count(DISTINCT date_uuid) FROM dates_t
+)
+SELECT table_name, loaded_rows, published_rows, loaded_rows - published_rows AS set_aside_rows FROM counts
+""")
+
 ANALYTICS_SQL = {
+    "build_sales_mart": SALES_MART,
+    "repair_and_publish_warehouse": REPAIRED_TABLES,
     "price_band_sales": PRICE_BAND_SALES,
     "revenue_by_category": REVENUE_BY_CATEGORY,
     "revenue_by_weight_class": REVENUE_BY_WEIGHT_CLASS,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import load
 from tillroll.plans.star import Raw, Star
+from tillroll.session import stored
 
 # Primary key of each typed dimension.
 PRIMARY_KEYS = {
@@ -72,12 +73,12 @@ def check_foreign_keys(star: Star) -> DataFrame:
     )
 
 
-def fact_rows_with_dangling_keys(star: Star) -> DataFrame:
-    """Fact rows with at least one non-null foreign key that finds no parent; each row once.
+def with_dangling_key(star: Star) -> DataFrame:
+    """The fact with ``dangling``: the first column whose non-null key finds no parent, null where all do.
 
-    The dangling values of each key are found first (usually few); the fact is
-    then marked by left joins against those small sets, which adaptive
-    execution turns into broadcasts once their real size is known.
+    The dangling values of each key are found and stored first, so their real
+    size is known: the fact is then marked by left joins that broadcast small
+    sets, in one pass, and shuffle only for large ones.
     """
     tables = star.by_name()
     flagged = star.orders
@@ -85,9 +86,15 @@ def fact_rows_with_dangling_keys(star: Star) -> DataFrame:
         bad = foreign_key_violations(star.orders, column, tables[dim], key).select(
             F.col("key_value").alias(f"_bad_{column}"), F.lit(True).alias(f"_is_bad_{column}")
         )
+        bad = stored(bad, f"dangling-{column}")
         flagged = flagged.join(bad, F.col(column).cast("string") == F.col(f"_bad_{column}"), "left")
-    dangling = reduce(lambda a, b: a | b, [F.coalesce(F.col(f"_is_bad_{c}"), F.lit(False)) for c in FOREIGN_KEYS])
-    return flagged.filter(dangling).select(*star.orders.columns)
+    dangling = F.coalesce(*[F.when(F.col(f"_is_bad_{c}"), F.lit(c)) for c in FOREIGN_KEYS])
+    return flagged.select(*star.orders.columns, dangling.alias("dangling"))
+
+
+def fact_rows_with_dangling_keys(star: Star) -> DataFrame:
+    """Fact rows with at least one non-null foreign key that finds no parent; each row once."""
+    return with_dangling_key(star).filter(F.col("dangling").isNotNull()).drop("dangling")
 
 
 def rejected_rows(raw: Raw) -> DataFrame:

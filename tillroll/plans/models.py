@@ -15,7 +15,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.plans.analytics import _buyer_dates, lines_per_date_uuid, sale_calendar
+from tillroll.plans.analytics import lines_per_date_uuid, sale_calendar, timed_lines
 from tillroll.plans.star import Star
 from tillroll.session import cut_lineage
 
@@ -25,14 +25,14 @@ SEGMENT_SEED = 7
 
 
 def rfm_features(star: Star) -> DataFrame:
-    """Per buyer: days since their last purchase (as of the last sale date overall), fact rows and revenue."""
-    rows = _buyer_dates(star, priced=True).filter(F.col("user_uuid").isNotNull())
+    """Per known user who bought: days since their last purchase (as of the last of all), fact rows and revenue."""
+    rows = timed_lines(star, "user_uuid")
     per_buyer = rows.groupBy("user_uuid").agg(
         F.max("sale_date").alias("last_date"),
         F.sum("sales").cast("long").alias("frequency"),
         F.sum("revenue").alias("revenue"),
     )
-    per_buyer = cut_lineage(per_buyer)
+    per_buyer = cut_lineage(per_buyer.join(star.users.select("user_uuid"), "user_uuid", "left_semi"))
     as_of = per_buyer.agg(F.max("last_date")).scalar()
     return per_buyer.select(
         "user_uuid",
@@ -128,10 +128,8 @@ def product_demand_forecast(star: Star, window_months: int | None = None) -> Dat
     zero; ``window_months`` looks at that many last months instead. The zero
     months enter the sums in closed form, so no product-by-month grid is built.
     """
-    per_date = lines_per_date_uuid(star, "product_code", priced=False).select("date_uuid", "product_code", "units")
-    cal = sale_calendar(star).select("date_uuid", "year_num", "month_num")
     monthly = (
-        per_date.join(cal, "date_uuid")
+        timed_lines(star, "product_code", priced=False)
         .filter(F.col("year_num").isNotNull() & F.col("month_num").between(1, 12))
         .groupBy("product_code", (F.col("year_num") * 12 + F.col("month_num") - 1).alias("t"))
         .agg(F.sum("units").alias("units"))

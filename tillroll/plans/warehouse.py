@@ -25,6 +25,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from tillroll.plans import checks
 from tillroll.plans.reports import REPORTS
 from tillroll.plans.star import TYPED_NAMES, Cleaned, Raw, Star
+from tillroll.session import stored
 from tillroll.sources import tables
 
 BUILD_SCHEMA = StructType(
@@ -153,6 +154,85 @@ def _violations(star: Star) -> dict[str, int]:
     return {name: int(found.get(name, 0)) for name in TYPED_NAMES.values()}
 
 
+# ------------------------------------------------------------------ repairs
+
+
+def publish_repaired(spark: SparkSession, star: Star, warehouse_dir: str) -> DataFrame:
+    """Publishes the star without the rows that break a key; returns loaded, published and set-aside rows per table.
+
+    Of dimension rows sharing a key the one with the largest index stays. Rows set
+    aside are published beside the star in ``set_aside_rows``, as JSON with their
+    table and reason. Nothing is published unless every key of the new version holds.
+    """
+    kept: dict[str, DataFrame] = {}
+    aside: list[DataFrame] = []
+    attributes = {TYPED_NAMES[source]: attr for attr, source in SOURCES}
+    for name, key in checks.PRIMARY_KEYS.items():
+        # Stored, so that a row keeps its number.
+        rows = stored(getattr(star, attributes[name]).withColumn("_row", F.monotonically_increasing_id()), name)
+        order = F.struct("index", "_row") if "index" in rows.columns else F.col("_row")
+        best = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max_by("_row", order).alias("_row")).select("_row")
+        kept[name] = rows.join(best, "_row", "left_semi").drop("_row")
+        reason = F.when(F.col(key).isNull(), "null key").otherwise("repeated key")
+        aside.append(_set_aside(rows.join(best, "_row", "left_anti").drop("_row"), name, reason))
+    versions = {name: tables.write_version(df, warehouse_dir, name) for name, df in kept.items()}
+    dims = {attributes[name]: _reader(spark, warehouse_dir, name, versions) for name in kept}
+    fact = stored(checks.with_dangling_key(Star(orders=lambda: star.orders, **dims)), "marked-orders")
+    sound = F.col("dangling").isNull()
+    versions["orders_table"] = tables.write_version(fact.filter(sound).drop("dangling"), warehouse_dir, "orders_table")
+    reason = F.concat(F.lit("no parent: "), "dangling")
+    aside.append(_set_aside(fact.filter(~sound), "orders_table", reason, "dangling"))
+    versions["set_aside_rows"] = tables.write_version(reduce(DataFrame.unionByName, aside), warehouse_dir, "set_aside_rows")
+
+    broken = {name: n for name, n in _violations(Star(orders=_reader(spark, warehouse_dir, "orders_table", versions), **dims)).items() if n}
+    if broken:
+        raise ValueError(f"rows that break a key remain: {broken}")
+    tables.publish(spark, warehouse_dir, versions)
+
+    read = lambda name: spark.read.parquet(tables.version_path(warehouse_dir, name, versions[name]))
+    published = [read(name).agg(F.count(F.lit(1)).alias("published_rows")).withColumn("table_name", F.lit(name)) for name in attributes]
+    removed = read("set_aside_rows").groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
+    set_aside = F.coalesce("n", F.lit(0)).cast("long")
+    return reduce(DataFrame.unionByName, published).join(removed, "table_name", "left").select(
+        "table_name", (F.col("published_rows") + set_aside).alias("loaded_rows"), "published_rows", set_aside.alias("set_aside_rows")
+    )
+
+
+def _set_aside(rows: DataFrame, table: str, reason: Column, *without: str) -> DataFrame:
+    columns = [F.col(f"`{c}`") for c in rows.columns if c not in without]
+    return rows.select(F.lit(table).alias("table_name"), reason.alias("reason"), F.to_json(F.struct(*columns)).alias("row"))
+
+
+def erase_buyers(spark: SparkSession, star: Star, buyers: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Publishes the star's fact, users and cards without the personal data of ``buyers`` (a ``user_uuid`` column).
+
+    Their user rows go, and so do cards that only they paid with. Their order
+    lines stay, without buyer and card. Returns the rows before, removed and
+    changed of each table. Erasing the same buyers again changes nothing.
+    """
+    listed = buyers.select("user_uuid").filter(F.col("user_uuid").isNotNull()).distinct()
+    marked = star.orders.join(listed.withColumn("_listed", F.lit(True)), "user_uuid", "left")
+    lines = stored(marked.withColumn("_listed", F.coalesce("_listed", F.lit(False))), "marked-orders")
+    theirs = lines.groupBy("card_number").agg(F.min("_listed").alias("only")).filter("only").select("card_number")
+    blank = [(F.when(~F.col("_listed"), F.col(c)) if c in ("user_uuid", "card_number") else F.col(f"`{c}`")).alias(c) for c in star.orders.columns]
+    changed = {
+        "orders_table": lines.select(*blank),
+        "dim_users": star.users.join(listed, "user_uuid", "left_anti").select(star.users.columns),
+        "dim_card_details": star.cards.join(theirs, "card_number", "left_anti").select(star.cards.columns),
+    }
+    versions = {name: tables.write_version(df, warehouse_dir, name) for name, df in changed.items()}
+    tables.publish(spark, warehouse_dir, versions)
+
+    count = F.count(F.lit(1))
+    before = {"orders_table": lines, "dim_users": star.users, "dim_card_details": star.cards}
+    rows = []
+    for name, df in before.items():
+        left = spark.read.parquet(tables.version_path(warehouse_dir, name, versions[name])).agg(count).first()[0]
+        n = df.agg(count).first()[0]
+        rows.append((name, n, n - left, lines.filter("_listed").count() if name == "orders_table" else 0))
+    return spark.createDataFrame(rows, "table_name string, rows_before long, rows_removed long, rows_changed long")
+
+
 # ------------------------------------------------------------------ reports
 
 

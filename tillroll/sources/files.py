@@ -8,11 +8,12 @@ upstream addition never breaks a load.
 from __future__ import annotations
 
 import os
+from functools import reduce
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tillroll.functions.text import MISSING_TOKENS
 from tillroll.sources.schemas import RAW_SCHEMAS
@@ -55,7 +56,7 @@ def _tokens_to_null(df: DataFrame, schema: StructType) -> DataFrame:
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType,
     multi_line: bool = False,
     missing_tokens_to_null: bool = True,
@@ -76,6 +77,22 @@ def read_csv(
     return _tokens_to_null(df, schema) if missing_tokens_to_null else df
 
 
+def read_csv_files(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+    """A folder of CSV files, each with a header line and a column order of its own.
+
+    Files are read together with those of the same header, each set as in ``read_csv``.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value", F.monotonically_increasing_id().alias("line")
+    )
+    headers = lines.filter("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    sets = headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()
+    parts = [read_csv(spark, s["files"], schema, multi_line) for s in sets]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """JSON documents holding an array of records (or one record per line)."""
     return spark.read.option("multiLine", True).schema(schema).json(path)
@@ -89,11 +106,25 @@ def read_json_columns(spark: SparkSession, path: str, schema: StructType) -> Dat
     columns are fixed by ``schema`` so no extra pass is needed to find them.
     Values keep their JSON text and are then cast to the declared types.
     """
+    return _rows_of_columns(_documents(spark, path), schema)
+
+
+def read_json_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A folder of JSON documents in either layout: arrays of records, or ``{column: {row: value}}``."""
+    docs = _documents(spark, path)
+    is_array = F.col("value").rlike(r"\A\s*\[")
+    records = docs.filter(is_array).select(F.inline(F.from_json("value", ArrayType(schema))))
+    return records.unionByName(_rows_of_columns(docs.filter(~is_array), schema))
+
+
+def _documents(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("_doc"))
+
+
+def _rows_of_columns(docs: DataFrame, schema: StructType) -> DataFrame:
     cells = (
-        spark.read.option("wholetext", True)
-        .text(path)
-        .select(
-            F.input_file_name().alias("_doc"),
+        docs.select(
+            "_doc",
             F.from_json("value", MapType(StringType(), MapType(StringType(), StringType()))).alias("m"),
         )
         .select("_doc", F.explode("m").alias("_column", "rows"))
