@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll import jobs
 from tillroll.plans import checks, warehouse
-from tillroll.plans.star import Star
+from tillroll.plans.star import Raw, Star
 from tillroll.sources import tables
 from tillroll.sources.files import read_csv_files, read_json_files
 
@@ -55,3 +56,12 @@ def test_json_files_of_records_and_of_columns(spark, tmp_path):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
         [("7", "NULL"), ("07", None), ("7", "NULL"), ("7.0", None), (None, "x"), ("z", "y")], key=str
     )
+
+
+def test_rejected_products_keep_their_text(spark, odd_dir):
+    raw = Raw.read(spark, odd_dir)
+    marked = raw.products.withColumn("product_name", F.lit("N/A"))
+    others = {a: (lambda a=a: getattr(raw, a)) for a in ("users", "cards", "stores", "date_times")}
+    rows = checks.rejected_rows(Raw(products=lambda: marked, **others)).filter("table_name = 'products'")
+    names = rows.select(F.get_json_object("row", "$.product_name").alias("name"), "reason").distinct().collect()
+    assert [tuple(r) for r in names] == [("N/A", "null_column")]

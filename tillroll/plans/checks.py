@@ -98,20 +98,23 @@ def fact_rows_with_dangling_keys(star: Star) -> DataFrame:
 
 
 def rejected_rows(raw: Raw) -> DataFrame:
-    """Every raw row a cleaning job drops, with its table, first failed rule and the row as JSON."""
+    """Every raw row a cleaning job drops, with its table, first failed rule and the row as JSON, as it arrived."""
 
     def tagged(table: str, with_reason: DataFrame) -> DataFrame:
         columns = [c for c in with_reason.columns if c != "reason"]
+        row = F.col("_arrived") if "_arrived" in columns else F.struct(*[F.col(f"`{c}`") for c in columns])
         return with_reason.filter(F.col("reason").isNotNull()).select(
             F.lit(table).alias("table_name"),
             "reason",
-            F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns])).alias("row"),
+            F.to_json(row).alias("row"),
         )
 
     def with_reason(df: DataFrame, reason) -> DataFrame:
         return df.withColumn("reason", reason)
 
-    products = load.products_for_cleaning(raw.products)
+    # The rules see missing-value tokens as null; the rejected row keeps its text.
+    arrived = F.struct(*[F.col(f"`{c}`") for c in raw.products.columns])
+    products = load.products_for_cleaning(raw.products.withColumn("_arrived", arrived))
     return _union(
         [
             tagged("legacy_users", load.users_with_reject_reason(raw.users)),
