@@ -474,7 +474,7 @@ def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def _source_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return read_stream(spark, exact_glob(table_path(source_dir, name)), RAW_SCHEMAS[name])
+    return read_stream(spark, exact_glob(table_path(source_dir, name)), RAW_SCHEMAS[name], max_files_per_trigger=1000)
 
 
 def stream_orders_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
