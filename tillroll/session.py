@@ -91,6 +91,20 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows that go to Python functions at once where they hold whole texts.
+TEXT_BATCH_ROWS = 2000
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """Lowers the session's rows a batch to ``TEXT_BATCH_ROWS``; a lower setting stays.
+
+    Spark counts a batch in rows, and both the JVM and the Python worker hold all of it.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXT_BATCH_ROWS:
+        spark.conf.set(setting, str(TEXT_BATCH_ROWS))
+
+
 # Top-level packages the executors always have; objects from them travel by reference.
 _INSTALLED_EVERYWHERE = {"builtins", "pyspark", "pandas", "numpy", "pyarrow", "urllib", "csv", "io", "json"}
 
