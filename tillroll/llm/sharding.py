@@ -16,8 +16,9 @@ Null metadata counts as the smallest value, a null text as no bytes.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,17 +85,13 @@ def with_shards(docs: DataFrame, id_column: str, text_column: str, dimensions: l
 
 
 def _looked_up(node: str, values: dict[int, float], kind: str) -> Column:
-    """The value of each row's node, null for a node without one. There are as many as nodes in a level."""
-    keys = np.array(sorted(values), np.int64)
-    found = np.array([values[k] for k in keys.tolist()], np.int64 if kind == "long" else float)
-
-    @F.arrow_udf(kind)
-    def look_up(nodes: pa.Array) -> pa.Array:
-        own = nodes.to_numpy(zero_copy_only=False)
-        place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-        return pa.array(found[place], mask=keys[place] != own)
+    """The value of each row's node, null for a node without one.
 
-    return look_up(F.col(node))
+    Nodes of a level are numbered without gaps, so their values lie in an array by number.
+    """
+    first = min(values)
+    listed = json.dumps([values.get(n) for n in range(first, max(values) + 1)])
+    return F.get(F.from_json(F.lit(listed), f"array<{kind}>"), (F.col(node) - first).cast("int"))
 
 
 def _split(placed: DataFrame, nodes: list[tuple[int, int, int]], dimensions: int) -> tuple[DataFrame, list[tuple[int, int, int]]]:
