@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.groups import runs
 from tillroll.llm.words import LETTERS_AND_DIGITS, LOWER, mixed, slices, word_table
+from tillroll.session import limit_text_batches
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 FOUND = "id long, n_words long, spans array<struct<start: long, stop: long>>, items array<string>"
@@ -38,6 +39,7 @@ def find_passages(docs: DataFrame, id_column: str, text_column: str, items: Data
 
     ``items`` has an id and a text column, in this order. ``spans`` are sorted and apart from each other.
     """
+    limit_text_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     items = items.toDF("item", "text").select(F.col("item").cast("string").alias("item"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.quality import MOST_LABELLED, labelled_sample
 from tillroll.llm.words import BETWEEN_SPACES, slices, text_bytes
-from tillroll.session import stored
+from tillroll.session import limit_text_batches, stored
 
 
 def _letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,6 +92,7 @@ def mixing_rates(docs: DataFrame, id_column: str, text_column: str, model: Domai
     ``targets`` are weights of domains. ``tokens`` is what the mixture has in
     all; by default so many that the domain with the most to spare is used once.
     """
+    limit_text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

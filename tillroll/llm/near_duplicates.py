@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.groups import map_whole_groups, runs
 from tillroll.llm.words import BETWEEN_SPACES, all_words, mixed, shingles, slices
 from tillroll.operators.components import connected_components
-from tillroll.session import cut_lineage, stored
+from tillroll.session import cut_lineage, limit_text_batches, stored
 
 POSITIONS = 128
 
@@ -79,6 +79,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str, text_column: str, rul
 
     ``kept`` is true for the document that stands for its group.
     """
+    limit_text_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = stored(_sketches(texts, rule), "sketches")
     members = stored(

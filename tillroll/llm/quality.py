@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import BETWEEN_SPACES, shingles, slices, text_bytes, words
+from tillroll.session import limit_text_batches
 
 #: Labelled rows that a model is fitted on at most, chosen by a hash of their ids.
 MOST_LABELLED = 20_000
@@ -167,6 +168,7 @@ class AdditiveModel:
 
 def labelled_sample(docs: DataFrame, id_column: str, labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
     """``docs`` with the labels of at most ``most`` of them; ``labels`` has the id column, too. Only the sample travels."""
+    limit_text_batches(docs.sparkSession)
     chosen = labels.dropna().orderBy(F.xxhash64(id_column), id_column).limit(most)
     return docs.join(F.broadcast(chosen), id_column)
 

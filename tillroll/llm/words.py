@@ -110,7 +110,7 @@ def _word_break(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, end:
     return end
 
 
-def slices(batch: pa.RecordBatch, text: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in parts with about ``most`` bytes of text each, and one row at least."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
