@@ -287,6 +287,11 @@ def store_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.store_revenue_trend(_star(spark, source_dir))
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product, the ten products that most of its buyers also bought."""
+    return analytics.products_bought_together(_star(spark, source_dir))
+
+
 def card_reuse_by_buyer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers with several cards and cards with several buyers, per country."""
     return analytics.card_reuse_by_buyer(_star(spark, source_dir))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import dates, measures
 from tillroll.plans.reports import priced_lines
 from tillroll.plans.star import Star
+from tillroll.session import stored
 
 # Exact money while summing; rounded only for display.
 SUM_TYPE = "decimal(38,2)"
@@ -608,3 +609,28 @@ def card_reuse_by_buyer(star: Star) -> DataFrame:
     return multi.join(cards, F.col("country_code").eqNullSafe(F.col("_country")), "left").select(
         "country_code", "multi_card_buyers", F.coalesce("shared_cards", F.lit(0)).alias("shared_cards")
     )
+
+
+def products_bought_together(star: Star, k: int = 10) -> DataFrame:
+    """For each product, the ``k`` products that most of its buyers also bought.
+
+    Pairs are counted one way round and within the task that joins them, so
+    what is shuffled is counts, and a buyer adds at most one row for each pair
+    of the catalogue. The join splits a buyer of very many products.
+    """
+    bought = stored(star.orders.select("user_uuid", "product_code").dropna().distinct(), "bought-products")
+    other = bought.withColumnRenamed("product_code", "companion_code")
+    counted = (
+        bought.join(other, "user_uuid")
+        .filter(F.col("product_code") < F.col("companion_code"))
+        .groupBy("product_code", "companion_code")
+        .agg(F.count(F.lit(1)).alias("shared_buyers"))
+    )
+    # Each pair counts for both of its products.
+    ends = F.array(F.struct("product_code", "companion_code"), F.struct(F.col("companion_code").alias("product_code"), F.col("product_code").alias("companion_code")))
+    most_shared = Window.partitionBy("product_code").orderBy(F.desc("shared_buyers"), "companion_code")
+    return (
+        counted.select(F.inline(ends), "shared_buyers")
+        .withColumn("companion_rank", F.row_number().over(most_shared))
+        .filter(F.col("companion_rank") <= k)
+    )

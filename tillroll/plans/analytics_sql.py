@@ -350,7 +350,19 @@ REPAIRED_TABLES = _q("""
 SELECT table_name, loaded_rows, published_rows, loaded_rows - published_rows AS set_aside_rows FROM counts
 """)
 
+PRODUCTS_BOUGHT_TOGETHER = _q("""
+, bought AS (SELECT DISTINCT user_uuid, product_code FROM fact WHERE user_uuid IS NOT NULL AND product_code IS NOT NULL),
+shared AS (
+    SELECT a.product_code, b.product_code AS companion_code, count(*) AS shared_buyers
+    FROM bought a JOIN bought b ON a.user_uuid = b.user_uuid AND a.product_code <> b.product_code
+    GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY product_code ORDER BY shared_buyers DESC, companion_code) AS companion_rank
+FROM shared QUALIFY companion_rank <= 10
+""")
+
 ANALYTICS_SQL = {
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "build_sales_mart": SALES_MART,
     "repair_and_publish_warehouse": REPAIRED_TABLES,
     "price_band_sales": PRICE_BAND_SALES,
