@@ -417,13 +417,14 @@ def run_all_reports(
     """Runs the nine sales reports and writes each to its own folder.
 
     With ``warehouse_dir`` the reports read the star that a warehouse build
-    last published there; otherwise the typed star is built from the sources
-    and staged once, so the nine reports do not each redo the cleaning.
+    last published there; otherwise the typed tables that they read are built from
+    the sources and staged once, so the nine reports do not each redo the cleaning.
     """
     if warehouse_dir:
         star = Star.from_warehouse(spark, warehouse_dir)
     else:
-        star = warehouse.stage_star(spark, _star(spark, source_dir), scratch_dir(spark, "staged-star"))
+        read = ("orders", "stores", "products", "date_times")
+        star = warehouse.stage_star(spark, _star(spark, source_dir), scratch_dir(spark, "staged-star"), only=read)
     target = reports_dir or os.path.join(warehouse_dir_for(spark, source_dir), "reports")
     return warehouse.run_all_reports(spark, star, target)
 
