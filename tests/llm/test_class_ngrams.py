@@ -56,6 +56,20 @@ def test_beats_single_words_on_held_out_documents(spark, data_root):
     assert got["score"].sum() > 0.95 * got["base_score"].sum()
 
 
+@pytest.mark.parametrize("carried", [1 << 19, 40])
+def test_rare_words_with_one_ending_learn_their_own_classes(documents, monkeypatch, carried):
+    """Two kinds of made-up words take turns. All end alike, so only their neighbours tell the kinds apart."""
+    monkeypatch.setattr(class_ngrams, "FREQUENT", 8)
+    monkeypatch.setattr(class_ngrams, "CARRIED", carried)
+    rng = random.Random(6)
+    word = lambda kind: f"{kind}{min(int(rng.expovariate(0.03)), 150)}ing"
+    corpus = [" ".join(word("ab"[k % 2]) for k in range(40)) for _ in range(200)]
+    turns, pairs = "a60ing b61ing a62ing b63ing a64ing b65ing", "a60ing a62ing a64ing b61ing b63ing b65ing"
+    got = {r["id"]: r for r in class_bigram_scores(documents([turns, pairs]), "doc_id", "text", documents(corpus)).collect()}
+    assert got[0]["base_score"] == pytest.approx(got[1]["base_score"])
+    assert got[0]["score"] > got[1]["score"] + 2
+
+
 def test_empty_corpus(documents):
     got = class_bigram_scores(documents(["a", None]), "doc_id", "text", documents([])).collect()
     assert {(r["n_known"], r["train_tokens"]) for r in got} == {(0, 0)} and all(math.isfinite(r["score"]) for r in got)
