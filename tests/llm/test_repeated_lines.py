@@ -15,10 +15,13 @@ def _plain(texts, least):
         for at in range(max(1, len(lines) - 2)):
             run = lines[at : at + 3]
             key = tuple(x.strip(" \n") for x in run)
-            if sum(map(len, run)) >= least:
-                if key in seen:
-                    covered.update(range(at, at + len(run)))
-                seen.add(key)
+            if key in seen:
+                covered.update(range(at, at + len(run)))
+            seen.add(key)
+        for start in [k for k in covered if k - 1 not in covered]:
+            stop = next(k for k in range(start, len(lines) + 1) if k not in covered)
+            if sum(map(len, lines[start:stop])) < least:
+                covered -= set(range(start, stop))
         out[i] = "".join(x for k, x in enumerate(lines) if k not in covered)
     return out
 
@@ -39,5 +42,11 @@ def test_passage_inside_running_text(documents):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == {0: "First. " + passage + "End.", 1: "Other words. Bye."}
 
 
+def test_long_passage_of_short_lines(documents):
+    menu = "".join(f"dish {k}\n" for k in range(30))
+    got = without_repeated_lines(documents(["Monday\n" + menu, "Tuesday\n" + menu + "Bye", "dish 1\ndish 2\ndish 3\nand more"]), "doc_id", "text").collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {0: "Monday\n" + menu, 1: "Tuesday\nBye", 2: "dish 1\ndish 2\ndish 3\nand more"}
+
+
 def test_empty_table(documents):
     assert without_repeated_lines(documents([]), "doc_id", "text").count() == 0

@@ -6,14 +6,15 @@ occurrence stays, by document id and place; all lines that later occurrences
 cover are removed. Everything is built from DataFrame expressions, and only
 hashes and places are shuffled to find the runs.
 
-A text shorter than three lines is one run. Runs with little text, such as
-three short headings, are left alone. A text that is covered entirely becomes
+A text shorter than three lines is one run. Lines covered one after another are
+one passage, and passages with little text, such as three short headings, are
+left alone; a long list of short lines is not. A text that is covered entirely becomes
 empty; null texts stay null. Rows that share an id share their removals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import stored
@@ -28,18 +29,24 @@ def without_repeated_lines(docs: DataFrame, id_column: str, text_column: str, li
     """``docs`` with repeated lines removed from the text, and their number as ``lines_removed``.
 
     ``line_end`` is a pattern for the places between lines; ``least_chars`` is
-    the text that a run must have to count.
+    the text that a repeated passage must have to be removed.
     """
     lines = F.split(text_column, line_end)
-    runs = stored(docs.select(F.col(id_column).alias("id"), F.posexplode(_runs(lines, least_chars)).alias("at", "run")).where("run is not null"), "line-runs")
+    texts = docs.where(F.col(text_column).isNotNull())
+    runs = stored(texts.select(F.col(id_column).alias("id"), F.posexplode(_runs(lines)).alias("at", "run")), "line-runs")
     firsts = runs.groupBy("run").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    covered = F.flatten(F.transform(F.collect_set("at"), lambda i: F.sequence(i, i + (RUN - 1))))
-    later = runs.join(firsts, "run").where(F.struct("id", "at") > F.col("first")).groupBy("id").agg(F.array_distinct(covered).alias("covered"))
+    later = runs.join(firsts, "run").where(F.col("id").isNotNull() & (F.struct("id", "at") > F.col("first"))).select("id", "at")
+    # Runs that overlap or touch are one passage.
+    in_order = Window.partitionBy("id").orderBy("at")
+    apart = F.coalesce(F.col("at") - F.lag("at").over(in_order) > RUN, F.lit(False)).cast("int")
+    passages = later.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(in_order))
+    passages = passages.groupBy("id", "passage").agg(F.min("at").alias("start"), (F.max("at") + RUN).alias("stop"))
+    later = passages.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("covered"))
 
     joined = docs.join(later.withColumnRenamed("id", "_repeats_of"), F.col(id_column) == F.col("_repeats_of"), "left")
     # Held in a one-element array, so that the text is cut into lines once.
     held = F.array(F.struct(lines.alias("lines"), F.col("covered")))
-    rest = F.when(F.col("covered").isNotNull(), F.transform(held, _without_covered)[0])
+    rest = F.when(F.col("covered").isNotNull(), F.transform(held, lambda h: _without_covered(h, least_chars))[0])
     return (
         joined.withColumn("_rest", rest)
         .withColumn("lines_removed", F.coalesce("_rest.removed", F.lit(0)))
@@ -48,19 +55,19 @@ def without_repeated_lines(docs: DataFrame, id_column: str, text_column: str, li
     )
 
 
-def _without_covered(held: Column) -> Column:
+def _without_covered(held: Column, least_chars: int) -> Column:
+    chars = lambda p: F.aggregate(F.slice(held["lines"], p["start"] + 1, p["stop"] - p["start"]), F.lit(0), lambda n, x: n + F.length(x))
+    long_enough = F.filter(held["covered"], lambda p: chars(p) >= least_chars)
+    covered = F.flatten(F.transform(long_enough, lambda p: F.sequence(p["start"], p["stop"] - 1)))
     places = F.sequence(F.lit(0), F.size(held["lines"]) - 1)
-    kept = F.transform(F.array_except(places, held["covered"]), lambda i: F.get(held["lines"], i))
+    kept = F.transform(F.array_except(places, covered), lambda i: F.get(held["lines"], i))
     return F.struct(F.array_join(kept, "").alias("text"), (F.size(held["lines"]) - F.size(kept)).alias("removed"))
 
 
-def _runs(lines: Column, least_chars: int) -> Column:
-    """A hash for each run of lines, null where its text is too short."""
-    hashed = F.transform(lines, lambda x: F.struct(F.xxhash64(F.trim(F.regexp_replace(x, r"\n$", ""))).alias("code"), F.length(x).alias("size")))
-    starts = lambda all_lines: F.sequence(F.lit(0), F.greatest(F.size(all_lines) - RUN, F.lit(0)))
-    at = lambda all_lines, i, k: F.get(all_lines, i + k)
-    size = lambda all_lines, i: sum((F.coalesce(at(all_lines, i, k)["size"], F.lit(0)) for k in range(RUN)), F.lit(0))
-    code = lambda all_lines, i: F.xxhash64(*[at(all_lines, i, k)["code"] for k in range(RUN)])
-    run = lambda all_lines: F.transform(starts(all_lines), lambda i: F.when(size(all_lines, i) >= least_chars, code(all_lines, i)))
+def _runs(lines: Column) -> Column:
+    """A hash for each run of lines."""
+    hashed = F.transform(lines, lambda x: F.xxhash64(F.trim(F.regexp_replace(x, r"\n$", ""))))
+    starts = lambda codes: F.sequence(F.lit(0), F.greatest(F.size(codes) - RUN, F.lit(0)))
+    run = lambda codes: F.transform(starts(codes), lambda i: F.xxhash64(*[F.get(codes, i + k) for k in range(RUN)]))
     # Held in a one-element array, so that the lines are hashed once.
     return F.flatten(F.transform(F.array(hashed), run))
