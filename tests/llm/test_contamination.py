@@ -39,6 +39,15 @@ def test_equals_plain_search(spark, documents, block_bytes):
     assert got == {i: _plain(t, items, 5) for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("block_bytes", [4 << 20, 10])
+def test_null_and_repeated_ids_keep_their_rows(spark, documents, block_bytes):
+    docs = documents([(None, "a b c"), (None, "x y z w"), (7, "no"), (7, "a b c x y z")])
+    items = spark.createDataFrame([(1, "a b c"), (2, "x y z"), (3, "q r s"), (4, "t u v")], "item long, text string")
+    found = find_passages(docs, "doc_id", "text", items, block_bytes=block_bytes).withColumn("n_hit", words_covered())
+    got = sorted((r["id"] or 0, r["n_words"], r["n_hit"], sorted(r["items"])) for r in found.collect())
+    assert got == [(0, 3, 3, ["1"]), (0, 4, 3, ["2"]), (7, 1, 0, []), (7, 6, 6, ["1", "2"])]
+
+
 def test_a_twentieth_of_the_words_contaminates(spark, documents):
     passage = " ".join(f"w{i}" for i in range(13))
     docs = documents([passage + " other" * k for k in (0, 247, 248)] + ["clean"])

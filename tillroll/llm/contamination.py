@@ -8,7 +8,7 @@ ending in that pair are tried, and the words themselves are compared.
 
 Documents are searched where they lie, without a shuffle. Only the benchmark
 travels, in blocks of bounded size: a larger benchmark means more passes, not
-more memory.
+more memory. Every row of the documents comes back, also where ids are null or repeat.
 
 An item with fewer words than a window is one shorter pattern; an item without
 words, or with a null text, is none. Null texts have no words. Items that repeat
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.groups import runs
 from tillroll.llm.words import LETTERS_AND_DIGITS, LOWER, mixed, slices, word_table
-from tillroll.session import limit_text_batches
+from tillroll.session import limit_text_batches, stored
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 FOUND = "id long, n_words long, spans array<struct<start: long, stop: long>>, items array<string>"
@@ -44,18 +44,21 @@ def find_passages(docs: DataFrame, id_column: str, text_column: str, items: Data
     items = items.toDF("item", "text").select(F.col("item").cast("string").alias("item"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
-    found = [_search(texts, _patterns(items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k), window)) for k in range(blocks)]
+    block = lambda k: _patterns(items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k), window)
     if blocks == 1:
-        return found[0]
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    merged = every.groupBy("id").agg(
+        return _search(texts, block(0))
+    # Ids may be null or repeat, so what the blocks find in a row meets by the row's number.
+    numbered = stored(texts.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+    rows = numbered.select(F.col("row").alias("id"), "text")
+    every = _search(rows, block(0))
+    for k in range(1, blocks):
+        every = every.unionByName(_search(rows, block(k)))
+    merged = every.withColumnRenamed("id", "row").groupBy("row").agg(
         F.max("n_words").alias("n_words"),
         F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
     )
-    return merged.withColumn("spans", _apart(F.col("spans")))
+    return numbered.select("row", "id").join(merged, "row").select("id", "n_words", _apart(F.col("spans")).alias("spans"), "items")
 
 
 def words_covered() -> Column:
