@@ -25,7 +25,7 @@ def test_exchange_finds_alternating_classes():
     assert len(set(zip(kind, found))) == 2
 
 
-@pytest.mark.parametrize("carried", [1 << 19, 3])
+@pytest.mark.parametrize("carried", [1 << 19, 3, 0])
 def test_base_score_equals_plain_count(documents, monkeypatch, carried):
     monkeypatch.setattr(class_ngrams, "CARRIED", carried)
     rng = random.Random(5)
