@@ -31,5 +31,12 @@ def test_equals_plain_ranking(spark, block_values):
     assert all(r["score"] == pytest.approx(want[r["query_id"], r["rank"]][1], rel=1e-12) for r in got)
 
 
+def test_doubles_keep_their_precision(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0 + 1e-12, 1.0]), (3, [1e60, 0.0])]
+    table = spark.createDataFrame(rows, "id long, v array<double>")
+    got = nearest_vectors(table, "id", "v", F.col("id") == 0).orderBy("rank").collect()
+    assert [(r["id"], r["score"]) for r in got] == [(3, 1e60), (2, 1.0 + 1e-12), (1, 1.0)]
+
+
 def test_empty_table(spark):
     assert nearest_vectors(spark.createDataFrame([], "id long, v array<float>"), "id", "v", F.lit(True)).count() == 0

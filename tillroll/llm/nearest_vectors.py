@@ -37,8 +37,10 @@ def nearest_vectors(vectors: DataFrame, id_column: str, vector_column: str, is_q
 
     Ties go to the smaller id. ``block_values`` is the number of components in a block of candidates.
     """
+    # Floats stay as small as they are; any other numbers keep their precision as doubles.
+    kind = "array<float>" if vectors.schema[vector_column].dataType.simpleString() == "array<float>" else "array<double>"
     usable = vectors.select(
-        F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<float>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
+        F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast(kind).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
     ).where(F.col("id").isNotNull() & is_usable("vector"))
     rows, queries, width = usable.agg(F.count(F.lit(1)), F.count_if("asks"), F.max(F.size("vector"))).first()
     block = max(1, block_values // (width or 1))
