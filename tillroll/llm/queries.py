@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import contamination
 from tillroll.llm.class_ngrams import class_bigram_scores
+from tillroll.llm.collocations import collocations
+from tillroll.llm.exact_duplicates import exact_duplicate_groups
 from tillroll.llm.mixing import fit_domains, mixing_rates
 from tillroll.llm.near_duplicates import NearDuplicates, near_duplicate_groups
 from tillroll.llm.nearest_vectors import nearest_vectors
 from tillroll.llm.quality import fit_quality, quality
 from tillroll.llm.repeated_lines import SENTENCES, without_repeated_lines
 from tillroll.llm.sharding import with_shards
+from tillroll.llm.source_audit import source_divergence
 from tillroll.sources.files import table_path
 
 
@@ -90,3 +93,18 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     scores = class_bigram_scores(docs, "doc_id", "text", docs.where(_bucket(7) != 2)).withColumnRenamed("id", "doc_id")
     return scores.withColumn("held_out", _bucket(7) == 2)
+
+
+def identical_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The document that stands for each document's text, whitespace aside, and how many share that text."""
+    return exact_duplicate_groups(_table(spark, source_dir, "documents"), "doc_id", "text").withColumnRenamed("id", "doc_id")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, source_dir, "documents"), "text", "lang")
+
+
+def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each two sources of a language lie apart in their words, and the words that tell each source."""
+    return source_divergence(_table(spark, source_dir, "documents"), "text", "lang", "source")

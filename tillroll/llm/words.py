@@ -148,3 +148,18 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[i : len(hashes) - size + 1 + i]
     return mixed(runs + np.uint64(size))
+
+
+def spelled(data: np.ndarray, table: Words, in_word: np.ndarray) -> pa.DictionaryArray:
+    """The words of a ``word_table`` as text in lower case: a number for each word, and every spelling once."""
+    letters = LOWER[data[in_word[data]]]
+    ends = np.concatenate([[0], np.cumsum(table.stop - table.start)])
+    text = pa.LargeStringArray.from_buffers(len(table.start), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(letters))
+    coded = text.dictionary_encode()
+    return pa.DictionaryArray.from_arrays(coded.indices, coded.dictionary.cast(pa.string()))
+
+
+def run_breaks(data: np.ndarray, table: Words, breaks: np.ndarray) -> np.ndarray:
+    """For each word but the last: whether the next one is of the same text, with none of the bytes ``breaks`` between."""
+    passed = np.cumsum(breaks[data], dtype=np.int64)[table.start] if len(data) else np.zeros(0, np.int64)
+    return (table.text[1:] == table.text[:-1]) & (passed[1:] == passed[:-1])
