@@ -16,7 +16,9 @@ from tillroll.sources.files import read_csv
 
 def test_a_new_build_reads_replaced_files(spark, small_dir, tmp_path):
     source = tmp_path / "source"
-    shutil.copytree(small_dir, source)
+    # The given tables may be read-only.
+    shutil.copytree(small_dir, source, copy_function=shutil.copyfile)
+    source.chmod(0o755)
     raw_rows = lambda: {r["table_name"]: r["raw_rows"] for r in jobs.build_warehouse(spark, str(source), str(tmp_path / "warehouse")).collect()}
     before = raw_rows()
     path = str(source / "orders_table.parquet")

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll import jobs
 from tillroll.plans import analytics, load, reports
 from tillroll.plans.star import Star
 from tillroll.sources.files import read_source
@@ -124,5 +125,16 @@ def test_hourly_revenue_stream_matches_batch(spark, small_dir, landing, tmp_path
         F.sum("product_quantity").cast("long").alias("units"),
         F.round(F.sum("revenue"), 2).cast("double").alias("total_sales"),
     )
-    got = streams.hourly_revenue_result(spark, root).drop("window_end")
+    got = streams.hourly_revenue_result(spark, root, star).drop("window_end")
     assert _bag(got) == _bag(want)
+
+
+def test_lines_that_arrive_before_their_sale_time_count_later(spark, small_dir, landing, tmp_path):
+    star = Star.from_sources(spark, small_dir)
+    late = Star(products=lambda: star.products, date_times=lambda: star.date_times.limit(5))
+    root = _run_in_steps(spark, small_dir, "orders_table", landing, tmp_path, lambda s, r: streams.start_hourly_revenue(s, late, r))
+    before = streams.hourly_revenue_result(spark, root, late).agg(F.sum("sales")).first()[0]
+    after = streams.hourly_revenue_result(spark, root, star)
+    assert before < after.agg(F.sum("sales")).first()[0]
+    want = jobs.stream_hourly_revenue(spark, small_dir)
+    assert _bag(after) == _bag(want)

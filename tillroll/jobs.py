@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tillroll.plans import analytics, approx, checks, conform, load, lookups, mo
 from tillroll.plans.star import Raw, Star
 from tillroll.session import checkpoint_root, scratch_dir
 from tillroll.sources import tables
-from tillroll.sources.files import read_csv_files, read_json_files, read_source, table_path
+from tillroll.sources.files import read_csv_files, read_json_files, read_object_folder, read_source, table_path
 from tillroll.sources.schemas import DATE_TIMES, PRODUCTS, RAW_SCHEMAS
 from tillroll.streaming import jobs as streams
 from tillroll.streaming.sources import exact_glob, read_stream, run_to_end
@@ -75,6 +76,11 @@ def load_product_files(spark: SparkSession, files: str) -> DataFrame:
     return _written(spark, files, load.clean_products(read_csv_files(spark, files, PRODUCTS, multi_line=True)), "clean_products")
 
 
+def load_object_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned products from one object-store folder of CSV and JSON files; other files fail the load."""
+    return _written(spark, folder, load.clean_products(read_object_folder(spark, folder, PRODUCTS)), "clean_products")
+
+
 def load_date_time_files(spark: SparkSession, files: str) -> DataFrame:
     """Cleaned sale-time records from a folder of JSON files, of records or of columns."""
     return _written(spark, files, load.clean_date_times(read_json_files(spark, files, DATE_TIMES)), "clean_date_times")
@@ -237,6 +243,11 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.check_foreign_keys(_star(spark, source_dir))
 
 
+def reconcile_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and units by which of their buyer, card, store, product and sale time find a match."""
+    return checks.reconcile_order_lines(_star(spark, source_dir))
+
+
 def quarantine_rejects(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Writes every dropped raw row with its table and first failed rule, then counts them.
 
@@ -392,6 +403,16 @@ def expired_card_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.expired_card_sales(_star(spark, source_dir))
 
 
+def buyer_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers of each first-purchase year who bought in each later year, and their share."""
+    return analytics.buyer_retention_by_cohort(_star(spark, source_dir))
+
+
+def same_person_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User records that share an email address or phone number, directly or through others."""
+    return analytics.same_person_groups(_star(spark, source_dir))
+
+
 # --------------------------------------------------------------- warehouse
 
 
@@ -440,17 +461,23 @@ def repair_and_publish_warehouse(spark: SparkSession, source_dir: str, warehouse
 
 
 def delete_where(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed fact without bulk lines (more than 100 units); lines with no quantity stay."""
-    rest = warehouse.delete_where(_star(spark, source_dir).orders, F.col("product_quantity") > 100)
-    return _written(spark, source_dir, rest, "typed_orders")
+    """Deletes bulk lines (more than 100 units) from the typed fact; lines with no quantity stay."""
+    return _corrected(spark, source_dir, "typed_orders", conform_orders, warehouse.Correction(F.col("product_quantity") > 100))
 
 
 def update_where(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed stores with continent names repaired where they arrive upper-cased or padded."""
+    """Repairs continent names of the typed stores where they are upper-cased or padded."""
     continent = F.col("continent")
     repaired = F.initcap(F.lower(F.trim(continent)))
-    stores = warehouse.update_where(_star(spark, source_dir).stores, "continent", repaired, continent != repaired)
-    return _written(spark, source_dir, stores, "typed_stores")
+    return _corrected(spark, source_dir, "typed_stores", conform_stores, warehouse.Correction(continent != repaired, "continent", repaired))
+
+
+def _corrected(spark: SparkSession, source_dir: str, table: str, build: Callable, correction: warehouse.Correction) -> DataFrame:
+    """The published table after a correction; it is built from the sources only if there is none yet."""
+    root = warehouse_dir_for(spark, source_dir)
+    if table not in tables.current_versions(spark, root):
+        build(spark, source_dir)
+    return warehouse.apply_corrections(spark, root, table, [correction])
 
 
 def upsert_users(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -536,7 +563,7 @@ def stream_hourly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, _star(spark, source_dir), scratch_dir(spark, "static-dims"), only=("products", "date_times")
     )
     run_to_end(streams.start_hourly_revenue(stream, star, root))
-    return streams.hourly_revenue_result(spark, root)
+    return streams.hourly_revenue_result(spark, root, star)
 
 
 

@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import dates, measures
+from tillroll.functions import dates, measures, text
+from tillroll.operators.components import connected_components, link_through
 from tillroll.plans.reports import priced_lines
 from tillroll.plans.star import Star
 from tillroll.session import stored
@@ -634,3 +635,33 @@ def products_bought_together(star: Star, k: int = 10) -> DataFrame:
         .withColumn("companion_rank", F.row_number().over(most_shared))
         .filter(F.col("companion_rank") <= k)
     )
+
+
+def buyer_retention_by_cohort(star: Star) -> DataFrame:
+    """How many buyers of each first-purchase year bought again in each later year, and their share.
+
+    A buyer is reduced to the set of years in which they bought, which the calendar bounds.
+    """
+    times = sale_calendar(star).select("date_uuid", F.col("year_num").alias("year")).dropna().distinct()
+    bought = star.orders.select("user_uuid", "date_uuid").dropna().join(times, "date_uuid")
+    buyers = bought.groupBy("user_uuid").agg(F.collect_set("year").alias("years"))
+    cohorts = buyers.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
+    counts = cohorts.groupBy("cohort_year", (F.col("year") - F.col("cohort_year")).alias("years_since")).agg(F.count(F.lit(1)).alias("buyers"))
+    everyone = F.max(F.when(F.col("years_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_year"))
+    return counts.select("*", measures.percentage("buyers", everyone).alias("retention_pct"))
+
+
+def same_person_groups(star: Star) -> DataFrame:
+    """User records linked, directly or through others, by an equal email address or phone number.
+
+    Emails are compared in lower case without outer white space, phone numbers as they are. One
+    row for each record in a group of two or more, with the group's smallest ``index`` and size.
+    """
+    email, phone = F.lower(text.trim_whitespace("email_address")), F.col("phone_number")
+    keys = F.array(*[F.when(text.trim_whitespace(c) != "", F.struct(F.lit(kind).alias("kind"), c.alias("value"))) for kind, c in (("email", email), ("phone", phone))])
+    users = stored(star.users.select("index", "user_uuid", keys.alias("keys")), "user-contacts")
+    contacts = users.select("index", F.explode("keys").alias("contact"))
+    groups = stored(connected_components(link_through(contacts, "index", "contact")), "person-groups")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+    members = groups.join(sizes, "component").select(F.col("id").alias("index"), F.col("component").alias("group_id"), "group_size")
+    return users.join(members, "index").select("index", "user_uuid", "group_id", "group_size")

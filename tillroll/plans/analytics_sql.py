@@ -319,6 +319,16 @@ SELECT location, CAST(count(*) AS BIGINT) AS baskets, CAST(sum(lines) AS BIGINT)
 FROM baskets GROUP BY location
 """)
 
+BUYER_RETENTION_BY_COHORT = _q("""
+, bought AS (
+    SELECT DISTINCT user_uuid, year_num AS y FROM fact JOIN dates_t USING (date_uuid) WHERE user_uuid IS NOT NULL AND year_num IS NOT NULL
+), cohorts AS (SELECT user_uuid, min(y) AS c FROM bought GROUP BY user_uuid),
+counts AS (SELECT c, y - c AS since, count(*) AS n FROM bought JOIN cohorts USING (user_uuid) GROUP BY ALL)
+SELECT c AS cohort_year, since AS years_since, n AS buyers,
+       CAST(round(CAST(n AS DECIMAL(18, 0)) * 100 / (SELECT n FROM counts f WHERE f.c = counts.c AND f.since = 0), 2) AS DOUBLE) AS retention_pct
+FROM counts
+""")
+
 # Query name -> SQL stating its result, for the analytics in this package.
 SALES_MART = _q(f"""
 SELECT f."index", d.sale_at, f.user_uuid, u.country_code AS user_country, f.card_number, c.card_provider, f.store_code,
@@ -362,6 +372,7 @@ FROM shared QUALIFY companion_rank <= 10
 """)
 
 ANALYTICS_SQL = {
+    "buyer_retention_by_cohort": BUYER_RETENTION_BY_COHORT,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "build_sales_mart": SALES_MART,
     "repair_and_publish_warehouse": REPAIRED_TABLES,

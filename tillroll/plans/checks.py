@@ -56,40 +56,59 @@ def check_primary_keys(star: Star) -> DataFrame:
 
 def foreign_key_violations(fact: DataFrame, column: str, dim: DataFrame, key: str) -> DataFrame:
     """Distinct non-null fact values with no matching dimension key, with their fact row counts."""
-    values = fact.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("key_value")).agg(
-        F.count(F.lit(1)).alias("fact_rows")
-    )
-    keys = dim.select(F.col(key).alias("key_value")).filter(F.col("key_value").isNotNull()).distinct()
-    return values.join(keys, "key_value", "left_anti").select(
-        F.lit(column).alias("fk_column"), F.col("key_value").cast("string").alias("key_value"), "fact_rows"
-    )
+    return _values_without_parent(fact, {column: (dim, key)})
 
 
 def check_foreign_keys(star: Star) -> DataFrame:
-    """Every fact foreign-key value that no dimension key matches."""
+    """Every fact foreign-key value that no dimension key matches, with its number of fact rows."""
     tables = star.by_name()
-    return _union(
-        [foreign_key_violations(star.orders, c, tables[d], k) for c, (d, k) in FOREIGN_KEYS.items()]
-    )
+    return _values_without_parent(star.orders, {c: (tables[d], k) for c, (d, k) in FOREIGN_KEYS.items()})
 
 
-def with_dangling_key(star: Star) -> DataFrame:
-    """The fact with ``dangling``: the first column whose non-null key finds no parent, null where all do.
+def _values_without_parent(fact: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """The fact is read once, however many keys it has.
+
+    Each row gives a (column, value) row for each key, the dimensions add theirs,
+    and one grouping tells which values have no parent.
+    """
+    key = lambda column, name: F.struct(F.lit(name).alias("fk_column"), F.col(column).cast("string").alias("key_value"))
+    used = fact.select(F.explode(F.array(*[key(c, c) for c in parents])).alias("k"), F.lit(1).alias("n"), F.lit(False).alias("held"))
+    held = [dim.select(key(k, c).alias("k"), F.lit(0).alias("n"), F.lit(True).alias("held")) for c, (dim, k) in parents.items()]
+    values = _union([used, *held]).where("k.key_value is not null").groupBy("k.fk_column", "k.key_value")
+    return values.agg(F.sum("n").alias("fact_rows"), F.max("held").alias("held")).where("not held").drop("held")
+
+
+def with_parents_found(star: Star) -> DataFrame:
+    """The fact with a boolean column ``_found_<key>`` for each foreign key: whether a dimension row holds its value.
 
-    The dangling values of each key are found and stored first, so their real
-    size is known: the fact is then marked by left joins that broadcast small
+    A null key finds nothing. Values without a parent are found and stored first, so their
+    real size is known: the fact is then marked by left joins that broadcast small
     sets, in one pass, and shuffle only for large ones.
     """
-    tables = star.by_name()
-    flagged = star.orders
-    for column, (dim, key) in FOREIGN_KEYS.items():
-        bad = foreign_key_violations(star.orders, column, tables[dim], key).select(
-            F.col("key_value").alias(f"_bad_{column}"), F.lit(True).alias(f"_is_bad_{column}")
-        )
-        bad = stored(bad, f"dangling-{column}")
-        flagged = flagged.join(bad, F.col(column).cast("string") == F.col(f"_bad_{column}"), "left")
-    dangling = F.coalesce(*[F.when(F.col(f"_is_bad_{c}"), F.lit(c)) for c in FOREIGN_KEYS])
-    return flagged.select(*star.orders.columns, dangling.alias("dangling"))
+    lacking = stored(check_foreign_keys(star).drop("fact_rows"), "dangling-keys")
+    marked = star.orders
+    for column in FOREIGN_KEYS:
+        bad = lacking.where(F.col("fk_column") == column).select(F.col("key_value").alias(f"_bad_{column}"))
+        marked = marked.join(bad, F.col(column).cast("string") == F.col(f"_bad_{column}"), "left")
+    found = [(F.col(c).isNotNull() & F.col(f"_bad_{c}").isNull()).alias(f"_found_{c}") for c in FOREIGN_KEYS]
+    return marked.select(*star.orders.columns, *found)
+
+
+def with_dangling_key(star: Star) -> DataFrame:
+    """The fact with ``dangling``: the first column whose non-null key finds no parent, null where all do."""
+    dangling = F.coalesce(*[F.when(F.col(c).isNotNull() & ~F.col(f"_found_{c}"), F.lit(c)) for c in FOREIGN_KEYS])
+    return with_parents_found(star).select(*star.orders.columns, dangling.alias("dangling"))
+
+
+def reconcile_order_lines(star: Star) -> DataFrame:
+    """Order lines and units by which of their buyer, card, store, product and sale time find a dimension row.
+
+    Reports join different dimensions, so their totals differ by these lines.
+    """
+    names = {"user_uuid": "user", "card_number": "card", "store_code": "store", "product_code": "product", "date_uuid": "date"}
+    answers = [F.col(f"_found_{c}").alias(f"{name}_found") for c, name in names.items()]
+    units = F.coalesce(F.sum("product_quantity"), F.lit(0)).alias("units")
+    return with_parents_found(star).groupBy(*answers).agg(F.count(F.lit(1)).alias("order_lines"), units)
 
 
 def fact_rows_with_dangling_keys(star: Star) -> DataFrame:

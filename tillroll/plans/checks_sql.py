@@ -42,6 +42,17 @@ WHERE v IS NOT NULL AND NOT EXISTS (SELECT 1 FROM keys k WHERE k.c = r.c AND k.k
 GROUP BY c, v
 """
 
+RECONCILE_ORDER_LINES = f"""
+WITH {TYPED}
+SELECT user_uuid IS NOT NULL AND user_uuid IN (SELECT user_uuid FROM users_t WHERE user_uuid IS NOT NULL) AS user_found,
+       card_number IS NOT NULL AND card_number IN (SELECT card_number FROM cards_t WHERE card_number IS NOT NULL) AS card_found,
+       store_code IS NOT NULL AND store_code IN (SELECT store_code FROM stores_t WHERE store_code IS NOT NULL) AS store_found,
+       product_code IS NOT NULL AND product_code IN (SELECT product_code FROM products_t WHERE product_code IS NOT NULL) AS product_found,
+       date_uuid IS NOT NULL AND date_uuid IN (SELECT date_uuid FROM dates_t WHERE date_uuid IS NOT NULL) AS date_found,
+       count(*) AS order_lines, CAST(coalesce(sum(product_quantity), 0) AS BIGINT) AS units
+FROM fact GROUP BY ALL
+"""
+
 _PRODUCT_TEXT = ("product_name", "product_price", "weight", "category", "EAN", "date_added", "uuid", "removed", "product_code")
 _TOKENS = "'', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>'"
 _DT_COLUMNS = ("\"timestamp\"", "month", "year", "day", "time_period", "date_uuid")
@@ -106,6 +117,7 @@ PROFILE_MAX_LENGTH = _profile_sql()
 CHECKS_SQL = {
     "check_primary_keys": CHECK_PRIMARY_KEYS,
     "check_foreign_keys": CHECK_FOREIGN_KEYS,
+    "reconcile_order_lines": RECONCILE_ORDER_LINES,
     "quarantine_rejects": QUARANTINE_REJECTS,
     "repeated_order_rows": REPEATED_ORDER_ROWS,
     "profile_max_length": PROFILE_MAX_LENGTH,

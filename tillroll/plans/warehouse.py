@@ -6,8 +6,9 @@ what was written, and publishes the version set only if every check passes.
 Each finished table is recorded, so a stopped build started again with the
 same run id reuses finished tables instead of redoing them.
 
-Row edits and merges are transformations that return the new table; writing
-it as a new version (``tillroll.sources.tables``) replaces the old one.
+A published warehouse is kept up by deliveries of new source rows, by corrections
+of one table, by merges into a dimension and by erasure requests. Each publishes a
+new version made from the current one, and fails if another job published meanwhile.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from tillroll.plans import checks
 from tillroll.plans.reports import REPORTS
 from tillroll.plans.star import TYPED_NAMES, Cleaned, Raw, Star
-from tillroll.session import stored
+from tillroll.session import delete_written, stored, working_copies
 from tillroll.sources import tables
 
 BUILD_SCHEMA = StructType(
@@ -164,6 +165,19 @@ def publish_repaired(spark: SparkSession, star: Star, warehouse_dir: str) -> Dat
     aside are published beside the star in ``set_aside_rows``, as JSON with their
     table and reason. Nothing is published unless every key of the new version holds.
     """
+    with working_copies(spark):
+        versions = _publish_repaired(spark, star, warehouse_dir)
+    attributes = [TYPED_NAMES[source] for _, source in SOURCES]
+    read = lambda name: spark.read.parquet(tables.version_path(warehouse_dir, name, versions[name]))
+    published = [read(name).agg(F.count(F.lit(1)).alias("published_rows")).withColumn("table_name", F.lit(name)) for name in attributes]
+    removed = read("set_aside_rows").groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
+    set_aside = F.coalesce("n", F.lit(0)).cast("long")
+    return reduce(DataFrame.unionByName, published).join(removed, "table_name", "left").select(
+        "table_name", (F.col("published_rows") + set_aside).alias("loaded_rows"), "published_rows", set_aside.alias("set_aside_rows")
+    )
+
+
+def _publish_repaired(spark: SparkSession, star: Star, warehouse_dir: str) -> dict[str, str]:
     kept: dict[str, DataFrame] = {}
     aside: list[DataFrame] = []
     attributes = {TYPED_NAMES[source]: attr for attr, source in SOURCES}
@@ -173,7 +187,7 @@ def publish_repaired(spark: SparkSession, star: Star, warehouse_dir: str) -> Dat
         order = F.struct("index", "_row") if "index" in rows.columns else F.col("_row")
         best = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max_by("_row", order).alias("_row")).select("_row")
         kept[name] = rows.join(best, "_row", "left_semi").drop("_row")
-        reason = F.when(F.col(key).isNull(), "null key").otherwise("repeated key")
+        reason = _reason(key)
         aside.append(_set_aside(rows.join(best, "_row", "left_anti").drop("_row"), name, reason))
     versions = {name: tables.write_version(df, warehouse_dir, name) for name, df in kept.items()}
     dims = {attributes[name]: _reader(spark, warehouse_dir, name, versions) for name in kept}
@@ -188,14 +202,12 @@ def publish_repaired(spark: SparkSession, star: Star, warehouse_dir: str) -> Dat
     if broken:
         raise ValueError(f"rows that break a key remain: {broken}")
     tables.publish(spark, warehouse_dir, versions)
+    return versions
 
-    read = lambda name: spark.read.parquet(tables.version_path(warehouse_dir, name, versions[name]))
-    published = [read(name).agg(F.count(F.lit(1)).alias("published_rows")).withColumn("table_name", F.lit(name)) for name in attributes]
-    removed = read("set_aside_rows").groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
-    set_aside = F.coalesce("n", F.lit(0)).cast("long")
-    return reduce(DataFrame.unionByName, published).join(removed, "table_name", "left").select(
-        "table_name", (F.col("published_rows") + set_aside).alias("loaded_rows"), "published_rows", set_aside.alias("set_aside_rows")
-    )
+
+def _reason(key: str) -> Column:
+    """Why a dimension row that no longer stands for its key was set aside."""
+    return F.when(F.col(key).isNull(), "null key").otherwise("repeated key")
 
 
 def _set_aside(rows: DataFrame, table: str, reason: Column, *without: str) -> DataFrame:
@@ -210,6 +222,11 @@ def erase_buyers(spark: SparkSession, star: Star, buyers: DataFrame, warehouse_d
     lines stay, without buyer and card. Returns the rows before, removed and
     changed of each table. Erasing the same buyers again changes nothing.
     """
+    with working_copies(spark):
+        return _erase_buyers(spark, star, buyers, warehouse_dir)
+
+
+def _erase_buyers(spark: SparkSession, star: Star, buyers: DataFrame, warehouse_dir: str) -> DataFrame:
     listed = buyers.select("user_uuid").filter(F.col("user_uuid").isNotNull()).distinct()
     marked = star.orders.join(listed.withColumn("_listed", F.lit(True)), "user_uuid", "left")
     lines = stored(marked.withColumn("_listed", F.coalesce("_listed", F.lit(False))), "marked-orders")
@@ -244,6 +261,7 @@ def run_all_reports(spark: SparkSession, star: Star, reports_dir: str) -> DataFr
     """
     versions = {name: tables.write_version(fn(star), reports_dir, name, single_file=True) for name, fn in REPORTS.items()}
     tables.publish(spark, reports_dir, versions)
+    tables.purge_replaced(spark, reports_dir)
     counts = [
         spark.read.parquet(tables.version_path(reports_dir, name, v)).select(
             F.lit(name).alias("report_name"), F.count(F.lit(1)).alias("rows")
@@ -287,6 +305,106 @@ def update_where(df: DataFrame, column: str, value: Column, condition: Column |
     return df.select(*[updated.alias(c) if c == column else F.col(f"`{c}`") for c in df.columns])
 
 
+@dataclass(frozen=True)
+class Correction:
+    """Sets ``column`` to ``value`` where ``where`` is true, or deletes these rows if no column is named."""
+
+    where: Column
+    column: str | None = None
+    value: Column | None = None
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        return delete_where(df, self.where) if self.column is None else update_where(df, self.column, self.value, self.where)
+
+
+def apply_corrections(spark: SparkSession, warehouse_dir: str, table: str, corrections: list[Correction]) -> DataFrame:
+    """Publishes each correction of a published table before the next one starts; returns the table after the last.
+
+    If another job publishes the table while a correction runs, that correction is
+    refused (``tables.PublishedMeanwhile``). It then leaves nothing behind, and those before it last.
+    """
+    for correction in corrections:
+        edit_table(spark, warehouse_dir, table, correction.apply)
+    return tables.read_current(spark, warehouse_dir, table)
+
+
+def edit_table(spark: SparkSession, warehouse_dir: str, table: str, edit: Callable[[DataFrame], DataFrame]) -> None:
+    """Publishes what ``edit`` makes of a published table, unless another job has published it meanwhile."""
+    version = tables.current_versions(spark, warehouse_dir).get(table)
+    if version is None:
+        raise ValueError(f"{table} has not been published under {warehouse_dir}")
+    edited = tables.write_version(edit(tables.read_version(spark, warehouse_dir, table, version)), warehouse_dir, table)
+    try:
+        tables.publish(spark, warehouse_dir, {table: edited}, replacing={table: version})
+    except tables.PublishedMeanwhile:
+        delete_written(spark, tables.version_path(warehouse_dir, table, edited))
+        raise
+
+
+# ------------------------------------------------------------------ deliveries
+
+
+def refresh_warehouse(spark: SparkSession, star: Star, warehouse_dir: str, delivery: str) -> DataFrame:
+    """Adds a delivery of new source rows to the published warehouse; returns published and set-aside rows per table.
+
+    ``star`` holds the rows of this delivery only, cleaned and typed. Of all dimension rows
+    delivered so far with one key, the one with the largest index is published. Order lines
+    whose keys find no dimension row wait in ``waiting_lines``, and are published with the
+    first delivery that completes them. Published order lines are never written again: a
+    delivery adds a folder with its own. A ``delivery`` that was applied already changes nothing.
+    """
+    with working_copies(spark):
+        current = tables.current_versions(spark, warehouse_dir)
+        applied = tables.read_current(spark, warehouse_dir, "deliveries")
+        if applied is None or not applied.where(F.col("delivery") == delivery).count():
+            _add_delivery(spark, star, warehouse_dir, delivery, current)
+        return _delivered_rows(spark, warehouse_dir)
+
+
+def _add_delivery(spark: SparkSession, star: Star, warehouse_dir: str, delivery: str, current: dict[str, str]) -> None:
+    added: dict[str, str] = {}
+    published = lambda name: tables.read_version(spark, warehouse_dir, name, current[name]) if name in current else None
+    attributes = {TYPED_NAMES[source]: attr for attr, source in SOURCES}
+    aside = []
+    for name, key in checks.PRIMARY_KEYS.items():
+        rows, before = getattr(star, attributes[name]), published(name)
+        rows = rows if before is None else before.unionByName(rows, allowMissingColumns=True)
+        # Stored, so that a row keeps its number.
+        rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), name)
+        order = F.struct("index", "_row") if "index" in rows.columns else F.col("_row")
+        best = stored(rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max_by("_row", order).alias("_row")).select("_row"), "kept-rows")
+        added[name] = tables.write_version(rows.join(best, "_row", "left_semi").drop("_row"), warehouse_dir, name)
+        aside.append(_set_aside(rows.join(best, "_row", "left_anti").drop("_row"), name, _reason(key)))
+    dims = {attributes[name]: _reader(spark, warehouse_dir, name, added) for name in checks.PRIMARY_KEYS}
+
+    waiting = published("waiting_lines")
+    lines = star.orders if waiting is None else star.orders.unionByName(waiting, allowMissingColumns=True)
+    marked = stored(checks.with_dangling_key(Star(orders=lambda: lines, **dims)), "marked-orders")
+    sound = F.col("dangling").isNull()
+    added["waiting_lines"] = tables.write_version(marked.filter(~sound).drop("dangling"), warehouse_dir, "waiting_lines")
+    growing = {
+        "orders_table": marked.filter(sound).drop("dangling"),
+        "set_aside_rows": reduce(DataFrame.unionByName, aside),
+        "deliveries": spark.createDataFrame([(delivery,)], "delivery string"),
+    }
+    new = {name: tables.write_version(df, warehouse_dir, name) for name, df in growing.items()}
+
+    # Lines published before keep their parents, as a key once held stays held.
+    broken = {name: n for name, n in _violations(Star(orders=_reader(spark, warehouse_dir, "orders_table", new), **dims)).items() if n}
+    if broken:
+        raise ValueError(f"rows that break a key remain: {broken}")
+    added |= {name: f"{current[name]}+{version}" if name in current else version for name, version in new.items()}
+    tables.publish(spark, warehouse_dir, added, replacing={name: current.get(name) for name in added})
+
+
+def _delivered_rows(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    rows = lambda name: tables.read_current(spark, warehouse_dir, name)
+    aside = {r["table_name"]: r["count"] for r in rows("set_aside_rows").groupBy("table_name").count().collect()}
+    aside["orders_table"] = rows("waiting_lines").count()
+    counts = [(name, rows(name).count(), aside.get(name, 0)) for name in TYPED_NAMES.values()]
+    return spark.createDataFrame(counts, "table_name string, published_rows long, set_aside_rows long")
+
+
 # ------------------------------------------------------------------ merges
 
 
@@ -311,11 +429,13 @@ def merge_by_key(existing: DataFrame | None, incoming: DataFrame, key: str, orde
 
     So neither merging an input again nor merging an older one later changes the table.
     """
-    return latest_per_key(incoming if existing is None else existing.unionByName(incoming), key, order)
+    return latest_per_key(incoming if existing is None else existing.unionByName(incoming, allowMissingColumns=True), key, order)
 
 
 def upsert_dimension(spark: SparkSession, incoming: DataFrame, key: str, warehouse_dir: str, table: str) -> DataFrame:
     """Merges ``incoming`` into the published ``table`` (created when missing) and publishes the result."""
-    existing = tables.read_current(spark, warehouse_dir, table)
-    merged = merge_by_key(existing, incoming, key)
-    return tables.replace_table(spark, merged, warehouse_dir, table)
+    version = tables.current_versions(spark, warehouse_dir).get(table)
+    existing = None if version is None else tables.read_version(spark, warehouse_dir, table, version)
+    merged = tables.write_version(merge_by_key(existing, incoming, key), warehouse_dir, table)
+    tables.publish(spark, warehouse_dir, {table: merged}, replacing={table: version})
+    return tables.read_version(spark, warehouse_dir, table, merged)

@@ -11,6 +11,8 @@ import os
 import sys
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,13 +82,52 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+#: Folders that this process wrote and may therefore delete, in the order of writing.
+_written: dict[str, None] = {}
+
+
+def note_written(path: str) -> str:
+    """Remembers that this process is about to write the new folder ``path``."""
+    _written[path] = None
+    return path
+
+
+def written_here(path: str) -> bool:
+    """Whether this process wrote ``path`` and hasn't deleted it since."""
+    return path in _written
+
+
+def delete_written(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that this process wrote; any other path is refused."""
+    if path not in _written:
+        raise ValueError(f"{path} was not written by this process")
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    del _written[path]
+
+
+@contextmanager
+def working_copies(spark: SparkSession) -> Iterator[None]:
+    """Deletes what ``stored`` writes inside the block when it ends; results must not read it any more."""
+    before = len(_stored)
+    try:
+        yield
+    finally:
+        while len(_stored) > before:
+            delete_written(spark, _stored.pop())
+
+
+_stored: list[str] = []
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet under the checkpoint root, and read back.
 
     Like ``cut_lineage``, for wide or large intermediates: the files are
     compressed, and later steps read only the columns they need.
     """
-    path = scratch_dir(df.sparkSession, purpose)
+    path = note_written(scratch_dir(df.sparkSession, purpose))
+    _stored.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

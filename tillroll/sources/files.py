@@ -8,14 +8,14 @@ upstream addition never breaks a load.
 from __future__ import annotations
 
 import os
-from functools import reduce
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from tillroll.functions.text import MISSING_TOKENS
+from tillroll.session import stored
 from tillroll.sources.schemas import RAW_SCHEMAS
 
 
@@ -77,20 +77,33 @@ def read_csv(
     return _tokens_to_null(df, schema) if missing_tokens_to_null else df
 
 
-def read_csv_files(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+#: One name of a header line, quoted or not.
+_HEADER_NAME = r'("(?:[^"]|"")*"|[^,]*)(?:,|$)'
+
+
+def read_csv_files(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False, files: str = "*") -> DataFrame:
     """A folder of CSV files, each with a header line and a column order of its own.
 
-    Files are read together with those of the same header, each set as in ``read_csv``.
+    Cells find their columns by a table of header lines, joined to them by file, so
+    there is one plan for any number of files and headers. Columns are typed as in
+    ``read_csv``. ``files`` is a pattern that file names must match.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value", F.monotonically_increasing_id().alias("line")
-    )
-    headers = lines.filter("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    sets = headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()
-    parts = [read_csv(spark, s["files"], schema, multi_line) for s in sets]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    file = F.col("_metadata.file_path").alias("_file")
+    lines = spark.read.option("pathGlobFilter", files).text(path).where("_metadata.file_block_start = 0")
+    first = lines.select(file, "value", F.monotonically_increasing_id().alias("line")).groupBy("_file").agg(F.min_by("value", "line").alias("header"))
+    names = F.transform(F.regexp_extract_all("header", F.lit(_HEADER_NAME), 1), lambda n: F.replace(F.regexp_replace(n, '^"|"$', ""), F.lit('""'), F.lit('"')))
+    headers = stored(first.select("_file", names.alias("_names")), "csv-headers")
+    # Column names are few, however many files there are.
+    known = headers.select(F.explode("_names").alias("name"), F.size("_names").alias("n")).groupBy("name").agg(F.max("n").alias("n")).collect()
+    extra = sorted({r["name"] for r in known} - {"", *schema.names})
+
+    cells = StructType([StructField(f"_c{i}", StringType()) for i in range(max((r["n"] for r in known), default=1))])
+    rows = spark.read.schema(cells).options(header=True, escape='"', multiLine=multi_line, pathGlobFilter=files).csv(path)
+    rows = rows.select(file, F.array(*cells.names).alias("_cells")).join(headers, "_file")
+    # The place of a name that the header lacks is 0, so its cell is null.
+    cell = lambda name: F.get("_cells", F.array_position("_names", F.lit(name)).cast("int") - 1)
+    typed = [cell(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    return _tokens_to_null(rows.select(*typed, *[cell(name).alias(name) for name in extra]), schema)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -109,16 +122,16 @@ def read_json_columns(spark: SparkSession, path: str, schema: StructType) -> Dat
     return _rows_of_columns(_documents(spark, path), schema)
 
 
-def read_json_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_json_files(spark: SparkSession, path: str, schema: StructType, files: str = "*") -> DataFrame:
     """A folder of JSON documents in either layout: arrays of records, or ``{column: {row: value}}``."""
-    docs = _documents(spark, path)
+    docs = _documents(spark, path, files)
     is_array = F.col("value").rlike(r"\A\s*\[")
     records = docs.filter(is_array).select(F.inline(F.from_json("value", ArrayType(schema))))
     return records.unionByName(_rows_of_columns(docs.filter(~is_array), schema))
 
 
-def _documents(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("_doc"))
+def _documents(spark: SparkSession, path: str, files: str = "*") -> DataFrame:
+    return spark.read.option("pathGlobFilter", files).text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("_doc"))
 
 
 def _rows_of_columns(docs: DataFrame, schema: StructType) -> DataFrame:
@@ -175,3 +188,19 @@ def read_object(
     if kind == "csv":
         return read_csv(spark, path, schema)
     return read_json(spark, path, schema, json_layout)
+
+
+def read_object_folder(spark: SparkSession, address: str, schema: StructType) -> DataFrame:
+    """All CSV and JSON files of one folder as one table; a file with another ending is refused.
+
+    The ending decides the format, exactly as it is written. Names that start with
+    ``_`` or ``.`` belong to no table and are passed over.
+    """
+    path = object_store_path(address)
+    # Only the names are read here.
+    names = spark.read.format("binaryFile").load(path).select("path")
+    other = names.where(~(F.col("path").endswith(".csv") | F.col("path").endswith(".json"))).orderBy("path").first()
+    if other:
+        raise ValueError(f"neither CSV nor JSON: {other['path']}")
+    text = read_csv_files(spark, path, schema, multi_line=True, files="*.csv")
+    return text.unionByName(read_json_files(spark, path, schema, files="*.json"), allowMissingColumns=True)

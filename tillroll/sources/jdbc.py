@@ -43,10 +43,10 @@ def read_table(
 
 
 def write_table(df: DataFrame, url: str, table: str, properties: dict[str, str], replace: bool = True, batch_size: int = 10_000) -> None:
-    """Writes ``df`` to ``table``, replacing its rows (and creating it when missing) or appending to it."""
+    """Writes ``df`` to ``table``: replaces it, columns included, or appends to it. A missing table is created."""
     (
         df.write.format("jdbc")
-        .options(url=url, dbtable=table, batchsize=str(batch_size), truncate="true", **properties)
+        .options(url=url, dbtable=table, batchsize=str(batch_size), **properties)
         .mode("overwrite" if replace else "append")
         .save()
     )

@@ -8,7 +8,8 @@ caller names; all of them keep a checkpoint there and resume from it. Each
 Joins are stream-static: order lines meet the typed products, stores and sale
 times as they stand when each micro-batch runs. Callers should pass those
 dimensions staged as files (``plans.warehouse.stage_star``), so a micro-batch
-reads them rather than re-cleaning the raw sources. Running totals keep their
+reads them rather than re-cleaning the raw sources. Revenue per hour keeps lines
+that find no partner yet, as sale times may arrive later. Other running totals keep their
 state in the checkpoint; none of them sets a watermark, because every row
 must count however late it arrives, so state grows with the number of keys
 (store codes, locations, hours of history), not with the number of rows.
@@ -26,6 +27,8 @@ from tillroll.functions import measures
 from tillroll.plans import conform, load
 from tillroll.plans.analytics import sale_calendar
 from tillroll.plans.star import Star
+from tillroll.session import stored, working_copies
+from tillroll.sources.tables import try_read
 from tillroll.streaming.sources import append_to_table, append_updates, latest_per_key
 
 
@@ -135,31 +138,61 @@ def sales_by_channel_result(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+#: What a line needs to be counted by hour.
+_LINE = ["date_uuid", "product_code", "product_quantity"]
+
+
+def _priced_and_timed(lines: DataFrame, star: Star) -> DataFrame:
+    """``lines`` with price and sale time, and ``complete``: whether a product and a sale time were found."""
+    products = star.products.select("product_code", "product_price", F.lit(True).alias("priced"))
+    instants = sale_calendar(star).select("date_uuid", "sale_at", F.lit(True).alias("timed"))
+    found = lines.join(products, "product_code", "left").join(instants, "date_uuid", "left")
+    return found.withColumn("complete", F.coalesce(F.col("priced") & F.col("timed"), F.lit(False))).drop("priced", "timed")
+
+
+def _by_hour(lines: DataFrame) -> DataFrame:
+    revenue = F.sum(measures.line_revenue(F.col("product_quantity"), F.col("product_price"))).cast("decimal(38,2)")
+    hours = lines.where("complete and sale_at is not null").groupBy(F.window("sale_at", "1 hour").alias("hour"))
+    return hours.agg(F.count(F.lit(1)).alias("sales"), F.sum("product_quantity").alias("units"), revenue.alias("revenue"))
+
+
 def start_hourly_revenue(orders: DataFrame, star: Star, root: str, available_now: bool = True) -> StreamingQuery:
-    """Running sales, units and exact revenue per hour of sale time; late rows update their hour."""
-    products = star.products.select("product_code", "product_price")
-    instants = sale_calendar(star).select("date_uuid", "sale_at").filter(F.col("sale_at").isNotNull())
-    lines = (
-        typed_orders(orders)
-        .join(products, "product_code")
-        .join(instants, "date_uuid")
-        .withColumn("revenue", measures.line_revenue(F.col("product_quantity"), F.col("product_price")))
-    )
-    totals = lines.groupBy(F.window("sale_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("product_quantity").alias("units"), F.sum("revenue").alias("revenue")
-    )
-    flat = totals.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sales", "units", "revenue"
-    )
-    log, checkpoint = _paths(root)
-    return append_updates(flat, log, checkpoint, available_now)
+    """Sales, units and exact revenue of each batch per hour of sale time.
 
+    Order lines may arrive before their sale time or product does. Such lines are written
+    beside the batch's hours and wait there; ``hourly_revenue_result`` counts them once
+    they find both. A batch writes its hours and its waiting lines in one go, and a batch that
+    was written already is passed over, so each line counts once whatever is restarted.
+    """
+    log, checkpoint = _paths(root)
 
-def hourly_revenue_result(spark: SparkSession, root: str) -> DataFrame:
-    latest = latest_per_key(spark.read.parquet(_paths(root)[0]), ["window_start"])
-    return latest.select(
-        "window_start",
-        "window_end",
+    def add(batch: DataFrame, batch_id: int) -> None:
+        written = try_read(batch.sparkSession, log)
+        if written is not None and written.where(F.col("batch_id") == batch_id).limit(1).count():
+            return
+        lines = batch.select(*_LINE, F.monotonically_increasing_id().alias("number"))
+        lines = stored(_priced_and_timed(lines, star), "hourly-lines")
+        waiting = lines.where("not complete").dropDuplicates(["number"]).select(F.struct(*_LINE).alias("line"))
+        both = _by_hour(lines).unionByName(waiting, allowMissingColumns=True)
+        both.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(log)
+
+    def add_and_clean(batch: DataFrame, batch_id: int) -> None:
+        with working_copies(batch.sparkSession):
+            add(batch, batch_id)
+
+    writer = typed_orders(orders).writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_and_clean)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def hourly_revenue_result(spark: SparkSession, root: str, star: Star) -> DataFrame:
+    """Revenue per hour so far. Lines that waited for their sale time or product count if ``star`` has both."""
+    log = spark.read.parquet(_paths(root)[0])
+    found = _by_hour(_priced_and_timed(log.where("line is not null").select("line.*"), star))
+    totals = log.where("hour is not null").select(found.columns).unionByName(found).groupBy("hour")
+    return totals.agg(F.sum("sales").alias("sales"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")).select(
+        F.col("hour.start").alias("window_start"),
+        F.col("hour.end").alias("window_end"),
         F.col("sales").cast("long"),
         F.col("units").cast("long"),
         measures.money("revenue").alias("total_sales"),
