@@ -8,11 +8,11 @@ frequent group takes part in the next join: a long phrase can't be frequent unle
 its parts are.
 
 Texts hold a relation of single words already, in order, so that one isn't written
-again. Pairs of words are too many to write down either: they are counted by hash
-first, and only places of promising pairs are stored. Hashes merely select; all counts
-in the result are of the phrases themselves. Frequent groups reach the joins as a
-bitmap of fixed size. Where it is crowded, more places than needed are stored, and
-the result stays the same.
+again. What a join finds is counted by hash first, and only places of promising phrases
+are stored, since most phrases are rare. Hashes merely select; all counts in the result
+are of the phrases themselves. Frequent and promising phrases reach the tasks as bitmaps
+of fixed size. Where one is crowded, more places than needed are stored, and the result
+stays the same.
 
 Everything is counted for each language by itself. Texts of a null language count as
 ``und``; null and empty texts have no words. Each row is a text of its own, whatever
@@ -21,8 +21,9 @@ its id, and other columns play no part.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +41,20 @@ PIECE_ENDS = np.isin(_every, np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 IN_WORD = ~(PIECE_ENDS | (_every == 32) | (_every == 9))
 NOT_SPACE = _every != 32
 
-#: Bits of the table that tells tasks which phrases are frequent.
-BITS = 26
-#: Pairs that a task collects before it counts them.
-PAIRS_AT_ONCE = 1 << 23
+#: Bits of the table that tells tasks which phrases are frequent, and of the hashes that are counted to select phrases.
+BITS, COUNTED_BITS = 26, 40
+#: Phrases that a task collects before it counts them.
+AT_ONCE = 1 << 23
+
+
+class Places(NamedTuple):
+    """Where phrases stand: their text's row and the place in it, in order, and their hashes. ``spell`` gives the chosen ones as text."""
+
+    lang: pa.Array
+    row: np.ndarray
+    at: np.ndarray
+    hash: np.ndarray
+    spell: Callable[[np.ndarray], pa.Array]
 
 
 def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -99,13 +110,10 @@ def collocations(docs: DataFrame, text_column: str, lang_column: str, longest: i
     words = stored(texts.mapInArrow(_words, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "phrase-words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     counts = [words.where(F.col("n") >= least)]
-    relation = None
+    relation = texts
     for size in range(2, longest + 1):
-        frequent = _shared(texts, _frequent_bitmap(counts[-1], size - 1))
-        if size == 2:
-            relation = texts.mapInArrow(_pair_places(frequent, _promising_pairs(texts, frequent, least)), PLACES)
-        else:
-            relation = relation.mapInArrow(_longer_places(frequent, size - 1), PLACES)
+        find = _joiner(_shared(texts, _frequent_bitmap(counts[-1], size - 1)), size - 1)
+        relation = relation.mapInArrow(_stored_places(find, _promising(relation, find, least)), PLACES)
         if size < longest:
             relation = stored(relation, f"places-{size}")
         found = relation.select("lang", F.explode("phrase").alias("phrase")).groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("n"))
@@ -133,24 +141,59 @@ def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([lang, word, pa.array(times)], ["lang", "phrase", "n"])
 
 
-def _pairs(part: pa.RecordBatch, frequent: np.ndarray) -> tuple:
-    """Bytes and words of the texts, the place of each pair of neighbouring frequent words, and the pair's hash."""
+def _joiner(frequent, size: int) -> Callable[[pa.RecordBatch], Iterator[Places]]:
+    """Joins each frequent phrase of ``size`` words with the one that begins a word later."""
+
+    def join(batch: pa.RecordBatch) -> Iterator[Places]:
+        if size > 1:
+            yield _longer(batch, frequent.value, size)
+        else:
+            yield from (_pairs(part, frequent.value) for part in slices(batch, "text", 4 << 20))
+
+    return join
+
+
+def _pairs(part: pa.RecordBatch, frequent: np.ndarray) -> Places:
     data, table = word_table(part.column("text"), IN_WORD)
     known = _contains(frequent, table.hash)
     at = np.flatnonzero(run_breaks(data, table, PIECE_ENDS) & known[1:] & known[:-1])
-    return data, table, at, _joined(table.hash[at], table.hash[at + 1])
+    row = table.text[at]
+
+    def spell(chosen: np.ndarray) -> pa.Array:
+        coded = spelled(data, table, IN_WORD)
+        word = coded.indices.to_numpy()
+        return _spelled_pairs(coded.dictionary, word[at[chosen]], word[at[chosen] + 1])
+
+    first = np.searchsorted(table.text, np.arange(part.num_rows))
+    return Places(part.column("lang"), row, at - first[row], _joined(table.hash[at], table.hash[at + 1]), spell)
 
 
-def _promising_pairs(texts: DataFrame, frequent, least: int):
-    """A bitmap of the hashes that pairs of frequent words have ``least`` times or more."""
+def _longer(batch: pa.RecordBatch, frequent: np.ndarray, size: int) -> Places:
+    lists = batch.column("phrase")
+    coded = lists.flatten().dictionary_encode()
+    hashes = _phrase_hashes(coded.dictionary, size)
+    phrase, at = coded.indices.to_numpy(), batch.column("at").flatten().to_numpy()
+    row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    own = _contains(frequent, hashes)[phrase]
+    i = np.flatnonzero((at[1:] == at[:-1] + 1) & (row[1:] == row[:-1]) & own[1:] & own[:-1])
+
+    def spell(chosen: np.ndarray) -> pa.Array:
+        last = pc.replace_substring_regex(coded.dictionary, "^.* ", "")
+        return _spelled_pairs(coded.dictionary, phrase[i[chosen]], phrase[i[chosen] + 1], last)
+
+    return Places(batch.column("lang"), row[i], at[i], _joined(hashes[phrase[i]], hashes[phrase[i + 1]]), spell)
+
+
+def _promising(relation: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Places]], least: int):
+    """A bitmap of the hashes that ``least`` or more places have."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
-                held.append(_pairs(part, frequent.value)[3])
+            for places in find(batch):
+                held.append(places.hash >> np.uint64(64 - COUNTED_BITS))
                 size += len(held[-1])
-                if size >= PAIRS_AT_ONCE:
+                if size >= AT_ONCE:
                     yield from counted(held)
                     held, size = [], 0
         if held:
@@ -159,36 +202,26 @@ def _promising_pairs(texts: DataFrame, frequent, least: int):
     def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         hashes, times = np.unique(np.concatenate(held), return_counts=True)
         for i in range(0, len(hashes), 1 << 16):
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[i : i + (1 << 16)].view(np.int64)), pa.array(times[i : i + (1 << 16)])], ["pair", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[i : i + (1 << 16)].view(np.int64)), pa.array(times[i : i + (1 << 16)])], ["hash", "n"])
 
-    # The tasks have added up their pairs already, so they meet before Spark adds them.
-    pairs = texts.mapInArrow(count, "pair long, n long").repartition("pair").groupBy("pair").agg(F.sum("n").alias("n"))
-    return _shared(texts, _bitmap(pairs.where(F.col("n") >= least).select(F.shiftrightunsigned("pair", 64 - BITS).alias("slot"))))
+    # The tasks have added up their own already, so they meet before Spark adds them.
+    hashes = relation.mapInArrow(count, "hash long, n long").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
+    return _shared(relation, _bitmap(hashes.where(F.col("n") >= least).select(F.shiftright("hash", COUNTED_BITS - BITS).alias("slot"))))
 
 
-def _place_rows(lang: pa.Array, row: np.ndarray, at: np.ndarray, phrase: pa.Array) -> pa.RecordBatch:
-    """A row for each text that has any places, with all of them in order."""
-    rows, starts = np.unique(row, return_index=True)
-    offsets = pa.array(np.append(starts, len(row)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(offsets, x) for x in (pa.array(at.astype(np.int32)), phrase)]
-    return pa.RecordBatch.from_arrays([lang.take(pa.array(rows)), *lists], ["lang", "at", "phrase"])
+def _stored_places(find: Callable[[pa.RecordBatch], Iterator[Places]], promising):
+    """A row for each text that has promising phrases, with all their places in order."""
 
-
-def _pair_places(frequent, promising):
-    """Where the promising pairs of words stand in each text."""
-
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
-                data, table, at, pairs = _pairs(part, frequent.value)
-                at = at[_contains(promising.value, pairs)]
-                coded = spelled(data, table, IN_WORD)
-                word = coded.indices.to_numpy()
-                phrase = _spelled_pairs(coded.dictionary, word[at], word[at + 1])
-                first = np.searchsorted(table.text, np.arange(part.num_rows))
-                yield _place_rows(part.column("lang"), table.text[at], at - first[table.text[at]], phrase)
+            for places in find(batch):
+                chosen = np.flatnonzero(_contains(promising.value, places.hash))
+                texts, starts = np.unique(places.row[chosen], return_index=True)
+                offsets = pa.array(np.append(starts, len(chosen)).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(offsets, x) for x in (pa.array(places.at[chosen].astype(np.int32)), places.spell(chosen))]
+                yield pa.RecordBatch.from_arrays([places.lang.take(pa.array(texts)), *lists], ["lang", "at", "phrase"])
 
-    return find
+    return rows
 
 
 def _spelled_pairs(texts: pa.Array, first: np.ndarray, second: np.ndarray, last: pa.Array | None = None) -> pa.Array:
@@ -200,24 +233,6 @@ def _spelled_pairs(texts: pa.Array, first: np.ndarray, second: np.ndarray, last:
     return made.take(codes.indices)
 
 
-def _longer_places(frequent, size: int):
-    """Joins each frequent phrase of ``size`` words with the one that begins a word later."""
-
-    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("phrase")
-            coded = lists.flatten().dictionary_encode()
-            known = _contains(frequent.value, _phrase_hashes(coded.dictionary, size)) if len(coded) else np.zeros(0, bool)
-            phrase, at = coded.indices.to_numpy(), batch.column("at").flatten().to_numpy()
-            row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-            own = known[phrase]
-            i = np.flatnonzero((at[1:] == at[:-1] + 1) & (row[1:] == row[:-1]) & own[1:] & own[:-1])
-            last = pc.replace_substring_regex(coded.dictionary, "^.* ", "")
-            yield _place_rows(batch.column("lang"), row[i], at[i], _spelled_pairs(coded.dictionary, phrase[i], phrase[i + 1], last))
-
-    return join
-
-
 def _best(counts: list[DataFrame], totals: DataFrame, percent: int, first: int) -> DataFrame:
     every = reduce(DataFrame.unionByName, counts)
     phrases = reduce(DataFrame.unionByName, counts[1:]).select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
