@@ -3,7 +3,8 @@
 Each stage is a function of (spark, docs, source_dir) that returns what it keeps.
 Its result is written as Parquet before the next stage reads it, so a lost
 executor costs part of one stage. ``source_dir`` holds the tables ``labels`` and
-``benchmark``. Documents are named by ``doc_id``; null ids are kept as they are.
+``benchmark``. Ids may be null or repeat: a stage numbers its rows, so each row is kept or
+dropped for its own text. ``doc_id`` only finds the labels of a document.
 
 All stages but the last return the columns that they were given. Mixing repeats
 documents of rare languages; the last stage adds the ``shard``, and
@@ -29,6 +30,19 @@ LEAST_QUALITY = 0.5
 SHARD_BYTES = 32 << 20
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a column that numbers their rows, and its name. Stored, so that a row keeps its number."""
+    name = "row"
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents"), name
+
+
+def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose numbers ``dropped`` has as ``id``. These are stored, so Spark knows how few they are."""
+    return docs.join(stored(dropped.select(F.col("id").alias(row)), "dropped-documents"), row, "left_anti").drop(row)
+
+
 def drop_poor_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps documents that the quality model doesn't reject."""
     labels = spark.read.parquet(table_path(source_dir, "labels"))
@@ -37,15 +51,15 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps one document of each group that shares 80 % of its five-word shingles."""
-    groups = near_duplicate_groups(docs, "doc_id", "text")
-    return docs.join(groups.where("not kept").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    docs, row = _numbered(docs)
+    return _without(docs, row, near_duplicate_groups(docs, row, "text").where("not kept"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more are passages of the benchmark."""
     items = spark.read.parquet(table_path(source_dir, "benchmark")).select("item_id", "text")
-    found = contamination.find_passages(docs, "doc_id", "text", items)
-    return docs.join(found.where(contamination.is_contaminated()).select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    docs, row = _numbered(docs)
+    return _without(docs, row, contamination.find_passages(docs, row, "text", items).where(contamination.is_contaminated()))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -53,19 +67,20 @@ def mix_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
     labels = spark.read.parquet(table_path(source_dir, "labels")).select("doc_id")
     labelled = docs.select("doc_id", "lang").join(labels, "doc_id", "left_semi")
     model = fit_domains(docs, "doc_id", "text", labelled, "lang", list(LANGUAGE_WEIGHTS))
-    rates = mixing_rates(docs, "doc_id", "text", model, LANGUAGE_WEIGHTS)
-    copies = rates.where("copies <> 1").select(F.col("id").alias("doc_id"), "copies")
-    times = F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))
-    return docs.join(copies, "doc_id", "left").withColumn("_copy", F.explode(times)).select(docs.columns)
+    docs, row = _numbered(docs)
+    rates = mixing_rates(docs, row, "text", model, LANGUAGE_WEIGHTS).where("copies <> 1")
+    times = stored(rates.select(F.col("id").alias(row), F.col("copies").alias(f"{row}_times")), "document-copies")
+    copies = F.array_repeat(F.lit(0), F.coalesce(f"{row}_times", F.lit(1)))
+    return docs.join(times, row, "left").withColumn(f"{row}_copy", F.explode(copies)).drop(row, f"{row}_times", f"{row}_copy")
 
 
 def shard(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Deals the documents into shards of like documents and near-equal bytes."""
-    placed = with_shards(docs, "doc_id", "text", ["n_chars", "lang", "source"], target_bytes=SHARD_BYTES)
-    # Copies of a document share its shard.
-    shards = stored(placed.where("id is not null").groupBy("id").agg(F.min("shard").alias("shard")).withColumnRenamed("id", "doc_id"), "document-shards")
+    """Deals the documents into shards of like documents and near-equal bytes. An earlier ``shard`` column is replaced."""
+    docs, row = _numbered(docs.drop("shard"))
+    placed = with_shards(docs, row, "text", ["n_chars", "lang", "source"], target_bytes=SHARD_BYTES)
+    shards = stored(placed.select(F.col("id").alias(row), "shard"), "document-shards")
     count = 1 + (shards.agg(F.max("shard")).first()[0] or 0)
-    return docs.join(shards, "doc_id", "left").withColumn("shard", F.coalesce("shard", F.lit(0))).repartitionById(count, F.col("shard"))
+    return docs.join(shards, row).drop(row).repartitionById(count, F.col("shard"))
 
 
 STAGES = [
