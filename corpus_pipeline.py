@@ -31,11 +31,15 @@ SHARD_BYTES = 32 << 20
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with a column that numbers their rows, and its name. Stored, so that a row keeps its number."""
+    """The documents with a column that numbers their rows, and its name.
+
+    A stage reads its documents from files, which are cut into parts the same way each
+    time, so a row has the same number wherever the stage reads it.
+    """
     name = "row"
     while name in {c.lower() for c in docs.columns}:
         name += "_"
-    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents"), name
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
 
 
 def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
