@@ -50,3 +50,21 @@ def test_long_passage_of_short_lines(documents):
 
 def test_empty_table(documents):
     assert without_repeated_lines(documents([]), "doc_id", "text").count() == 0
+
+
+def test_rows_count_by_themselves_whatever_their_ids(spark):
+    passage = "".join(f"line {k} of a passage that two texts share\n" for k in range(6))
+    rows = [(5, passage), (5, "Own text of the second row.\n" + "x\n" * 3), (5, passage), (None, passage), (None, "Own text without an id."), (None, None)]
+    docs = spark.createDataFrame([(i, t, "c", "r", 7) for i, t in rows], "doc_id long, text string, covered string, row string, lines_removed int")
+    got = without_repeated_lines(docs, "doc_id", "text").collect()
+    assert sorted(map(str, (r["text"] for r in got))) == sorted(map(str, [passage, rows[1][1], "", "", rows[4][1], None]))
+    assert {(r["covered"], r["row"]) for r in got} == {("c", "r")} and sum(r["lines_removed"] for r in got) == 14
+    # Null ids come first.
+    assert next(r for r in got if r["text"] == passage)["doc_id"] is None
+
+
+def test_a_passage_in_most_texts_and_a_very_long_text(documents):
+    passage = "".join(f"line {k} that a great many texts share\n" for k in range(4))
+    long = "".join(f"own line {k}\n" for k in range(50_000))
+    got = without_repeated_lines(documents([long, *[f"Text {k}.\n{passage}" for k in range(2000)], long]), "doc_id", "text").collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {0: long, 1: f"Text 0.\n{passage}", **{k + 1: f"Text {k}.\n" for k in range(1, 2000)}, 2001: ""}
