@@ -21,6 +21,7 @@ from tillroll.llm.mixing import fit_domains, mixing_rates
 from tillroll.llm.near_duplicates import near_duplicate_groups
 from tillroll.llm.quality import fit_quality, quality
 from tillroll.llm.queries import LANGUAGE_WEIGHTS
+from tillroll.llm.rows import numbered
 from tillroll.llm.sharding import with_shards
 from tillroll.session import stored
 from tillroll.sources.files import table_path
@@ -30,18 +31,6 @@ LEAST_QUALITY = 0.5
 SHARD_BYTES = 32 << 20
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with a column that numbers their rows, and its name.
-
-    A stage reads its documents from files, which are cut into parts the same way each
-    time, so a row has the same number wherever the stage reads it.
-    """
-    name = "row"
-    while name in {c.lower() for c in docs.columns}:
-        name += "_"
-    return docs.withColumn(name, F.monotonically_increasing_id()), name
-
-
 def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose numbers ``dropped`` has as ``id``. These are stored, so Spark knows how few they are."""
     return docs.join(stored(dropped.select(F.col("id").alias(row)), "dropped-documents"), row, "left_anti").drop(row)
@@ -55,14 +44,14 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps one document of each group that shares 80 % of its five-word shingles."""
-    docs, row = _numbered(docs)
+    docs, row = numbered(docs)
     return _without(docs, row, near_duplicate_groups(docs, row, "text").where("not kept"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more are passages of the benchmark."""
     items = spark.read.parquet(table_path(source_dir, "benchmark")).select("item_id", "text")
-    docs, row = _numbered(docs)
+    docs, row = numbered(docs)
     return _without(docs, row, contamination.find_passages(docs, row, "text", items).where(contamination.is_contaminated()))
 
 
@@ -71,7 +60,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
     labels = spark.read.parquet(table_path(source_dir, "labels")).select("doc_id")
     labelled = docs.select("doc_id", "lang").join(labels, "doc_id", "left_semi")
     model = fit_domains(docs, "doc_id", "text", labelled, "lang", list(LANGUAGE_WEIGHTS))
-    docs, row = _numbered(docs)
+    docs, row = numbered(docs)
     rates = mixing_rates(docs, row, "text", model, LANGUAGE_WEIGHTS).where("copies <> 1")
     times = stored(rates.select(F.col("id").alias(row), F.col("copies").alias(f"{row}_times")), "document-copies")
     copies = F.array_repeat(F.lit(0), F.coalesce(f"{row}_times", F.lit(1)))
@@ -80,7 +69,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def shard(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Deals the documents into shards of like documents and near-equal bytes. An earlier ``shard`` column is replaced."""
-    docs, row = _numbered(docs.drop("shard"))
+    docs, row = numbered(docs.drop("shard"))
     placed = with_shards(docs, row, "text", ["n_chars", "lang", "source"], target_bytes=SHARD_BYTES)
     shards = stored(placed.select(F.col("id").alias(row), "shard"), "document-shards")
     count = 1 + (shards.agg(F.max("shard")).first()[0] or 0)
