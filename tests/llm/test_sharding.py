@@ -6,7 +6,7 @@ import random
 import zlib
 from collections import defaultdict
 
-from tillroll.llm.sharding import with_shards
+from tillroll.llm.sharding import shard_tree, with_shards
 
 DIMENSIONS = ["n_chars", "source", "lang"]
 
@@ -26,6 +26,9 @@ def test_bytes_are_near_equal_despite_copies(spark):
     assert len(got) == len(rows) and sorted(sizes) == list(range(7))
     assert max(sizes.values()) - min(sizes.values()) < 0.02 * sum(sizes.values()) / 7 + 2 * 616
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    tree = shard_tree(docs, "doc_id", "text", DIMENSIONS, shards=7)
+    alone = docs.select("doc_id", tree.shard(docs, "doc_id", "text").alias("shard")).collect()
+    assert {r["doc_id"]: r["shard"] for r in alone} == {r["id"]: r["shard"] for r in got}
 
 
 def test_small_and_empty_tables(documents):
