@@ -22,7 +22,7 @@ from tillroll.llm.near_duplicates import near_duplicate_groups
 from tillroll.llm.quality import fit_quality, quality
 from tillroll.llm.queries import LANGUAGE_WEIGHTS
 from tillroll.llm.rows import numbered
-from tillroll.llm.sharding import with_shards
+from tillroll.llm.sharding import shard_tree
 from tillroll.session import stored
 from tillroll.sources.files import table_path
 
@@ -70,10 +70,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 def shard(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Deals the documents into shards of like documents and near-equal bytes. An earlier ``shard`` column is replaced."""
     docs, row = numbered(docs.drop("shard"))
-    placed = with_shards(docs, row, "text", ["n_chars", "lang", "source"], target_bytes=SHARD_BYTES)
-    shards = stored(placed.select(F.col("id").alias(row), "shard"), "document-shards")
-    count = 1 + (shards.agg(F.max("shard")).first()[0] or 0)
-    return docs.join(shards, row).drop(row).repartitionById(count, F.col("shard"))
+    tree = shard_tree(docs, row, "text", ["n_chars", "lang", "source"], target_bytes=SHARD_BYTES)
+    return docs.withColumn("shard", tree.shard(docs, row, "text")).drop(row).repartitionById(tree.shards, F.col("shard"))
 
 
 STAGES = [
