@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.components import connected_components, link_through, shared_card_groups
+from tillroll.operators.components import _large_star, connected_components, link_through, shared_card_groups
 from tillroll.operators.window import with_next_in_order
 from tillroll.plans.star import Star
 
@@ -80,6 +80,28 @@ def test_a_long_chain_is_one_component(spark):
     assert got == dict.fromkeys(ids, 0) | {1000: 1000, 1001: 1000, 2000: 2000}
 
 
+def test_joins_of_a_hot_vertex_are_split(spark):
+    ids = F.col("id") + 1_000
+    links = spark.range(40_000).select(ids.alias("u"), F.when(ids % 2 == 0, 1).otherwise(ids - 1).cast("long").alias("v"))
+    lowered = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k) for k in lowered}
+    try:
+        for k, v in lowered.items():
+            spark.conf.set(k, v)
+        hung = _large_star(links.repartition(8))
+        assert hung.count() == 40_000
+        hung.collect()
+        assert "skew=true" in hung._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_shared_card_groups_on_tables(spark, small_dir):
     orders = Star.from_sources(spark, small_dir).orders
     edges = [(r[0], r[1]) for r in orders.select("user_uuid", "card_number").dropna().distinct().collect()]

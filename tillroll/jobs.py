@@ -408,6 +408,11 @@ def buyer_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame
     return analytics.buyer_retention_by_cohort(_star(spark, source_dir))
 
 
+def card_fraud_screen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cards used in shops of different countries within one day, for fraud review."""
+    return analytics.card_fraud_screen(_star(spark, source_dir))
+
+
 def same_person_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """User records that share an email address or phone number, directly or through others."""
     return analytics.same_person_groups(_star(spark, source_dir))

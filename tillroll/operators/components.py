@@ -8,8 +8,8 @@ of the graph and needs no limit. The rounds end when the links no longer
 change; each component is then a star around its smallest id.
 
 A round is two grouped minimums, each joined back to the links. Minimums
-combine on each task first, and the joins carry two ids a row, so a vertex
-linked to a third of all others stays splittable. The links are checkpointed
+combine on each task first, and adaptive execution splits the joins where a vertex
+is linked to a large part of all others. The links are checkpointed
 every round, which keeps plans short and lets a lost executor cost one round.
 """
 
@@ -55,16 +55,25 @@ def _downward(links: DataFrame) -> DataFrame:
     return links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
 
 
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    """The smallest neighbour ``m`` of each vertex ``u``.
+
+    Spark splits a hot vertex in a join only if both sides are shuffled for that join.
+    Grouping by a hash as well keeps the join from reusing this grouping's shuffle.
+    """
+    return links.groupBy("u", F.xxhash64("u").alias("hash")).agg(F.min("v").alias("m")).drop("hash")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hangs each vertex's larger neighbours under the smallest of its neighbourhood."""
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    least = _least_neighbours(both).select("u", F.least("u", "m").alias("m"))
     return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hangs each vertex and its smaller neighbours under the smallest of them."""
-    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    least = _least_neighbours(links)
     moved = links.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(least.select("u", F.col("m").alias("v")))
 

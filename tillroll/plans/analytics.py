@@ -651,6 +651,39 @@ def buyer_retention_by_cohort(star: Star) -> DataFrame:
     return counts.select("*", measures.percentage("buyers", everyone).alias("retention_pct"))
 
 
+def card_fraud_screen(star: Star, within_hours: int = 24) -> DataFrame:
+    """Cards used in offline shops of different countries at most ``within_hours`` apart.
+
+    Two sales conflict however many others lie between them. One row for each card
+    with a conflict, over all its conflicting sales: their number, their countries, and the first and last of them.
+
+    A card's sales are compared within weeks; one near the edge of its week is seen
+    from the next week, too. So a card with a large part of all sales is spread over as many tasks as it has weeks.
+    """
+    reach = within_hours * 3600
+    week = max(7 * 86400, reach)
+    shops = star.stores.where(F.col("store_type").isin(*measures.OFFLINE_STORE_TYPES)).select("store_code", "country_code").dropna().distinct()
+    times = sale_calendar(star).select("date_uuid", "sale_at").dropna()
+    lines = star.orders.select("card_number", "index", "store_code", "date_uuid").dropna().join(shops, "store_code").join(times, "date_uuid")
+    # A line that was delivered twice counts once.
+    sales = lines.select("card_number", "index", "country_code", "sale_at").distinct()
+
+    second = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("sale_at"))
+    in_week = lambda t: F.floor(t / week)
+    seen = F.array_distinct(F.array(*[in_week(F.col("second") + d) for d in (0, -reach, reach)]))
+    spread = sales.withColumn("second", second).select("*", F.explode(seen).alias("week"))
+    near = lambda *same: F.count(F.lit(1)).over(Window.partitionBy("card_number", "week", *same).orderBy("second").rangeBetween(-reach, reach))
+    # Sales of another country and another line: all, less those that share either.
+    others = near() - near("country_code") - near("index") + near("country_code", "index")
+    flagged = spread.withColumn("others", others).where((F.col("others") > 0) & (F.col("week") == in_week(F.col("second"))))
+    return flagged.groupBy("card_number").agg(
+        F.count_distinct("index").alias("flagged_sales"),
+        F.count_distinct("country_code").alias("countries"),
+        F.min("sale_at").alias("first_at"),
+        F.max("sale_at").alias("last_at"),
+    )
+
+
 def same_person_groups(star: Star) -> DataFrame:
     """User records linked, directly or through others, by an equal email address or phone number.
 

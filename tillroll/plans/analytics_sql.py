@@ -329,6 +329,20 @@ SELECT c AS cohort_year, since AS years_since, n AS buyers,
 FROM counts
 """)
 
+CARD_FRAUD_SCREEN = _q("""
+, sales AS (
+    SELECT DISTINCT f.card_number, f."index" AS line, s.country_code, d.sale_at
+    FROM fact f JOIN stores_t s ON f.store_code = s.store_code JOIN dates_t d ON f.date_uuid = d.date_uuid
+    WHERE s.store_type IN ('Mall Kiosk', 'Super Store', 'Local', 'Outlet')
+      AND f.card_number IS NOT NULL AND s.country_code IS NOT NULL AND d.sale_at IS NOT NULL
+)
+SELECT a.card_number, count(DISTINCT a.line) AS flagged_sales, count(DISTINCT a.country_code) AS countries,
+       min(a.sale_at) AS first_at, max(a.sale_at) AS last_at
+FROM sales a JOIN sales b ON a.card_number = b.card_number AND a.line <> b.line AND a.country_code <> b.country_code
+     AND b.sale_at BETWEEN a.sale_at - INTERVAL 24 HOURS AND a.sale_at + INTERVAL 24 HOURS
+GROUP BY a.card_number
+""")
+
 # Query name -> SQL stating its result, for the analytics in this package.
 SALES_MART = _q(f"""
 SELECT f."index", d.sale_at, f.user_uuid, u.country_code AS user_country, f.card_number, c.card_provider, f.store_code,
@@ -372,6 +386,7 @@ FROM shared QUALIFY companion_rank <= 10
 """)
 
 ANALYTICS_SQL = {
+    "card_fraud_screen": CARD_FRAUD_SCREEN,
     "buyer_retention_by_cohort": BUYER_RETENTION_BY_COHORT,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "build_sales_mart": SALES_MART,
