@@ -39,10 +39,11 @@ def without_repeated_lines(docs: DataFrame, id_column: str, text_column: str, li
     texts = docs.where(F.col(text_column).isNotNull())
     runs = texts.select(F.col(id_column).alias("id"), F.col(row).alias("row"), F.posexplode(_runs(lines)).alias("at", "run"))
     runs = stored(runs, "line-runs")
-    # Stored before the joins, so that Spark knows their size and can split the runs that are in very many texts.
+    # Stored before the joins, so that Spark can split the runs that are in very many texts.
+    # Repeated runs and covered lines grow with the corpus, so neither is broadcast at any size.
     firsts = runs.groupBy("run").agg(F.min(F.struct("id", "row", "at")).alias("first"), F.count(F.lit(1)).alias("times"))
     firsts = stored(firsts.where("times > 1").drop("times"), "repeated-runs")
-    later = runs.join(firsts, "run").where(F.struct("id", "row", "at") > F.col("first")).select("row", "at")
+    later = runs.join(firsts.hint("merge"), "run").where(F.struct("id", "row", "at") > F.col("first")).select("row", "at")
     # Runs that overlap or touch are one passage.
     in_order = Window.partitionBy("row").orderBy("at")
     apart = F.coalesce(F.col("at") - F.lag("at").over(in_order) > RUN, F.lit(False)).cast("int")
@@ -51,7 +52,7 @@ def without_repeated_lines(docs: DataFrame, id_column: str, text_column: str, li
     covered, rest = f"{row}_covered", f"{row}_rest"
     later = passages.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("start", "stop")).alias(covered))
 
-    joined = docs.join(stored(later, "covered-lines"), row, "left")
+    joined = docs.join(stored(later, "covered-lines").hint("merge"), row, "left")
     # Held in a one-element array, so that the text is cut into lines once.
     held = F.array(F.struct(lines.alias("lines"), F.col(covered).alias("covered")))
     cut = F.when(F.col(covered).isNotNull(), F.transform(held, lambda h: _without_covered(h, least_chars))[0])
