@@ -52,6 +52,31 @@ def test_object_reader_refuses_unknown_types(spark):
         files.read_object(spark, "s3://bucket/file.xlsx", SCHEMA)
 
 
+class BusyService:
+    """Made up for the test: notes each call; id 1 answers the third time, id 2 never, and id 3 doesn't exist."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def __call__(self, record_id: int) -> tuple[int, str | None]:
+        calls = sum(name.startswith(f"{record_id}-") for name in os.listdir(self.folder))
+        open(os.path.join(self.folder, f"{record_id}-{calls}"), "w").close()
+        if record_id == 3:
+            return 404, None
+        if record_id == 2 or (record_id == 1 and calls < 2):
+            return 503, None
+        return 200, str(record_id)
+
+
+def test_only_failed_ids_are_fetched_again(spark, tmp_path):
+    answers = rest.fetch_in_rounds(spark.range(5), BusyService(str(tmp_path)), partitions=2, rounds=3, wait=0.01)
+    for _ in range(2):  # reading twice fetches nothing anew
+        got = {r["id"]: (r["status"], r["body"]) for r in answers.collect()}
+        assert got == {0: (200, "0"), 1: (200, "1"), 2: (503, None), 3: (404, None), 4: (200, "4")}
+    calls = [int(name.split("-")[0]) for name in os.listdir(tmp_path)]
+    assert {i: calls.count(i) for i in range(5)} == {0: 1, 1: 3, 2: 3, 3: 1, 4: 1}
+
+
 def test_fetch_keeps_failed_ids(spark, tmp_path):
     # Made-up store records served from files.
     for i in (0, 1, 3):

@@ -6,21 +6,26 @@ times threads. Every id yields one row: its HTTP status and the response
 body. Failed ids stay in the result with their status (0 when no response
 came back at all) instead of vanishing, and the records of successful ids
 are parsed with an explicit schema.
+
+A service that is busy or briefly gone answers later: ids that failed so are
+asked for again in further rounds, with longer waits, while all answers so far
+stay stored.
 """
 
 from __future__ import annotations
 
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tillroll.session import ship_by_value
+from tillroll.session import ship_by_value, stored
 
 FETCH_SCHEMA = StructType(
     [
@@ -80,6 +85,41 @@ def fetch_all(ids: DataFrame, fetch: Fetch, id_column: str = "id", partitions: i
     return source.mapInPandas(run, FETCH_SCHEMA)
 
 
+def may_answer_later(status: Column) -> Column:
+    """Whether a failure may pass: no response, a timeout, too many requests or a fault of the server."""
+    return status.isin(0, 408, 425, 429) | status.between(500, 599)
+
+
+def fetch_in_rounds(
+    ids: DataFrame,
+    fetch: Fetch,
+    id_column: str = "id",
+    partitions: int | None = None,
+    threads: int = 8,
+    rounds: int = 3,
+    wait: float = 1.0,
+) -> DataFrame:
+    """Like ``fetch_all``, but asks again for ids whose failure may pass, up to ``rounds`` times in all.
+
+    The second round starts after ``wait`` seconds, and each later one waits twice as long. Every round's
+    answers are stored, so neither a later round nor a lost executor fetches a finished id again.
+    The result has the last answer for each id.
+    """
+    asked = ids.select(F.col(id_column).cast("long").alias("id"))
+    answers = None
+    for number in range(1, rounds + 1):
+        fetched = stored(fetch_all(asked, fetch, partitions=partitions, threads=threads), "fetched-records")
+        failed = fetched.where(may_answer_later(F.col("status")))
+        last = number == rounds or failed.isEmpty()
+        final = fetched if last else fetched.where(~may_answer_later(F.col("status")))
+        answers = final if answers is None else answers.unionByName(final)
+        if last:
+            break
+        time.sleep(wait * 2 ** (number - 1))
+        asked = failed.select("id")
+    return answers
+
+
 def parse_records(fetched: DataFrame, schema: StructType, ok_status: int = 200) -> DataFrame:
     """Fetched rows with the JSON body of successful ids parsed into ``schema``'s columns.
 
@@ -92,7 +132,8 @@ def parse_records(fetched: DataFrame, schema: StructType, ok_status: int = 200)
     return parsed.select("id", "status", *[F.col("_r").getField(f.name).alias(f.name) for f in schema.fields])
 
 
-def fetch_records(spark: SparkSession, fetch: Fetch, count: int, schema: StructType, partitions: int | None = None) -> DataFrame:
-    """Fetches records ``0 .. count-1`` and parses them with ``schema``; failed ids keep their status."""
-    ids = spark.range(count)
-    return parse_records(fetch_all(ids, fetch, partitions=partitions), schema)
+def fetch_records(
+    spark: SparkSession, fetch: Fetch, count: int, schema: StructType, partitions: int | None = None, rounds: int = 3, wait: float = 1.0
+) -> DataFrame:
+    """Fetches records ``0 .. count-1`` in up to ``rounds`` rounds and parses them with ``schema``; failed ids keep their status."""
+    return parse_records(fetch_in_rounds(spark.range(count), fetch, partitions=partitions, rounds=rounds, wait=wait), schema)
