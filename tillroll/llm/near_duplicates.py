@@ -275,7 +275,8 @@ def _exact_links(texts: DataFrame, members: DataFrame, clusters: DataFrame, rule
             v.append(first[moved])
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(u)), pa.array(np.concatenate(v))], ["u", "v"])
 
-    return map_whole_groups(texts.join(dealt, "id"), "block", compare, "u long, v long")
+    # The members of clusters grow with the corpus, so they are not broadcast at any size.
+    return map_whole_groups(texts.join(dealt.hint("merge"), "id"), "block", compare, "u long, v long")
 
 
 def linked_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
