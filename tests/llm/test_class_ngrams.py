@@ -70,6 +70,20 @@ def test_rare_words_with_one_ending_learn_their_own_classes(documents, monkeypat
     assert got[0]["score"] > got[1]["score"] + 2
 
 
+def test_scores_are_the_same_however_few_words_are_carried(documents, monkeypatch):
+    """Words that aren't carried count in the order of classes as all others do."""
+    monkeypatch.setattr(class_ngrams, "FREQUENT", 8)
+    rng = random.Random(7)
+    word = lambda kind: f"{kind}{min(int(rng.expovariate(0.03)), 150)}ing"
+    corpus = documents([" ".join(word("aab"[k % 3]) for k in range(30)) for _ in range(100)])
+    texts = documents(["a60ing a61ing b62ing", "b3ing a90ing a2ing b1ing", "b100ing b101ing", None])
+    scores = []
+    for carried in (1 << 19, 40):
+        monkeypatch.setattr(class_ngrams, "CARRIED", carried)
+        scores.append([r["score"] for r in class_bigram_scores(texts, "doc_id", "text", corpus).orderBy("id").collect()])
+    assert scores[1] == pytest.approx(scores[0])
+
+
 def test_empty_corpus(documents):
     got = class_bigram_scores(documents(["a", None]), "doc_id", "text", documents([])).collect()
     assert {(r["n_known"], r["train_tokens"]) for r in got} == {(0, 0)} and all(math.isfinite(r["score"]) for r in got)

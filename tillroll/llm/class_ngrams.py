@@ -231,7 +231,7 @@ def _learn(corpus: DataFrame, counts: DataFrame) -> tuple[ClassModel, DataFrame]
     swept, table = _swept_classes(corpus, first, by_ending)
     words = stored(_chosen(_neighbours(corpus, first, swept), table, by_ending, swept), "word-classes")
     head = _carried(words.where((F.col("n") >= least) | (F.col("word") == END)))
-    table = _class_bigrams(corpus, head)
+    table = _class_bigrams(corpus, head, words.where((F.col("n") < least) & (F.col("word") != END)))
 
     sums = words.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
     sizes = np.zeros(CLASSES)
@@ -382,23 +382,43 @@ def _by_class(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return ending, count, kind, table
 
 
-def _class_bigrams(corpus: DataFrame, carried: Carried) -> np.ndarray:
-    """How often each class follows each, over neighbouring words that are both carried."""
+def _class_bigrams(corpus: DataFrame, carried: Carried, others: DataFrame) -> np.ndarray:
+    """How often each class follows each, over all neighbouring words.
+
+    Pairs of carried words are counted where they are read. In other pairs, words that aren't
+    carried stand by their hashes until two joins with ``others`` tell the classes of the first and the second.
+    """
     shared = corpus.sparkSession.sparkContext.broadcast(carried)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES**2, np.int64)
+        names = ["first", "first_word", "second", "second_word", "n"]
         for batch in batches:
             for part in slices(batch, "text", 8 << 20):
-                own = shared.value.classes_of(_word_row(part))
+                row = _word_row(part)
+                own = shared.value.classes_of(row).astype(np.int32)
+                word = np.where(own < 0, row.view(np.int64), END)
                 both = (own[1:] >= 0) & (own[:-1] >= 0)
                 total += np.bincount(own[:-1][both] * CLASSES + own[1:][both], minlength=CLASSES**2)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES**2)), pa.array(total)], ["pair", "n"])
+                waiting = [x[~both] for x in (own[:-1], word[:-1], own[1:], word[1:])]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, waiting), pa.array(np.ones(len(waiting[0]), np.int64))], names)
+        first, second = (x.astype(np.int32) for x in np.divmod(np.arange(CLASSES**2), CLASSES))
+        none = np.full(CLASSES**2, END, np.int64)
+        yield pa.RecordBatch.from_arrays([*map(pa.array, (first, none, second, none, total))], names)
 
-    table = np.zeros(CLASSES**2)
-    for r in corpus.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        table[r["pair"]] = r["n"]
-    return table.reshape(CLASSES, CLASSES)
+    pairs = corpus.mapInArrow(count, "first int, first_word long, second int, second_word long, n long")
+    with working_copies(corpus.sparkSession):
+        for side, keys in (("first", ["first", "second", "second_word"]), ("second", ["first", "second"])):
+            pairs = stored(pairs, "class-pairs")
+            known = F.col(side) >= 0
+            classes = others.select(F.col("word").alias(f"{side}_word"), F.col("class").alias(side))
+            found = pairs.where(~known).drop(side).join(classes, f"{side}_word")
+            pairs = pairs.where(known).unionByName(found).groupBy(*keys).agg(F.sum("n").alias("n"))
+        counted = pairs.collect()
+    table = np.zeros((CLASSES, CLASSES))
+    for r in counted:
+        table[r["first"], r["second"]] = r["n"]
+    return table
 
 
 def _mean_log_chance(table: np.ndarray) -> float:
