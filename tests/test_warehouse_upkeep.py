@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
-from tillroll.plans import warehouse
+from tillroll.plans import checks, warehouse
 from tillroll.plans.analytics import same_person_groups
 from tillroll.plans.star import Star
 from tillroll.plans.warehouse import Correction
@@ -150,6 +150,27 @@ def test_waiting_lines_are_published_once_their_rows_arrive(spark, tmp_path):
     assert tables.current_versions(spark, root) == before
 
 
+def test_lines_are_marked_where_they_are_read(spark):
+    """Even if Spark takes the values without a parent for many, the fact isn't shuffled for a few."""
+    star = _delivery(spark, [(1, "u1"), (2, "u2"), (3, None)], [(1, "u1", "x")], [(1, "k", "y")])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = checks.with_dangling_key(star)
+        assert "SortMergeJoin" not in marked._jdf.queryExecution().toString()
+        assert _rows(marked.select("index", "dangling")) == [(1, None), (2, "user_uuid"), (3, None)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_broken_keys_are_counted_for_each_table(spark):
+    uuid = "0a1b2c3d-0000-4000-8000-00000000000f"
+    lines = [(1, uuid), (2, uuid.replace("-", "")), (3, uuid.upper()), (4, None), (5, "")]
+    star = _delivery(spark, lines, [(1, uuid, "x"), (2, None, "x")], [(1, "k", "y"), (2, "k", "z")])
+    broken = dict(_rows(checks.broken_keys(star)))
+    assert broken == {"orders_table": 3, "dim_users": 1, "dim_card_details": 1, "dim_store_details": 1, "dim_products": 1, "dim_date_times": 1}
+    assert {r["key_value"] for r in checks.check_foreign_keys(star).collect()} == {uuid.replace("-", ""), uuid.upper(), ""}
+
+
 def test_people_are_linked_by_email_or_phone(spark):
     users = [(1, "A@x.org ", "1"), (2, "a@X.ORG", "2"), (3, None, "2"), (4, "é@x.org", " "), (5, "e@x.org", " "), (6, "", None), (7, "", None)]
     users = spark.createDataFrame([(i, f"u{i}", e, p) for i, e, p in users], "index long, user_uuid string, email_address string, phone_number string")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans import load
@@ -36,6 +36,10 @@ FOREIGN_KEYS = {
     "product_code": ("dim_products", "product_code"),
 }
 
+UUID = "^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+#: As many key values without a parent go to every task; they take some tens of MB.
+SENT_VALUES = 1 << 19
+
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -65,32 +69,66 @@ def check_foreign_keys(star: Star) -> DataFrame:
     return _values_without_parent(star.orders, {c: (tables[d], k) for c, (d, k) in FOREIGN_KEYS.items()})
 
 
+def _packed(value: Column) -> list[Column]:
+    """A key as bytes, which are less than half as many for a UUID, and whether it is one."""
+    uuid = F.coalesce((F.length(value) == 36) & value.rlike(UUID), F.lit(False))
+    return [uuid.alias("uuid"), F.when(uuid, F.unhex(F.translate(value, "-", ""))).otherwise(value.cast("binary")).alias("value")]
+
+
+def _unpacked() -> Column:
+    dashed = F.regexp_replace(F.lower(F.hex("value")), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    return F.when(F.col("uuid"), dashed).otherwise(F.col("value").cast("string"))
+
+
+def _key_use(fact: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Each key value with the number of its fact rows and of its dimension rows (``parents``).
+
+    The fact is read once, however many keys it has. Each row gives a (column, value)
+    row for each key, the dimensions add theirs, and one grouping counts both.
+    """
+    key = lambda column, name: F.struct(F.lit(name).alias("fk_column"), *_packed(F.col(column).cast("string")))
+    count = lambda fact_rows, parents: (F.lit(fact_rows).alias("fact_rows"), F.lit(parents).alias("parents"))
+    used = fact.select(F.explode(F.array(*[key(c, c) for c in parents])).alias("k"), *count(1, 0))
+    held = [dim.select(key(k, c).alias("k"), *count(0, 1)) for c, (dim, k) in parents.items()]
+    values = _union([used, *held]).groupBy("k.fk_column", "k.uuid", "k.value")
+    return values.agg(F.sum("fact_rows").alias("fact_rows"), F.sum("parents").alias("parents"))
+
+
 def _values_without_parent(fact: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """The fact is read once, however many keys it has.
+    lacking = _key_use(fact, parents).where("value is not null and parents = 0")
+    return lacking.select("fk_column", _unpacked().alias("key_value"), "fact_rows")
 
-    Each row gives a (column, value) row for each key, the dimensions add theirs,
-    and one grouping tells which values have no parent.
+
+def broken_keys(star: Star) -> DataFrame:
+    """The number of key values that break a key, for each table with any.
+
+    These are null and repeated keys of a dimension, and fact values without a dimension row.
     """
-    key = lambda column, name: F.struct(F.lit(name).alias("fk_column"), F.col(column).cast("string").alias("key_value"))
-    used = fact.select(F.explode(F.array(*[key(c, c) for c in parents])).alias("k"), F.lit(1).alias("n"), F.lit(False).alias("held"))
-    held = [dim.select(key(k, c).alias("k"), F.lit(0).alias("n"), F.lit(True).alias("held")) for c, (dim, k) in parents.items()]
-    values = _union([used, *held]).where("k.key_value is not null").groupBy("k.fk_column", "k.key_value")
-    return values.agg(F.sum("n").alias("fact_rows"), F.max("held").alias("held")).where("not held").drop("held")
+    tables = star.by_name()
+    use = _key_use(star.orders, {c: (tables[d], k) for c, (d, k) in FOREIGN_KEYS.items()})
+    dimension = F.coalesce(*[F.when(F.col("fk_column") == c, F.lit(d)) for c, (d, _) in FOREIGN_KEYS.items()])
+    orphan = F.col("value").isNotNull() & (F.col("parents") == 0)
+    repeated = (F.col("parents") > 1) | (F.col("value").isNull() & (F.col("parents") > 0))
+    table = F.when(orphan, "orders_table").when(repeated, dimension)
+    return use.select(table.alias("table_name")).where("table_name is not null").groupBy("table_name").agg(F.count(F.lit(1)).alias("broken"))
 
 
 def with_parents_found(star: Star) -> DataFrame:
     """The fact with a boolean column ``_found_<key>`` for each foreign key: whether a dimension row holds its value.
 
-    A null key finds nothing. Values without a parent are found and stored first, so their
-    real size is known: the fact is then marked by left joins that broadcast small
-    sets, in one pass, and shuffle only for large ones.
+    A null key finds nothing. Values without a parent are found, stored and counted first.
+    Up to ``SENT_VALUES`` of a column go to all tasks, so that the fact is marked where it is
+    read; only for a column with more of them is it shuffled.
     """
     lacking = stored(check_foreign_keys(star).drop("fact_rows"), "dangling-keys")
+    sizes = {r["fk_column"]: r["count"] for r in lacking.groupBy("fk_column").count().collect()}
     marked = star.orders
-    for column in FOREIGN_KEYS:
+    for column in sizes:
         bad = lacking.where(F.col("fk_column") == column).select(F.col("key_value").alias(f"_bad_{column}"))
+        bad = F.broadcast(bad) if sizes[column] <= SENT_VALUES else bad
         marked = marked.join(bad, F.col(column).cast("string") == F.col(f"_bad_{column}"), "left")
-    found = [(F.col(c).isNotNull() & F.col(f"_bad_{c}").isNull()).alias(f"_found_{c}") for c in FOREIGN_KEYS]
+    held = lambda c: F.col(f"_bad_{c}").isNull() if c in sizes else F.lit(True)
+    found = [(F.col(c).isNotNull() & held(c)).alias(f"_found_{c}") for c in FOREIGN_KEYS]
     return marked.select(*star.orders.columns, *found)
 
 

@@ -182,13 +182,8 @@ def _publish_repaired(spark: SparkSession, star: Star, warehouse_dir: str) -> di
     aside: list[DataFrame] = []
     attributes = {TYPED_NAMES[source]: attr for attr, source in SOURCES}
     for name, key in checks.PRIMARY_KEYS.items():
-        # Stored, so that a row keeps its number.
-        rows = stored(getattr(star, attributes[name]).withColumn("_row", F.monotonically_increasing_id()), name)
-        order = F.struct("index", "_row") if "index" in rows.columns else F.col("_row")
-        best = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max_by("_row", order).alias("_row")).select("_row")
-        kept[name] = rows.join(best, "_row", "left_semi").drop("_row")
-        reason = _reason(key)
-        aside.append(_set_aside(rows.join(best, "_row", "left_anti").drop("_row"), name, reason))
+        kept[name], removed = _one_row_per_key(getattr(star, attributes[name]), name, key)
+        aside.append(_set_aside(removed, name, _reason(key)))
     versions = {name: tables.write_version(df, warehouse_dir, name) for name, df in kept.items()}
     dims = {attributes[name]: _reader(spark, warehouse_dir, name, versions) for name in kept}
     fact = stored(checks.with_dangling_key(Star(orders=lambda: star.orders, **dims)), "marked-orders")
@@ -198,13 +193,32 @@ def _publish_repaired(spark: SparkSession, star: Star, warehouse_dir: str) -> di
     aside.append(_set_aside(fact.filter(~sound), "orders_table", reason, "dangling"))
     versions["set_aside_rows"] = tables.write_version(reduce(DataFrame.unionByName, aside), warehouse_dir, "set_aside_rows")
 
-    broken = {name: n for name, n in _violations(Star(orders=_reader(spark, warehouse_dir, "orders_table", versions), **dims)).items() if n}
-    if broken:
-        raise ValueError(f"rows that break a key remain: {broken}")
+    _check_keys(Star(orders=_reader(spark, warehouse_dir, "orders_table", versions), **dims))
     tables.publish(spark, warehouse_dir, versions)
     return versions
 
 
+def _one_row_per_key(rows: DataFrame, name: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """Dimension rows that stand for their keys, and the others.
+
+    Only keys are shuffled. Rows are then compared with the best rows of repeated keys, which are few as a rule.
+    """
+    # Stored, so that a row keeps its number.
+    rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), name)
+    order = F.struct("index", "_row") if "index" in rows.columns else F.col("_row")
+    best = rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("n"), F.max_by("_row", order).alias("_best"))
+    repeated = stored(best.where("n > 1").drop("n"), "repeated-keys")
+    marked = rows.join(repeated, F.col(key) == F.col("_key"), "left")
+    stays = F.col(key).isNotNull() & (F.col("_row") == F.coalesce("_best", "_row"))
+    return marked.where(stays).select(rows.columns).drop("_row"), marked.where(~stays).select(rows.columns).drop("_row")
+
+
+def _check_keys(star: Star) -> None:
+    broken = {r["table_name"]: r["broken"] for r in checks.broken_keys(star).collect()}
+    if broken:
+        raise ValueError(f"rows that break a key remain: {broken}")
+
+
 def _reason(key: str) -> Column:
     """Why a dimension row that no longer stands for its key was set aside."""
     return F.when(F.col(key).isNull(), "null key").otherwise("repeated key")
