@@ -150,6 +150,17 @@ def test_waiting_lines_are_published_once_their_rows_arrive(spark, tmp_path):
     assert tables.current_versions(spark, root) == before
 
 
+def test_a_dimension_without_new_rows_keeps_its_version(spark, tmp_path):
+    root = str(tmp_path)
+    warehouse.refresh_warehouse(spark, _delivery(spark, [(1, "u1")], [(1, "u1", "old")], [(1, "k", "x")]), root, "monday")
+    before = tables.current_versions(spark, root)
+    warehouse.refresh_warehouse(spark, _delivery(spark, [(2, "u2")], [(2, "u2", "new")]), root, "tuesday")
+    after = tables.current_versions(spark, root)
+    assert {name for name in after if name.startswith("dim_") and after[name] != before[name]} == {"dim_users"}
+    warehouse.refresh_warehouse(spark, _delivery(spark, [(3, "u1")]), root, "wednesday")
+    assert tables.read_current(spark, root, "orders_table").count() == 3
+
+
 def test_lines_are_marked_where_they_are_read(spark):
     """Even if Spark takes the values without a parent for many, the fact isn't shuffled for a few."""
     star = _delivery(spark, [(1, "u1"), (2, "u2"), (3, None)], [(1, "u1", "x")], [(1, "k", "y")])

@@ -365,7 +365,7 @@ def refresh_warehouse(spark: SparkSession, star: Star, warehouse_dir: str, deliv
     delivered so far with one key, the one with the largest index is published. Order lines
     whose keys find no dimension row wait in ``waiting_lines``, and are published with the
     first delivery that completes them. Published order lines are never written again: a
-    delivery adds a folder with its own. A ``delivery`` that was applied already changes nothing.
+    delivery adds a folder with its own. A dimension without new rows keeps its version. A ``delivery`` that was applied already changes nothing.
     """
     with working_copies(spark):
         current = tables.current_versions(spark, warehouse_dir)
@@ -382,13 +382,13 @@ def _add_delivery(spark: SparkSession, star: Star, warehouse_dir: str, delivery:
     aside = []
     for name, key in checks.PRIMARY_KEYS.items():
         rows, before = getattr(star, attributes[name]), published(name)
+        if before is not None and rows.isEmpty():
+            added[name] = current[name]
+            continue
         rows = rows if before is None else before.unionByName(rows, allowMissingColumns=True)
-        # Stored, so that a row keeps its number.
-        rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), name)
-        order = F.struct("index", "_row") if "index" in rows.columns else F.col("_row")
-        best = stored(rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max_by("_row", order).alias("_row")).select("_row"), "kept-rows")
-        added[name] = tables.write_version(rows.join(best, "_row", "left_semi").drop("_row"), warehouse_dir, name)
-        aside.append(_set_aside(rows.join(best, "_row", "left_anti").drop("_row"), name, _reason(key)))
+        kept, removed = _one_row_per_key(rows, name, key)
+        added[name] = tables.write_version(kept, warehouse_dir, name)
+        aside.append(_set_aside(removed, name, _reason(key)))
     dims = {attributes[name]: _reader(spark, warehouse_dir, name, added) for name in checks.PRIMARY_KEYS}
 
     waiting = published("waiting_lines")
@@ -398,15 +398,14 @@ def _add_delivery(spark: SparkSession, star: Star, warehouse_dir: str, delivery:
     added["waiting_lines"] = tables.write_version(marked.filter(~sound).drop("dangling"), warehouse_dir, "waiting_lines")
     growing = {
         "orders_table": marked.filter(sound).drop("dangling"),
-        "set_aside_rows": reduce(DataFrame.unionByName, aside),
         "deliveries": spark.createDataFrame([(delivery,)], "delivery string"),
     }
+    if aside:
+        growing["set_aside_rows"] = reduce(DataFrame.unionByName, aside)
     new = {name: tables.write_version(df, warehouse_dir, name) for name, df in growing.items()}
 
     # Lines published before keep their parents, as a key once held stays held.
-    broken = {name: n for name, n in _violations(Star(orders=_reader(spark, warehouse_dir, "orders_table", new), **dims)).items() if n}
-    if broken:
-        raise ValueError(f"rows that break a key remain: {broken}")
+    _check_keys(Star(orders=_reader(spark, warehouse_dir, "orders_table", new), **dims))
     added |= {name: f"{current[name]}+{version}" if name in current else version for name, version in new.items()}
     tables.publish(spark, warehouse_dir, added, replacing={name: current.get(name) for name in added})
 
