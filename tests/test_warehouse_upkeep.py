@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll import jobs
 from tillroll.plans import checks, warehouse
-from tillroll.plans.analytics import same_person_groups
+from tillroll.plans.analytics import products_bought_together, same_person_groups
 from tillroll.plans.star import Star
 from tillroll.plans.warehouse import Correction
 from tillroll.session import checkpoint_root, delete_written
@@ -182,6 +183,16 @@ def test_broken_keys_are_counted_for_each_table(spark):
     assert {r["key_value"] for r in checks.check_foreign_keys(star).collect()} == {uuid.replace("-", ""), uuid.upper(), ""}
 
 
+def test_products_bought_together_counts_numbers(spark):
+    """Pairs are counted by the numbers of their products, which keep the order of the codes."""
+    bought = {"u1": "aZé", "u2": "aZé", "u3": "ab", "u4": "Zb", "u5": "a"}
+    lines = [(user, code) for user, codes in bought.items() for code in codes * 2] + [(None, "a"), ("u1", None)]
+    got = products_bought_together(Star(orders=lambda: spark.createDataFrame(lines, "user_uuid string, product_code string")), k=2)
+    assert re.search(r"keys=\[product#\d+L, companion#\d+L\]", got._jdf.queryExecution().toString())
+    want = [("Z", "a", 2, 1), ("Z", "é", 2, 2), ("a", "Z", 2, 1), ("a", "é", 2, 2), ("b", "Z", 1, 1), ("b", "a", 1, 2), ("é", "Z", 2, 1), ("é", "a", 2, 2)]
+    assert sorted(map(tuple, got.collect())) == want
+
+
 def test_people_are_linked_by_email_or_phone(spark):
     users = [(1, "A@x.org ", "1"), (2, "a@X.ORG", "2"), (3, None, "2"), (4, "é@x.org", " "), (5, "e@x.org", " "), (6, "", None), (7, "", None)]
     users = spark.createDataFrame([(i, f"u{i}", e, p) for i, e, p in users], "index long, user_uuid string, email_address string, phone_number string")
