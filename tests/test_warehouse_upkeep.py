@@ -193,6 +193,21 @@ def test_products_bought_together_counts_numbers(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_pairs_of_products_are_counted_in_slices(spark):
+    """No task holds the pairs of all products; one buyer of everything and repeated lines change nothing."""
+    codes = [f"p{i:02d}" for i in range(20)]
+    bought = {"u0": set(codes), "u1": set(codes[::2]), "u2": set(codes[::3]), "u3": {"p05"}, "": {"p01", ""}}
+    lines = [(user, code) for user, theirs in bought.items() for code in theirs for _ in range(2)] + [(None, "p00"), ("u3", None)]
+    got = products_bought_together(Star(orders=lambda: spark.createDataFrame(lines, "user_uuid string, product_code string")), k=4)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("% 8) = ") == 8
+    want = []
+    for code in [*codes, ""]:
+        shared = {c: sum({code, c} <= theirs for theirs in bought.values()) for c in [*codes, ""] if c != code}
+        best = sorted((-n, c) for c, n in shared.items() if n)[:4]
+        want += [(code, c, -n, rank) for rank, (n, c) in enumerate(best, 1)]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_people_are_linked_by_email_or_phone(spark):
     users = [(1, "A@x.org ", "1"), (2, "a@X.ORG", "2"), (3, None, "2"), (4, "é@x.org", " "), (5, "e@x.org", " "), (6, "", None), (7, "", None)]
     users = spark.createDataFrame([(i, f"u{i}", e, p) for i, e, p in users], "index long, user_uuid string, email_address string, phone_number string")

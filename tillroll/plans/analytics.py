Products bought together: count pairs in slices of the products

Symptom: products_bought_together spilled to disk, as each task of the buyers' self-join held the pairs of the whole catalogue in one hash table.
Evidence: On 1.6 million order lines (the large input) the run spilled 443 MB; a task held up to 612 MB, and 63.8 million rows (651 MB) were shuffled, few of them merged.
Fix: Pairs are counted in eight slices by their first product, and each task counts its slice for more buyers at once, so it holds fewer pairs and merges more of them before the shuffle.
Effect: at 1 GB of input CPU 3113 -> 2076 s, shuffle 3.22 -> 2.94 GB, spill 2.39 -> 0.00 GB, read 1.44 -> 5.10 GB, longest task 230 -> 32 s, peak JVM execution memory of a task 1242 -> 478 MB; at 6 GB of input CPU 12826 -> 11629 s, shuffle 22.58 -> 19.83 GB, spill 14.74 -> 0.00 GB, read 8.79 -> 31.17 GB, longest task 130 -> 51 s, peak JVM execution memory of a task 1376 -> 621 MB; with hot keys, at 1 GB of input CPU 2332 -> 2637 s, shuffle 3.22 -> 2.94 GB, spill 2.39 -> 0.00 GB, read 1.44 -> 5.10 GB, longest task 155 -> 45 s, peak JVM execution memory of a task 1242 -> 478 MB.

@@ -17,6 +17,8 @@ group once, by the key they report.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ from tillroll.session import stored
 # Exact money while summing; rounded only for display.
 SUM_TYPE = "decimal(38,2)"
 
+#: Pairs of products are counted in as many slices, by the first product of a pair.
+PAIR_SLICES = 8
+
 
 def _money_sum(col: str = "revenue") -> Column:
     return F.sum(col).cast(SUM_TYPE)
@@ -617,7 +622,8 @@ def products_bought_together(star: Star, k: int = 10) -> DataFrame:
 
     Pairs are counted one way round and within the task that joins them, so
     what is shuffled is counts, and a buyer adds at most one row for each pair
-    of the catalogue. The join splits a buyer of very many products. Products go
+    of the catalogue. A task counts the pairs of one slice of the products only, but for
+    more buyers: it holds fewer pairs, and more buyers of a pair meet before the shuffle. Products go
     by numbers in the order of their codes, which are quicker to count and compare.
     """
     lines = star.orders.select("user_uuid", "product_code").dropna()
@@ -625,12 +631,13 @@ def products_bought_together(star: Star, k: int = 10) -> DataFrame:
     codes = stored(codes.withColumn("product", F.monotonically_increasing_id()), "product-numbers")
     bought = stored(lines.distinct().join(codes, "product_code").select("user_uuid", "product"), "bought-products")
     other = bought.withColumnRenamed("product", "companion")
-    counted = (
-        bought.join(other, "user_uuid")
-        .filter(F.col("product") < F.col("companion"))
-        .groupBy("product", "companion")
-        .agg(F.count(F.lit(1)).alias("shared_buyers"))
-    )
+    # Over all slices, twice as many tasks as the session has shuffle partitions.
+    tasks = max(1, 2 * int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PAIR_SLICES)
+    pairs = []
+    for i in range(PAIR_SLICES):
+        both = bought.filter(F.col("product") % PAIR_SLICES == i).join(other, "user_uuid").filter(F.col("product") < F.col("companion"))
+        pairs.append(both.select("product", "companion").coalesce(tasks))
+    counted = reduce(DataFrame.unionByName, pairs).groupBy("product", "companion").agg(F.count(F.lit(1)).alias("shared_buyers"))
     # Each pair counts for both of its products.
     ends = F.array(F.struct("product", "companion"), F.struct(F.col("companion").alias("product"), F.col("product").alias("companion")))
     most_shared = Window.partitionBy("product").orderBy(F.desc("shared_buyers"), "companion")
