@@ -14,7 +14,7 @@ from tillroll.plans import checks, warehouse
 from tillroll.plans.analytics import products_bought_together, same_person_groups
 from tillroll.plans.star import Star
 from tillroll.plans.warehouse import Correction
-from tillroll.session import checkpoint_root, delete_written
+from tillroll.session import checkpoint_root, delete_written, stored
 from tillroll.sources import tables
 from tillroll.sources.files import read_object_folder
 
@@ -162,6 +162,42 @@ def test_a_dimension_without_new_rows_keeps_its_version(spark, tmp_path):
     assert tables.read_current(spark, root, "orders_table").count() == 3
 
 
+def test_a_delivery_is_read_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+    delivery = _delivery(spark, [(1, "u1"), (2, "u2"), (3, None)], [(1, "u1", "x")], [(1, "k", "y")])
+    lines = delivery.orders
+
+    def noted(row):
+        read.add(1)
+        return row
+
+    orders = lambda: spark.createDataFrame(lines.rdd.map(noted), lines.schema)
+    others = {name: (lambda name=name: getattr(delivery, name)) for name in ("users", "cards", "stores", "products", "date_times")}
+    warehouse.refresh_warehouse(spark, Star(orders=orders, **others), str(tmp_path), "monday")
+    assert read.value == 3
+
+
+def test_only_rows_of_broken_keys_are_copied_and_compared(spark, tmp_path, monkeypatch):
+    root, copied = str(tmp_path), []
+    monkeypatch.setattr(warehouse, "stored", lambda df, purpose: copied.append(df.count()) or stored(df, purpose))
+    write = lambda rows, counts: warehouse._write_dimension(spark, spark.createDataFrame(rows, "index long, code string"), root, "dim", "code", counts)
+    sound = [(1, "a"), (None, "b"), (3, "")]
+    version, removed = write(sound, counts := {})
+    assert counts == {version: 3} and not any(copied) and removed.isEmpty()
+    assert _rows(tables.read_version(spark, root, "dim", version)) == sorted(sound, key=str)
+
+    version, removed = write([*sound, (2, "a"), (2, "a"), (None, "a"), (7, None), (7, None), (None, "c"), (None, "c")], counts)
+    assert counts[version] == 4 and max(copied) == 8
+    assert _rows(tables.read_version(spark, root, "dim", version)) == sorted([(2, "a"), (None, "b"), (3, ""), (None, "c")], key=str)
+    assert _rows(removed) == sorted([(1, "a"), (2, "a"), (None, "a"), (7, None), (7, None), (None, "c")], key=str)
+    assert len([f for f in os.listdir(tmp_path / "dim") if f.startswith("version=")]) == 2
+
+
+def test_an_empty_first_delivery_counts_nothing(spark, tmp_path):
+    counts = warehouse.refresh_warehouse(spark, _delivery(spark, []), str(tmp_path), "monday").collect()
+    assert len(counts) == 6 and {(r["published_rows"], r["set_aside_rows"]) for r in counts} == {(0, 0)}
+
+
 def test_lines_are_marked_where_they_are_read(spark):
     """Even if Spark takes the values without a parent for many, the fact isn't shuffled for a few."""
     star = _delivery(spark, [(1, "u1"), (2, "u2"), (3, None)], [(1, "u1", "x")], [(1, "k", "y")])
@@ -174,6 +210,14 @@ def test_lines_are_marked_where_they_are_read(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_shuffled_marks_are_stored_if_read_again(spark, monkeypatch):
+    monkeypatch.setattr(checks, "SENT_VALUES", 0)
+    star = _delivery(spark, [(1, "u1"), (2, "u2"), (3, None)], [(1, "u1", "x")], [(1, "k", "y")])
+    marked = {again: checks.with_dangling_key(star, again) for again in (False, True)}
+    assert ["Join" in df._jdf.queryExecution().optimizedPlan().toString() for df in marked.values()] == [True, False]
+    assert _rows(marked[True].select("index", "dangling")) == _rows(marked[False].select("index", "dangling")) == [(1, None), (2, "user_uuid"), (3, None)]
+
+
 def test_broken_keys_are_counted_for_each_table(spark):
     uuid = "0a1b2c3d-0000-4000-8000-00000000000f"
     lines = [(1, uuid), (2, uuid.replace("-", "")), (3, uuid.upper()), (4, None), (5, "")]

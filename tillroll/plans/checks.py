@@ -113,12 +113,13 @@ def broken_keys(star: Star) -> DataFrame:
     return use.select(table.alias("table_name")).where("table_name is not null").groupBy("table_name").agg(F.count(F.lit(1)).alias("broken"))
 
 
-def with_parents_found(star: Star) -> DataFrame:
+def with_parents_found(star: Star, reread: bool = False) -> DataFrame:
     """The fact with a boolean column ``_found_<key>`` for each foreign key: whether a dimension row holds its value.
 
     A null key finds nothing. Values without a parent are found, stored and counted first.
     Up to ``SENT_VALUES`` of a column go to all tasks, so that the fact is marked where it is
-    read; only for a column with more of them is it shuffled.
+    read; only for a column with more of them is it shuffled. A result that is going to be
+    read more than once (``reread``) is then stored, so that it is shuffled only once.
     """
     lacking = stored(check_foreign_keys(star).drop("fact_rows"), "dangling-keys")
     sizes = {r["fk_column"]: r["count"] for r in lacking.groupBy("fk_column").count().collect()}
@@ -129,13 +130,14 @@ def with_parents_found(star: Star) -> DataFrame:
         marked = marked.join(bad, F.col(column).cast("string") == F.col(f"_bad_{column}"), "left")
     held = lambda c: F.col(f"_bad_{c}").isNull() if c in sizes else F.lit(True)
     found = [(F.col(c).isNotNull() & held(c)).alias(f"_found_{c}") for c in FOREIGN_KEYS]
-    return marked.select(*star.orders.columns, *found)
+    marked = marked.select(*star.orders.columns, *found)
+    return stored(marked, "marked-orders") if reread and any(n > SENT_VALUES for n in sizes.values()) else marked
 
 
-def with_dangling_key(star: Star) -> DataFrame:
+def with_dangling_key(star: Star, reread: bool = False) -> DataFrame:
     """The fact with ``dangling``: the first column whose non-null key finds no parent, null where all do."""
     dangling = F.coalesce(*[F.when(F.col(c).isNotNull() & ~F.col(f"_found_{c}"), F.lit(c)) for c in FOREIGN_KEYS])
-    return with_parents_found(star).select(*star.orders.columns, dangling.alias("dangling"))
+    return with_parents_found(star, reread).select(*star.orders.columns, dangling.alias("dangling"))
 
 
 def reconcile_order_lines(star: Star) -> DataFrame:

@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -178,14 +178,13 @@ def publish_repaired(spark: SparkSession, star: Star, warehouse_dir: str) -> Dat
 
 
 def _publish_repaired(spark: SparkSession, star: Star, warehouse_dir: str) -> dict[str, str]:
-    kept: dict[str, DataFrame] = {}
+    versions: dict[str, str] = {}
     aside: list[DataFrame] = []
     attributes = {TYPED_NAMES[source]: attr for attr, source in SOURCES}
     for name, key in checks.PRIMARY_KEYS.items():
-        kept[name], removed = _one_row_per_key(getattr(star, attributes[name]), name, key)
+        versions[name], removed = _write_dimension(spark, getattr(star, attributes[name]), warehouse_dir, name, key, {})
         aside.append(_set_aside(removed, name, _reason(key)))
-    versions = {name: tables.write_version(df, warehouse_dir, name) for name, df in kept.items()}
-    dims = {attributes[name]: _reader(spark, warehouse_dir, name, versions) for name in kept}
+    dims = {attributes[name]: _reader(spark, warehouse_dir, name, versions) for name in checks.PRIMARY_KEYS}
     fact = stored(checks.with_dangling_key(Star(orders=lambda: star.orders, **dims)), "marked-orders")
     sound = F.col("dangling").isNull()
     versions["orders_table"] = tables.write_version(fact.filter(sound).drop("dangling"), warehouse_dir, "orders_table")
@@ -198,19 +197,47 @@ def _publish_repaired(spark: SparkSession, star: Star, warehouse_dir: str) -> di
     return versions
 
 
+def _write_counted(df: DataFrame, warehouse_dir: str, name: str, counts: dict[str, int]) -> str:
+    """Writes ``df`` as a new version of a table, and notes its number of rows, counted on the way, in ``counts``."""
+    written = Observation()
+    version = tables.write_version(df.observe(written, F.count(F.lit(1)).alias("rows")), warehouse_dir, name)
+    counts[version] = written.get["rows"]
+    return version
+
+
+def _write_dimension(
+    spark: SparkSession, rows: DataFrame, warehouse_dir: str, name: str, key: str, counts: dict[str, int]
+) -> tuple[str, DataFrame]:
+    """Writes a dimension with one row for each key; returns its version and the rows that don't stand for their keys.
+
+    Rows are written as they come. Only if a key is null or repeated is the table written again, without those rows.
+    """
+    version = _write_counted(rows, warehouse_dir, name, counts)
+    kept, removed = _one_row_per_key(tables.read_version(spark, warehouse_dir, name, version), name, key)
+    if removed.isEmpty():
+        return version, removed
+    mended = _write_counted(kept, warehouse_dir, name, counts)
+    delete_written(spark, tables.version_path(warehouse_dir, name, version))
+    return mended, removed
+
+
 def _one_row_per_key(rows: DataFrame, name: str, key: str) -> tuple[DataFrame, DataFrame]:
     """Dimension rows that stand for their keys, and the others.
 
-    Only keys are shuffled. Rows are then compared with the best rows of repeated keys, which are few as a rule.
+    Only keys are shuffled and counted. Rows of null and repeated keys, which are few as a rule, are then compared;
+    the others can be read from a stored copy of these rows alone.
     """
+    counts = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("n"))
+    broken = stored(counts.where("_key is null or n > 1").select("_key"), "broken-keys")
+    same = F.col(key).eqNullSafe(F.col("_key"))
     # Stored, so that a row keeps its number.
-    rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), name)
+    rivals = stored(rows.join(broken, same, "left_semi").withColumn("_row", F.monotonically_increasing_id()), name)
     order = F.struct("index", "_row") if "index" in rows.columns else F.col("_row")
-    best = rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("n"), F.max_by("_row", order).alias("_best"))
-    repeated = stored(best.where("n > 1").drop("n"), "repeated-keys")
-    marked = rows.join(repeated, F.col(key) == F.col("_key"), "left")
-    stays = F.col(key).isNotNull() & (F.col("_row") == F.coalesce("_best", "_row"))
-    return marked.where(stays).select(rows.columns).drop("_row"), marked.where(~stays).select(rows.columns).drop("_row")
+    best = rivals.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.max_by("_row", order).alias("_best"))
+    marked = rivals.join(best, F.col(key) == F.col("_key"), "left")
+    stays = F.coalesce(F.col("_row") == F.col("_best"), F.lit(False))
+    kept = rows.join(broken, same, "left_anti").unionByName(marked.where(stays).select(rows.columns))
+    return kept, marked.where(~stays).select(rows.columns)
 
 
 def _check_keys(star: Star) -> None:
@@ -368,14 +395,16 @@ def refresh_warehouse(spark: SparkSession, star: Star, warehouse_dir: str, deliv
     delivery adds a folder with its own. A dimension without new rows keeps its version. A ``delivery`` that was applied already changes nothing.
     """
     with working_copies(spark):
-        current = tables.current_versions(spark, warehouse_dir)
+        current, counts = tables.current_versions(spark, warehouse_dir), {}
         applied = tables.read_current(spark, warehouse_dir, "deliveries")
         if applied is None or not applied.where(F.col("delivery") == delivery).count():
-            _add_delivery(spark, star, warehouse_dir, delivery, current)
-        return _delivered_rows(spark, warehouse_dir)
+            counts = _add_delivery(spark, star, warehouse_dir, delivery, current)
+        return _delivered_rows(spark, warehouse_dir, counts)
 
 
-def _add_delivery(spark: SparkSession, star: Star, warehouse_dir: str, delivery: str, current: dict[str, str]) -> None:
+def _add_delivery(spark: SparkSession, star: Star, warehouse_dir: str, delivery: str, current: dict[str, str]) -> dict[str, int]:
+    """Publishes the warehouse with a delivery; returns the number of rows of each version written for it."""
+    counts: dict[str, int] = {}
     added: dict[str, str] = {}
     published = lambda name: tables.read_version(spark, warehouse_dir, name, current[name]) if name in current else None
     attributes = {TYPED_NAMES[source]: attr for attr, source in SOURCES}
@@ -386,36 +415,42 @@ def _add_delivery(spark: SparkSession, star: Star, warehouse_dir: str, delivery:
             added[name] = current[name]
             continue
         rows = rows if before is None else before.unionByName(rows, allowMissingColumns=True)
-        kept, removed = _one_row_per_key(rows, name, key)
-        added[name] = tables.write_version(kept, warehouse_dir, name)
+        added[name], removed = _write_dimension(spark, rows, warehouse_dir, name, key, counts)
         aside.append(_set_aside(removed, name, _reason(key)))
     dims = {attributes[name]: _reader(spark, warehouse_dir, name, added) for name in checks.PRIMARY_KEYS}
 
     waiting = published("waiting_lines")
     lines = star.orders if waiting is None else star.orders.unionByName(waiting, allowMissingColumns=True)
-    marked = stored(checks.with_dangling_key(Star(orders=lambda: lines, **dims)), "marked-orders")
+    # Stored, so that the delivery is read and typed once.
+    lines = stored(lines, "typed-orders")
+    marked = checks.with_dangling_key(Star(orders=lambda: lines, **dims), reread=True)
     sound = F.col("dangling").isNull()
-    added["waiting_lines"] = tables.write_version(marked.filter(~sound).drop("dangling"), warehouse_dir, "waiting_lines")
+    added["waiting_lines"] = _write_counted(marked.filter(~sound).drop("dangling"), warehouse_dir, "waiting_lines", counts)
     growing = {
         "orders_table": marked.filter(sound).drop("dangling"),
         "deliveries": spark.createDataFrame([(delivery,)], "delivery string"),
     }
     if aside:
         growing["set_aside_rows"] = reduce(DataFrame.unionByName, aside)
-    new = {name: tables.write_version(df, warehouse_dir, name) for name, df in growing.items()}
+    new = {name: _write_counted(df, warehouse_dir, name, counts) for name, df in growing.items()}
 
     # Lines published before keep their parents, as a key once held stays held.
     _check_keys(Star(orders=_reader(spark, warehouse_dir, "orders_table", new), **dims))
     added |= {name: f"{current[name]}+{version}" if name in current else version for name, version in new.items()}
     tables.publish(spark, warehouse_dir, added, replacing={name: current.get(name) for name in added})
-
-
-def _delivered_rows(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    rows = lambda name: tables.read_current(spark, warehouse_dir, name)
-    aside = {r["table_name"]: r["count"] for r in rows("set_aside_rows").groupBy("table_name").count().collect()}
-    aside["orders_table"] = rows("waiting_lines").count()
-    counts = [(name, rows(name).count(), aside.get(name, 0)) for name in TYPED_NAMES.values()]
-    return spark.createDataFrame(counts, "table_name string, published_rows long, set_aside_rows long")
+    return counts
+
+
+def _delivered_rows(spark: SparkSession, warehouse_dir: str, counts: dict[str, int]) -> DataFrame:
+    """Published and set-aside rows per table; ``counts`` has the rows of versions that needn't be counted again."""
+    current = tables.current_versions(spark, warehouse_dir)
+    count = lambda name, version: counts[version] if version in counts else tables.read_version(spark, warehouse_dir, name, version).count()
+    rows = lambda name: sum(count(name, version) for version in current[name].split("+"))
+    removed = tables.read_version(spark, warehouse_dir, "set_aside_rows", current["set_aside_rows"])
+    aside = {r["table_name"]: r["count"] for r in removed.groupBy("table_name").count().collect()}
+    aside["orders_table"] = rows("waiting_lines")
+    published = [(name, rows(name), aside.get(name, 0)) for name in TYPED_NAMES.values()]
+    return spark.createDataFrame(published, "table_name string, published_rows long, set_aside_rows long")
 
 
 # ------------------------------------------------------------------ merges
