@@ -162,7 +162,8 @@ def test_a_dimension_without_new_rows_keeps_its_version(spark, tmp_path):
     assert tables.read_current(spark, root, "orders_table").count() == 3
 
 
-def test_a_delivery_is_read_once(spark, tmp_path):
+@pytest.mark.parametrize("publish", [lambda *a: warehouse.refresh_warehouse(*a, "monday"), warehouse.publish_repaired])
+def test_order_lines_are_read_once(spark, tmp_path, publish):
     read = spark.sparkContext.accumulator(0)
     delivery = _delivery(spark, [(1, "u1"), (2, "u2"), (3, None)], [(1, "u1", "x")], [(1, "k", "y")])
     lines = delivery.orders
@@ -173,8 +174,8 @@ def test_a_delivery_is_read_once(spark, tmp_path):
 
     orders = lambda: spark.createDataFrame(lines.rdd.map(noted), lines.schema)
     others = {name: (lambda name=name: getattr(delivery, name)) for name in ("users", "cards", "stores", "products", "date_times")}
-    warehouse.refresh_warehouse(spark, Star(orders=orders, **others), str(tmp_path), "monday")
-    assert read.value == 3
+    counts = {r["table_name"]: (r["published_rows"], r["set_aside_rows"]) for r in publish(spark, Star(orders=orders, **others), str(tmp_path)).collect()}
+    assert read.value == 3 and counts["orders_table"] == (2, 1) and counts["dim_users"] == (1, 0)
 
 
 def test_only_rows_of_broken_keys_are_copied_and_compared(spark, tmp_path, monkeypatch):

@@ -166,35 +166,36 @@ def publish_repaired(spark: SparkSession, star: Star, warehouse_dir: str) -> Dat
     table and reason. Nothing is published unless every key of the new version holds.
     """
     with working_copies(spark):
-        versions = _publish_repaired(spark, star, warehouse_dir)
-    attributes = [TYPED_NAMES[source] for _, source in SOURCES]
-    read = lambda name: spark.read.parquet(tables.version_path(warehouse_dir, name, versions[name]))
-    published = [read(name).agg(F.count(F.lit(1)).alias("published_rows")).withColumn("table_name", F.lit(name)) for name in attributes]
-    removed = read("set_aside_rows").groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
-    set_aside = F.coalesce("n", F.lit(0)).cast("long")
-    return reduce(DataFrame.unionByName, published).join(removed, "table_name", "left").select(
-        "table_name", (F.col("published_rows") + set_aside).alias("loaded_rows"), "published_rows", set_aside.alias("set_aside_rows")
-    )
+        versions, counts = _publish_repaired(spark, star, warehouse_dir)
+    removed = tables.read_version(spark, warehouse_dir, "set_aside_rows", versions["set_aside_rows"])
+    aside = {r["table_name"]: r["count"] for r in removed.groupBy("table_name").count().collect()}
+    rows = [(name, counts[versions[name]], aside.get(name, 0)) for name in TYPED_NAMES.values()]
+    found = [(name, published + set_aside, published, set_aside) for name, published, set_aside in rows]
+    return spark.createDataFrame(found, "table_name string, loaded_rows long, published_rows long, set_aside_rows long")
 
 
-def _publish_repaired(spark: SparkSession, star: Star, warehouse_dir: str) -> dict[str, str]:
+def _publish_repaired(spark: SparkSession, star: Star, warehouse_dir: str) -> tuple[dict[str, str], dict[str, int]]:
+    """The published version of each table, and the number of rows of each version."""
     versions: dict[str, str] = {}
+    counts: dict[str, int] = {}
     aside: list[DataFrame] = []
     attributes = {TYPED_NAMES[source]: attr for attr, source in SOURCES}
     for name, key in checks.PRIMARY_KEYS.items():
-        versions[name], removed = _write_dimension(spark, getattr(star, attributes[name]), warehouse_dir, name, key, {})
+        versions[name], removed = _write_dimension(spark, getattr(star, attributes[name]), warehouse_dir, name, key, counts)
         aside.append(_set_aside(removed, name, _reason(key)))
     dims = {attributes[name]: _reader(spark, warehouse_dir, name, versions) for name in checks.PRIMARY_KEYS}
-    fact = stored(checks.with_dangling_key(Star(orders=lambda: star.orders, **dims)), "marked-orders")
+    # Stored, so that the source is read and typed once.
+    lines = stored(star.orders, "typed-orders")
+    fact = checks.with_dangling_key(Star(orders=lambda: lines, **dims), reread=True)
     sound = F.col("dangling").isNull()
-    versions["orders_table"] = tables.write_version(fact.filter(sound).drop("dangling"), warehouse_dir, "orders_table")
+    versions["orders_table"] = _write_counted(fact.filter(sound).drop("dangling"), warehouse_dir, "orders_table", counts)
     reason = F.concat(F.lit("no parent: "), "dangling")
     aside.append(_set_aside(fact.filter(~sound), "orders_table", reason, "dangling"))
     versions["set_aside_rows"] = tables.write_version(reduce(DataFrame.unionByName, aside), warehouse_dir, "set_aside_rows")
 
     _check_keys(Star(orders=_reader(spark, warehouse_dir, "orders_table", versions), **dims))
     tables.publish(spark, warehouse_dir, versions)
-    return versions
+    return versions, counts
 
 
 def _write_counted(df: DataFrame, warehouse_dir: str, name: str, counts: dict[str, int]) -> str:
